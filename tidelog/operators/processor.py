@@ -18,6 +18,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from tidelog.session import ship_to_executors
+
 
 class KeyedProcessor:
     """Base class.  Subclasses set the schemas and implement `process`.
@@ -125,10 +127,11 @@ class RunningCountProcessor(KeyedProcessor):
 
 class AffineFoldProcessor(KeyedProcessor):
     """Ordered fold acc = (acc * multiplier + value) mod modulus per key; forwards
-    (key, folded) once per call with the key's latest value."""
+    (key, folded, last_partition, last_offset) once per call: the key's latest
+    value and the last position it covers."""
 
     state_schema = "acc long, last_partition int, last_offset long"
-    output_schema = "key string, folded long"
+    output_schema = "key string, folded long, last_partition int, last_offset long"
 
     def __init__(self, value: str, multiplier: int, modulus: int, initial: int = 0):
         self.value, self.m, self.p, self.initial = value, int(multiplier), int(modulus), int(initial)
@@ -141,8 +144,9 @@ class AffineFoldProcessor(KeyedProcessor):
         for x in rows[self.value].to_numpy():
             acc = (acc * self.m + int(x) % self.p) % self.p
         last = rows.iloc[-1]
-        return (int(acc), int(last["partition"]), int(last["offset"])), pd.DataFrame(
-            {"key": [key], "folded": [acc]})
+        new_state = (int(acc), int(last["partition"]), int(last["offset"]))
+        return new_state, pd.DataFrame({"key": [key], "folded": [acc], "last_partition": [new_state[1]],
+                                        "last_offset": [new_state[2]]})
 
 
 def _key_runs(pdf: pd.DataFrame, key: str) -> Iterator[tuple[object, pd.DataFrame]]:
@@ -167,6 +171,7 @@ def process_by_key(df: DataFrame, processor: KeyedProcessor, key: str = "key", d
     `drop_copies`, records re-delivered with the same key and order columns
     are seen once (removed inside the same shuffle).
     """
+    ship_to_executors(df.sparkSession)
     order = list(processor.order_by)
     laid_out = df.filter(df[key].isNotNull()).repartition(key)
     if drop_copies:

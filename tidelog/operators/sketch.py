@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.session import ship_to_executors
+
 
 def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01) -> DataFrame:
     """One row: `distinct` estimate of the number of distinct values of `col`."""
@@ -57,6 +59,7 @@ def misra_gries(df: DataFrame, key: str, k: int) -> DataFrame:
         yield pd.DataFrame({key: list(acc.index) + [None],
                             "count": np.append(acc.to_numpy(dtype="int64"), seen)})
 
+    ship_to_executors(df.sparkSession)
     return df.select(key).mapInPandas(summarise, f"{key} string, count long")
 
 

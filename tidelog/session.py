@@ -58,3 +58,33 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path + "/rdd")
     return path
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_to_executors(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of `spark`'s executors.
+
+    Jobs that run Python on executors (pandas processors, summaries, streaming
+    state) call this: the package is zipped once per SparkContext into the work
+    folder and added with `addPyFile`, so the executors need nothing installed.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = new_work_path(spark, "pyfiles")
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "tidelog.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.join("tidelog", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tidelog.operators.processor import KeyedProcessor
+from tidelog.session import ship_to_executors
 
 STATE_VAR = "state"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -76,6 +77,7 @@ def process_stream(stream: DataFrame, processor: KeyedProcessor, key: str = "key
     `initial_state` (columns: key, then the state schema's fields) seeds keys
     before their first record, e.g. from a saved table or an exported state.
     """
+    ship_to_executors(stream.sparkSession)
     use_rocksdb_state(stream.sparkSession)
     src = stream.filter(stream[key].isNotNull())
     init = initial_state.groupBy(key) if initial_state is not None else None
