@@ -46,21 +46,25 @@ def decode(raw: DataFrame, spec: RecordSpec) -> DataFrame:
     (raw bytes, kept for the rejected set), tombstone, the spec's fields, reason.
     """
     text = F.col("value").cast("string")
+    # The parse runs inside a one-row generator: filters on the decoded columns
+    # then cannot be pushed below it, which would inline (and repeat) the parse
+    # in every condition that reads it.  Each value is parsed exactly once.
     parsed = raw.select(
         "topic", "partition", "offset", "timestamp",
         F.col("key").cast("string").alias("key"),
         "value",
-        text.alias("_text"),
-        F.try_parse_json(text).alias(_PARSED),
+        F.inline(F.array(F.struct(text.alias("_text"), F.try_parse_json(text).alias(_PARSED)))),
     )
     is_null_value = F.col("value").isNull()
     is_null_text = F.coalesce(F.is_variant_null(F.col(_PARSED)), F.lit(False))
     tombstone = is_null_value | is_null_text
-    top_type = F.schema_of_variant(F.col(_PARSED))
+    # Once the text parses, it is an object exactly when it opens with a brace.
+    is_object = F.ltrim(F.col("_text"), F.lit(" \t\n\r")).startswith("{")
     bad_field = F.lit(False)
     for f in spec.fields:
         t = _field_type(f)
-        bad_field = bad_field | F.coalesce(t.startswith("OBJECT") | t.startswith("ARRAY"), F.lit(False))
+        # Variant type names: only OBJECT<...> and ARRAY<...> start with O or A.
+        bad_field = bad_field | F.coalesce(F.substring(t, 1, 1).isin("O", "A"), F.lit(False))
     bad_enum = F.lit(False)
     for f, names in spec.enums:
         v = _field_text(f)
@@ -70,7 +74,7 @@ def decode(raw: DataFrame, spec: RecordSpec) -> DataFrame:
         .when(~F.is_valid_utf8(F.col("_text")), "invalid_utf8")
         .when(F.col("_text").rlike(r"^\s*$"), "blank")
         .when(F.col(_PARSED).isNull(), "not_json")
-        .when(~top_type.startswith("OBJECT"), "not_object")
+        .when(~is_object, "not_object")
         .when(bad_field, "bad_field")
         .when(bad_enum, "bad_enum")
     )

@@ -27,7 +27,7 @@ def all_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decoded(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     """Decoded (valid) records of a topic; copies are still present."""
-    return codec.decoded(raw(spark, data_dir, topic), SPECS[topic])
+    return codec.decoded(logs.spread(raw(spark, data_dir, topic)), SPECS[topic])
 
 
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _decode_job(spark, data_dir, topic, spec):
-    dec = codec.decoded(inputs.raw(spark, data_dir, topic), spec)
+    dec = codec.decoded(logs.spread(inputs.raw(spark, data_dir, topic)), spec)
     return logs.log_records(dec).select(
         "key", "partition", "offset", "timestamp", "tombstone", *spec.fields)
 
@@ -42,7 +42,7 @@ def decode_logins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _malformed_job(spark, data_dir, topic, spec):
-    bad = codec.rejected(inputs.raw(spark, data_dir, topic), spec)
+    bad = codec.rejected(logs.spread(inputs.raw(spark, data_dir, topic)), spec)
     return logs.log_records(bad).select("partition", "offset", "key", "value", "timestamp", "reason")
 
 
@@ -65,7 +65,7 @@ def decode_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected records per topic and reason across the three logs."""
     out = None
     for topic, spec in inputs.SPECS.items():
-        bad = codec.rejected(inputs.raw(spark, data_dir, topic), spec).select(
+        bad = codec.rejected(logs.spread(inputs.raw(spark, data_dir, topic)), spec).select(
             "topic", "partition", "offset", "reason")
         out = bad if out is None else out.unionByName(bad)
     return (logs.log_records(out).groupBy("topic", "reason")
@@ -98,7 +98,7 @@ def key_payload_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     out = None
     for topic, spec, pid in ((CUSTOMER_TOPIC, CUSTOMER, "customerId"), (ORDER_TOPIC, ORDER, "orderId"),
                              (LOGIN_TOPIC, LOGIN, "userId")):
-        dec = codec.decoded(inputs.raw(spark, data_dir, topic), spec)
+        dec = inputs.decoded(spark, data_dir, topic)
         part = audit.key_payload_mismatch(dec, pid)
         out = part if out is None else out.unionByName(part)
     return out.dropDuplicates(["topic", "partition", "offset"])

@@ -185,7 +185,7 @@ def tap_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts observed while the display job runs to its sink: orders read, malformed,
     raised, and display rows written.  The tapped job's output is unchanged."""
     raw = logs.log_records(inputs.raw(spark, data_dir, ORDER_TOPIC))
-    dec = codec.decode(raw, ORDER)
+    dec = codec.decode(logs.spread(raw), ORDER)
     valid = F.col("reason").isNull()
     dec, read_tap = records.tap(
         dec, "orders_read",

@@ -31,6 +31,22 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch scan over all task slots before costly per-record work.
+
+    A large log already splits into many file chunks and is returned as is.
+    A small one (a few files or row groups) would run its decoding in a
+    handful of tasks; it is redistributed round-robin first.  Streams are
+    returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     """Read the Parquet copy of `topic` kept in `data_dir`."""
     return read_log(spark, table_path(data_dir, TABLES[topic]))
@@ -74,8 +90,13 @@ def read_kafka(
 
 
 def log_records(df: DataFrame) -> DataFrame:
-    """One row per record (topic, partition, offset): exact re-deliveries kept once."""
-    return df.dropDuplicates(["topic", "partition", "offset"])
+    """One row per record (topic, partition, offset): exact re-deliveries kept once.
+
+    A re-delivered record repeats every column, so a DISTINCT over the columns
+    at hand (a hash aggregate on the projected columns only) keeps one copy;
+    project before calling it so only the needed columns are shuffled.
+    """
+    return df.distinct()
 
 
 def key_text(col: str | Column = "key") -> Column:
