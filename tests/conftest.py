@@ -99,3 +99,25 @@ def assert_same(df, data_dir: str, sql: str):
         missing = [r for r in expected if r not in set(got)][:5]
         extra = [r for r in got if r not in set(expected)][:5]
         raise AssertionError(f"{len(got)} rows vs {len(expected)} expected; missing {missing}; extra {extra}")
+
+
+def make_log(spark, rows, topic: str, partition: int = 0):
+    """A log DataFrame from (offset, seconds, key, value) rows; key and value are
+    str (UTF-8 encoded), bytes, or None."""
+    from tidelog.schemas import ENVELOPE
+
+    def enc(v):
+        if v is None or isinstance(v, (bytes, bytearray)):
+            return v
+        return v.encode("utf-8")
+
+    data = [(enc(k), enc(v), topic, partition, off, dt.datetime.fromtimestamp(t, dt.timezone.utc), 0)
+            for off, t, k, v in rows]
+    return spark.createDataFrame(data, ENVELOPE)
+
+
+def write_tables(folder: str, **tables) -> str:
+    """Write DataFrames as `<name>.parquet` folders inside `folder` (a data folder)."""
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder

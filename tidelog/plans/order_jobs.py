@@ -23,7 +23,11 @@ SEED_CUT = "2026-04-15T00:00:00Z"
 
 DISPLAY_COLUMNS = ["order_partition", "order_offset", "orderId", "customerName", "timestamp"]
 
-IS_RAISED = F.col("eventType") == F.lit("RAISED")
+
+
+def is_raised():
+    """Event type exactly RAISED (NULL for a missing type, which never passes)."""
+    return F.col("eventType") == F.lit("RAISED")
 
 
 def distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +37,7 @@ def distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raised_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order records whose event type is exactly RAISED."""
-    return records.filter_records(distinct_orders(spark, data_dir), IS_RAISED).select(
+    return records.filter_records(distinct_orders(spark, data_dir), is_raised()).select(
         "key", "partition", "offset", "orderId", "customerId", "timestamp")
 
 
@@ -60,7 +64,7 @@ def order_table(spark: SparkSession, data_dir: str) -> DataFrame:
     last = F.max_by(F.struct("eventType", "customerId", "timestamp"), F.struct("timestamp", "partition", "offset"))
     return (distinct_orders(spark, data_dir).filter(F.col("orderId").isNotNull())
             .groupBy("orderId")
-            .agg(last.alias("_l"), F.max(F.coalesce(IS_RAISED, F.lit(False))).alias("raised"),
+            .agg(last.alias("_l"), F.max(F.coalesce(is_raised(), F.lit(False))).alias("raised"),
                  F.count(F.lit(1)).alias("records"))
             .select("orderId", F.col("_l.eventType").alias("eventType"), F.col("_l.customerId").alias("customerId"),
                     "raised", "records", F.col("_l.timestamp").alias("last_timestamp")))
@@ -76,7 +80,7 @@ def lookup_orders(orders: DataFrame, vers: DataFrame, how: str = "inner") -> Dat
 
 def display_rows(orders: DataFrame, vers: DataFrame) -> DataFrame:
     """Display rows: raised orders with an order id whose customer was live at the order's time."""
-    raised = orders.filter(IS_RAISED & F.col("orderId").isNotNull())
+    raised = orders.filter(is_raised() & F.col("orderId").isNotNull())
     hit = lookup_orders(raised, vers).filter(~F.col("c_deleted"))
     return hit.select(*DISPLAY_COLUMNS[:3], F.col("c_customerName").alias("customerName"), "timestamp",
                       F.col("c_valid_from").alias("customer_valid_from"))
@@ -128,7 +132,7 @@ def display_order_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raised orders that gave no display row: customer not yet seen, or deleted, at that time."""
     vers = customer_versions_of(inputs.customers(spark, data_dir))
-    raised = distinct_orders(spark, data_dir).filter(IS_RAISED & F.col("orderId").isNotNull())
+    raised = distinct_orders(spark, data_dir).filter(is_raised() & F.col("orderId").isNotNull())
     looked = lookup_orders(raised, vers, how="left")
     reason = F.when(~F.col("c_found"), "not_yet_seen").when(F.col("c_deleted"), "deleted")
     return looked.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
@@ -190,7 +194,7 @@ def tap_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     dec, read_tap = records.tap(
         dec, "orders_read",
         malformed=F.count(F.when(~valid, True)),
-        raised=F.count(F.when(valid & ~F.col("tombstone") & IS_RAISED, True)))
+        raised=F.count(F.when(valid & ~F.col("tombstone") & is_raised(), True)))
     good = dec.filter(valid & ~F.col("tombstone")).drop("reason", "value")
     vers = customer_versions_of(inputs.customers(spark, data_dir))
     rows = display_rows(good, vers).select(*DISPLAY_COLUMNS)
