@@ -40,8 +40,16 @@ def chunked(df: DataFrame, group: list[str], order: str = "offset", chunk_bits:
     The result is hash-partitioned by (group, chunk); operators grouping or
     windowing by those columns (or a superset) reuse that layout.
     """
+    present = F.col(order).isNotNull()
+    for c in group:
+        present = present & F.col(c).isNotNull()
+    # Rows with NULL layout columns cannot be ordered and are left out.  The
+    # filter is spelled out here, below the shuffle, so that every branch that
+    # reads this layout (rows, chunk summaries) has the same plan underneath
+    # and Spark shuffles the rows once and reuses that shuffle.
+    with_chunk = df.filter(present).withColumn(CHUNK, F.shiftright(F.col(order), chunk_bits))
     return (
-        df.withColumn(CHUNK, F.shiftright(F.col(order), chunk_bits))
+        with_chunk.filter(F.col(CHUNK).isNotNull())
         .repartition(*group, CHUNK)
         .dropDuplicates([*group, CHUNK, order])
     )
