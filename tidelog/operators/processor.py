@@ -40,6 +40,26 @@ class KeyedProcessor:
         """
         raise NotImplementedError
 
+    def process_sorted(self, key_col: str, pdf: pd.DataFrame, carried_key, carried_state
+                       ) -> tuple[object, tuple | None, list[pd.DataFrame]]:
+        """Handle a frame holding runs of several keys, sorted by key and order.
+
+        `carried_state` belongs to `carried_key`, the last key of the previous
+        frame, whose run may continue here.  Returns the last key, its state and
+        the output frames.  The default calls `process` once per key run;
+        processors whose step is vectorisable override it to handle all runs
+        at once.
+        """
+        outs = []
+        key, state = carried_key, carried_state
+        for k, rows in _key_runs(pdf, key_col):
+            if k != key:
+                key, state = k, None
+            state, out = self.process(k, rows, state)
+            if len(out):
+                outs.append(out)
+        return key, state, outs
+
 
 def timestamps_us(col: pd.Series) -> np.ndarray:
     """Microseconds since the epoch of a pandas timestamp column (any resolution)."""
@@ -84,6 +104,28 @@ class CountingProcessor(KeyedProcessor):
         last = rows.iloc[-1]
         return (int(counts[-1]), int(last["partition"]), int(last["offset"])), out
 
+    def process_sorted(self, key_col, pdf, carried_key, carried_state):
+        # Count every run of the frame at once.  Copies are removed by the
+        # shuffle in `process_by_key`; any left inside the frame are dropped here.
+        pdf = pdf.drop_duplicates([key_col, "partition", "offset"])
+        keys = pdf[key_col].to_numpy()
+        n = len(keys)
+        if n == 0:
+            return carried_key, carried_state, []
+        starts = np.concatenate(([0], np.flatnonzero(keys[1:] != keys[:-1]) + 1))
+        run_start = np.repeat(starts, np.diff(np.concatenate((starts, [n]))))
+        counts = np.arange(n, dtype="int64") - run_start + 1
+        if carried_state is not None and keys[0] == carried_key:
+            counts[: (starts[1] if len(starts) > 1 else n)] += carried_state[0]
+        out = pd.DataFrame({
+            "key": keys,
+            "partition": pdf["partition"].to_numpy(),
+            "offset": pdf["offset"].to_numpy(),
+            "count": counts,
+            "timestamp": pdf["timestamp"].to_numpy(),
+        })
+        return keys[-1], (int(counts[-1]), int(pdf["partition"].iat[-1]), int(pdf["offset"].iat[-1])), [out]
+
 
 class RunningCountProcessor(KeyedProcessor):
     """Running count per key whose timestamp is the largest seen so far for the key.
@@ -180,13 +222,8 @@ def process_by_key(df: DataFrame, processor: KeyedProcessor, key: str = "key", d
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state = None, None
-        started = False
         for pdf in batches:
-            for k, rows in _key_runs(pdf, key):
-                if not started or k != current:
-                    current, state, started = k, None, True
-                state, out = processor.process(k, rows, state)
-                if len(out):
-                    yield out
+            current, state, outs = processor.process_sorted(key, pdf, current, state)
+            yield from outs
 
     return laid_out.mapInPandas(run, processor.output_schema)
