@@ -9,6 +9,7 @@ from tidelog.operators import sketch
 from tidelog.plans import login_jobs
 from tidelog.plans import reference_sql as R
 
+
 def _exact_counts(data_dir):
     return dict(duck(data_dir).sql(R.LOGIN_COUNTS_SQL).fetchall())
 

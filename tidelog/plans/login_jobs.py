@@ -52,9 +52,14 @@ def count_events(rows: DataFrame) -> DataFrame:
     return out.withColumn("value", codec.encode_json("userId", "count"))
 
 
+def distinct_logins(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """Counted logins, each once, with only the columns asked for (plus position)."""
+    return logs.log_records(inputs.counted_logins(spark, data_dir).select("key", "partition", "offset", *cols))
+
+
 def login_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total counted logins per user."""
-    lg = logs.log_records(inputs.counted_logins(spark, data_dir))
+    lg = distinct_logins(spark, data_dir)
     return lg.groupBy(F.col("key").alias("userId")).agg(F.count(F.lit(1)).alias("login_count"))
 
 
@@ -140,7 +145,7 @@ def login_counts_resumed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def login_count_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved totals with the log's counted logins added, written as the next saved table."""
-    lg = logs.log_records(inputs.counted_logins(spark, data_dir))
+    lg = distinct_logins(spark, data_dir, "timestamp")
     counts = lg.groupBy("key").agg(F.count(F.lit(1)).alias("count"), F.max("timestamp").alias("last_ts"))
     merged = recovery.add_counts(inputs.login_count_store(spark, data_dir), counts)
     path = new_work_path(spark, "login-count-store")
@@ -151,7 +156,7 @@ def login_count_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def login_counts_at_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals the login counter held when it stopped: logins below its committed offsets."""
     pos = offsets.group_positions(inputs.offset_commits(spark, data_dir), LOGIN_GROUP, LOGIN_TOPIC)
-    consumed = logs.log_records(offsets.before_commits(inputs.counted_logins(spark, data_dir), pos))
+    consumed = offsets.before_commits(distinct_logins(spark, data_dir), pos)
     return consumed.groupBy(F.col("key").alias("userId")).agg(F.count(F.lit(1)).alias("login_count"))
 
 
@@ -178,6 +183,6 @@ def approx_login_count_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_hot_login_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users holding at least about 1% of all logins, from one-pass Misra-Gries summaries."""
-    lg = logs.log_records(inputs.counted_logins(spark, data_dir).select("topic", "partition", "offset", "key"))
+    lg = distinct_logins(spark, data_dir)
     return sketch.heavy_hitters(lg, "key", HOT_SHARE, HOT_COUNTERS).select(
         F.col("key").alias("userId"), F.col("est").alias("est_logins"))

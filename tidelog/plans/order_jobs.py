@@ -30,14 +30,19 @@ def is_raised():
     return F.col("eventType") == F.lit("RAISED")
 
 
-def distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid non-tombstone order records, each once."""
-    return logs.log_records(inputs.orders(spark, data_dir)).filter(~F.col("tombstone"))
+ORDER_COLUMNS = ["partition", "offset", "orderId", "eventType", "customerId", "timestamp"]
+
+
+def distinct_orders(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Valid non-tombstone order records, each once, with the columns the order jobs
+    use (plus `extra`); projecting first keeps the copy-removal shuffle narrow."""
+    valid = inputs.orders(spark, data_dir).filter(~F.col("tombstone"))
+    return logs.log_records(valid.select(*ORDER_COLUMNS, *extra))
 
 
 def raised_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order records whose event type is exactly RAISED."""
-    return records.filter_records(distinct_orders(spark, data_dir), is_raised()).select(
+    return records.filter_records(distinct_orders(spark, data_dir, ("key",)), is_raised()).select(
         "key", "partition", "offset", "orderId", "customerId", "timestamp")
 
 
