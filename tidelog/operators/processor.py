@@ -71,14 +71,17 @@ def from_us(us) -> np.ndarray:
 
 
 def unseen(rows: pd.DataFrame, last_partition=None, last_offset=None) -> pd.DataFrame:
-    """Rows not handled before: copies of one (partition, offset) kept once, and rows at
-    or before the key's last handled position dropped (a re-delivery)."""
-    rows = rows.drop_duplicates(["partition", "offset"])
-    if last_partition is None or pd.isna(last_partition):
-        return rows
-    keep = (rows["partition"] > last_partition) | (
-        (rows["partition"] == last_partition) & (rows["offset"] > last_offset))
-    return rows[keep.to_numpy()]
+    """Rows not handled before, for rows sorted by (partition, offset): copies of
+    one (partition, offset) kept once, and rows at or before the key's last
+    handled position dropped (a re-delivery)."""
+    part = rows["partition"].to_numpy()
+    off = rows["offset"].to_numpy()
+    keep = np.ones(len(part), dtype=bool)
+    if len(part) > 1:
+        keep[1:] = (part[1:] != part[:-1]) | (off[1:] != off[:-1])
+    if last_partition is not None and not pd.isna(last_partition):
+        keep &= (part > last_partition) | ((part == last_partition) & (off > last_offset))
+    return rows if keep.all() else rows[keep]
 
 
 class CountingProcessor(KeyedProcessor):
@@ -91,18 +94,15 @@ class CountingProcessor(KeyedProcessor):
     def process(self, key, rows, state):
         start, lp, lo = state if state else (0, None, None)
         rows = unseen(rows, lp, lo)
-        if not len(rows):
-            return state, rows.iloc[:0][[]]
-        counts = start + np.arange(1, len(rows) + 1, dtype="int64")
-        out = pd.DataFrame({
-            "key": key,
-            "partition": rows["partition"].to_numpy(),
-            "offset": rows["offset"].to_numpy(),
-            "count": counts,
-            "timestamp": rows["timestamp"].to_numpy(),
-        })
-        last = rows.iloc[-1]
-        return (int(counts[-1]), int(last["partition"]), int(last["offset"])), out
+        n = len(rows)
+        if not n:
+            return state, pd.DataFrame()
+        part = rows["partition"].to_numpy()
+        off = rows["offset"].to_numpy()
+        counts = np.arange(start + 1, start + n + 1, dtype="int64")
+        out = pd.DataFrame({"key": np.full(n, key, dtype=object), "partition": part, "offset": off,
+                            "count": counts, "timestamp": rows["timestamp"].to_numpy()}, copy=False)
+        return (int(counts[-1]), int(part[-1]), int(off[-1])), out
 
     def process_sorted(self, key_col, pdf, carried_key, carried_state):
         # Count every run of the frame at once.  Copies are removed by the
@@ -146,24 +146,21 @@ class RunningCountProcessor(KeyedProcessor):
     def process(self, key, rows, state):
         start, max_us, lp, lo = state if state else (0, None, None, None)
         rows = unseen(rows, lp, lo)
-        if not len(rows):
+        n = len(rows)
+        if not n:
             return state, pd.DataFrame()
-        counts = start + np.arange(1, len(rows) + 1, dtype="int64")
+        part = rows["partition"].to_numpy()
+        off = rows["offset"].to_numpy()
+        counts = np.arange(start + 1, start + n + 1, dtype="int64")
         us = np.maximum.accumulate(timestamps_us(rows["timestamp"]))
         if max_us is not None:
             us = np.maximum(us, max_us)
-        last = rows.iloc[-1]
-        new_state = (int(counts[-1]), int(us[-1]), int(last["partition"]), int(last["offset"]))
+        new_state = (int(counts[-1]), int(us[-1]), int(part[-1]), int(off[-1]))
         if self.emit == "each":
-            out = pd.DataFrame({
-                "key": key,
-                "partition": rows["partition"].to_numpy(),
-                "offset": rows["offset"].to_numpy(),
-                "count": counts,
-                "timestamp": from_us(us),
-            })
+            out = pd.DataFrame({"key": np.full(n, key, dtype=object), "partition": part, "offset": off,
+                                "count": counts, "timestamp": from_us(us)}, copy=False)
         else:
-            out = pd.DataFrame({"key": [key], "count": [counts[-1]], "timestamp": from_us(us[-1:])})
+            out = pd.DataFrame({"key": [key], "count": counts[-1:], "timestamp": from_us(us[-1:])})
         return new_state, out
 
 

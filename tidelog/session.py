@@ -90,4 +90,11 @@ def ship_to_executors(spark: SparkSession) -> None:
                     full = os.path.join(root, name)
                     zf.write(full, os.path.join("tidelog", os.path.relpath(full, pkg_dir)))
     sc.addPyFile(archive)
+    # Streaming state runners start before the shipped files are on their path,
+    # so the package's own classes and functions are also pickled by value.
+    from pyspark import cloudpickle
+
+    import tidelog
+
+    cloudpickle.register_pickle_by_value(tidelog)
     _SHIPPED.add(id(sc))

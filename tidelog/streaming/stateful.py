@@ -1,9 +1,10 @@
 """Structured Streaming forms of the keyed processors.
 
-`process_stream` runs a `KeyedProcessor` with `transformWithStateInPandas`:
-Spark groups each micro-batch by key, the processor gets the key's new rows
-(sorted by its order columns, re-delivered copies removed) and its stored
-state, and forwards rows in append mode.  State lives in the RocksDB state
+`process_stream` runs a `KeyedProcessor` with `applyInPandasWithState` (or
+`transformWithStateInPandas` when seeded with an initial state): Spark groups
+each micro-batch by key, the processor gets the key's new rows (sorted by its
+order columns, re-delivered copies removed) and its stored state, and
+forwards rows in append mode.  State lives in the RocksDB state
 store under the query checkpoint, with no timeout: nothing expires and
 nothing is late.  A new query can be seeded with an initial state table, and
 the state of a finished query can be read back as a table.
@@ -11,6 +12,7 @@ the state of a finished query can be read back as a table.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -41,10 +43,10 @@ class _Adapter(StatefulProcessor):
         frames = [f for f in rows if len(f)]
         if not frames:
             return
-        pdf = pd.concat(frames, ignore_index=True)
-        order = list(self.processor.order_by)
-        pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
-        state = tuple(self.state.get()) if self.state.exists() else None
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        pdf = _in_order(pdf, self.processor.order_by)
+        stored = self.state.get()
+        state = tuple(stored) if stored is not None else None
         new_state, out = self.processor.process(key[0], pdf, state)
         if new_state is None:
             self.state.clear()
@@ -62,6 +64,16 @@ class _Adapter(StatefulProcessor):
         pass
 
 
+def _in_order(pdf: pd.DataFrame, order: tuple[str, ...]) -> pd.DataFrame:
+    """`pdf` sorted by the order columns; rows usually arrive in order already."""
+    if len(pdf) < 2:
+        return pdf
+    idx = np.lexsort([pdf[c].to_numpy() for c in reversed(order)])
+    if (idx[1:] > idx[:-1]).all():
+        return pdf
+    return pdf.take(idx).reset_index(drop=True)
+
+
 def _py(v):
     if v is None or (isinstance(v, float) and pd.isna(v)):
         return None
@@ -70,19 +82,46 @@ def _py(v):
     return v
 
 
+def _group_function(processor: KeyedProcessor):
+    """The processor as an `applyInPandasWithState` function (state travels with the rows)."""
+
+    def run(key, frames, state):
+        parts = [f for f in frames if len(f)]
+        if not parts:
+            return
+        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        pdf = _in_order(pdf, processor.order_by)
+        stored = state.get if state.exists else None
+        new_state, out = processor.process(key[0], pdf, stored)
+        if new_state is None:
+            state.remove()
+        else:
+            state.update(new_state)
+        if len(out):
+            yield out
+
+    return run
+
+
 def process_stream(stream: DataFrame, processor: KeyedProcessor, key: str = "key",
                    initial_state: DataFrame | None = None) -> DataFrame:
     """Run `processor` per key over a streaming DataFrame; rows are appended, never revised.
 
-    `initial_state` (columns: key, then the state schema's fields) seeds keys
-    before their first record, e.g. from a saved table or an exported state.
+    Without `initial_state` the processor runs under `applyInPandasWithState`,
+    which hands each key's state over together with its rows.  With
+    `initial_state` (columns: key, then the state schema's fields), used to
+    seed keys from a saved table or an exported state, it runs under
+    `transformWithStateInPandas`, which accepts an initial state.  Either way
+    the state lives in the RocksDB state store under the query checkpoint.
     """
     ship_to_executors(stream.sparkSession)
     use_rocksdb_state(stream.sparkSession)
     src = stream.filter(stream[key].isNotNull())
-    init = initial_state.groupBy(key) if initial_state is not None else None
+    if initial_state is None:
+        return src.groupBy(key).applyInPandasWithState(
+            _group_function(processor), processor.output_schema, processor.state_schema, "append", "NoTimeout")
     return src.groupBy(key).transformWithStateInPandas(
-        _Adapter(processor), processor.output_schema, "Append", "None", initialState=init)
+        _Adapter(processor), processor.output_schema, "Append", "None", initialState=initial_state.groupBy(key))
 
 
 def run_to_end(stream: DataFrame, output_path: str, checkpoint: str, fmt: str = "parquet") -> None:
@@ -107,7 +146,14 @@ def run_to_end(stream: DataFrame, output_path: str, checkpoint: str, fmt: str =
 def read_state(spark: SparkSession, checkpoint: str, key: str = "key") -> DataFrame:
     """The per-key state of a finished processor query, one row per key.
 
-    Columns: the key, then the fields of the processor's state schema.
+    Columns: the key, then the fields of the processor's state schema.  Works
+    for checkpoints of either state API.
     """
+    try:
+        st = spark.read.format("statestore").load(checkpoint)
+        if "groupState" in st.schema["value"].dataType.fieldNames():
+            return st.select(st["key"][key].alias(key), "value.groupState.*")
+    except Exception:  # a transformWithState checkpoint needs the state variable name
+        pass
     st = spark.read.format("statestore").option("stateVarName", STATE_VAR).load(checkpoint)
     return st.select(st["key"][key].alias(key), "value.*")
