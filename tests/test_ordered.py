@@ -69,3 +69,36 @@ def test_gaps_and_late_records(spark, bits):
     assert gaps == [(6, 8, 3), (11, 29, 19), (32, 32, 1), (34, 199, 166)]
     late = sorted((r["offset"], r["lateness_us"]) for r in audit.late_records(log, bits).collect())
     assert late == [(5, 1_000_000), (10, 7_000_000), (33, 1_000_000)]
+
+
+@pytest.mark.parametrize("bits", [1, 3, 20])
+def test_versions_chunked_equals_sequential(spark, bits):
+    from tidelog.operators import tables
+
+    rng = random.Random(11)
+    rows, off = [], {0: 10, 1: 500}
+    for i in range(300):
+        part = rng.choice([0, 1])
+        off[part] += rng.choice([1, 2, 7])
+        key = "hot" if rng.random() < 0.7 else f"c{rng.randrange(6)}"
+        rows.append((part, off[part], rng.randrange(1000), key, rng.random() < 0.2, f"n{i}"))
+    rows = rows + rows[:20]
+    import datetime as dt
+    df = spark.createDataFrame(
+        [(k, p, o, dt.datetime.fromtimestamp(t, dt.timezone.utc), tb, None if tb else n) for p, o, t, k, tb, n in rows],
+        "key string, partition int, offset long, timestamp timestamp, tombstone boolean, customerName string")
+    got = {(r["key"], r["version"]): (r["deleted"], r["customerName"], int(r["valid_from"].timestamp()),
+                                      None if r["valid_to"] is None else int(r["valid_to"].timestamp()))
+           for r in tables.versions(df, ["customerName"], chunk_bits=bits).collect()}
+    expect = {}
+    by_key = {}
+    for p, o, t, k, tb, n in sorted(set(rows)):
+        by_key.setdefault(k, []).append((t, tb, None if tb else n))
+    for k, recs in by_key.items():
+        eff, mx = [], None
+        for t, _, _ in recs:
+            mx = t if mx is None else max(mx, t)
+            eff.append(mx)
+        for i, (t, tb, n) in enumerate(recs):
+            expect[(k, i + 1)] = (tb, n, eff[i], eff[i + 1] if i + 1 < len(recs) else None)
+    assert got == expect

@@ -48,10 +48,12 @@ def chunked(df: DataFrame, group: list[str], order: str = "offset", chunk_bits:
     # reads this layout (rows, chunk summaries) has the same plan underneath
     # and Spark shuffles the rows once and reuses that shuffle.
     with_chunk = df.filter(present).withColumn(CHUNK, F.shiftright(F.col(order), chunk_bits))
+    # Re-delivered copies repeat every column, so a DISTINCT (a hash aggregate,
+    # clustered like the layout, hence without another shuffle) keeps one.
     return (
         with_chunk.filter(F.col(CHUNK).isNotNull())
         .repartition(*group, CHUNK)
-        .dropDuplicates([*group, CHUNK, order])
+        .distinct()
     )
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidelog.operators import ordered
+
 
 def latest_by_key(decoded: DataFrame, value_cols: list[str], key: str = "key") -> DataFrame:
     """The latest-value table: one row per live key with its last record's values.
@@ -31,33 +33,50 @@ def latest_by_key(decoded: DataFrame, value_cols: list[str], key: str = "key") -
     )
 
 
-def versions(decoded: DataFrame, value_cols: list[str], key: str = "key") -> DataFrame:
+def versions(decoded: DataFrame, value_cols: list[str], key: str = "key",
+             chunk_bits: int = ordered.CHUNK_BITS) -> DataFrame:
     """The temporal table: one row per distinct valid record of each key.
 
     Columns: key, version (1-based in (partition, offset) order), deleted,
     the value columns (NULL for deletes), valid_from (effective time), valid_to
-    (next version's valid_from, NULL for the last), partition, offset.  The
-    version valid at time t is the one with valid_from <= t < valid_to; two
-    versions with equal effective time leave the earlier one an empty interval.
+    (next version's valid_from, NULL for the last), partition, offset,
+    timestamp.  The version valid at time t is the one with
+    valid_from <= t < valid_to; two versions with equal effective time leave
+    the earlier one an empty interval.
+
+    Built on the chunked ordered scan, so a key with a very long history is
+    spread over many tasks: each chunk gets the version count and the running
+    maximum timestamp of the key's earlier chunks, and the effective time at
+    which the key's next chunk starts (for its last row's valid_to).
     """
-    w = Window.partitionBy(key).orderBy("partition", "offset")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    copy = (F.lag("partition").over(w) == F.col("partition")) & (F.lag("offset").over(w) == F.col("offset"))
-    distinct = (
-        decoded.filter(F.col(key).isNotNull())
-        .select(key, "partition", "offset", "timestamp", "tombstone", *value_cols)
-        .repartition(key)
-        .withColumn("_copy", F.coalesce(copy, F.lit(False)))
-        .filter(~F.col("_copy"))
+    group = [key, "partition"]
+    rows = decoded.filter(F.col(key).isNotNull()).select(
+        key, "partition", "offset", "timestamp", "tombstone", *value_cols)
+    chunks = ordered.chunked(rows, group, "offset", chunk_bits)
+    summary = chunks.groupBy(*group, ordered.CHUNK).agg(
+        F.count(F.lit(1)).alias("_n"), F.max("timestamp").alias("_mts"),
+        F.min_by("timestamp", "offset").alias("_first_ts"))
+    order = Window.partitionBy(key).orderBy("partition", ordered.CHUNK)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    next_first = F.lead("_first_ts").over(order)
+    base = summary.select(
+        *group, ordered.CHUNK,
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base_n"),
+        F.max("_mts").over(before).alias("_base_ts"),
+        F.when(next_first.isNotNull(), F.greatest(F.max("_mts").over(upto), next_first)).alias("_next_from"),
     )
-    eff = distinct.withColumn("valid_from", F.max("timestamp").over(running))
+    w = Window.partitionBy(*group, ordered.CHUNK).orderBy("offset")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    eff = (chunks.join(base, [*group, ordered.CHUNK])
+           .withColumn("valid_from", F.greatest(F.col("_base_ts"), F.max("timestamp").over(running))))
     return eff.select(
         key,
-        F.row_number().over(w).cast("int").alias("version"),
+        (F.col("_base_n") + F.row_number().over(w)).cast("int").alias("version"),
         F.col("tombstone").alias("deleted"),
         *[F.col(c) for c in value_cols],
         "valid_from",
-        F.lead("valid_from").over(w).alias("valid_to"),
+        F.coalesce(F.lead("valid_from").over(w), F.col("_next_from")).alias("valid_to"),
         "partition",
         "offset",
         "timestamp",

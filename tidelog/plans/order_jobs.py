@@ -59,9 +59,13 @@ def repartitioned_orders(spark: SparkSession, data_dir: str, num_partitions: int
 
 def raised_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raised records and distinct raised orders per customer id."""
-    return (raised_orders(spark, data_dir).filter(F.col("customerId").isNotNull())
-            .groupBy("customerId").agg(F.count(F.lit(1)).alias("raised_records"),
-                                       F.count_distinct("orderId").alias("raised_orders")))
+    # Count per (customer, order) first, a shuffle spread over both ids, then add
+    # those up per customer with map-side combining: a customer with a large
+    # share of the orders never lands in one task with all its order ids.
+    per_order = (raised_orders(spark, data_dir).filter(F.col("customerId").isNotNull())
+                 .groupBy("customerId", "orderId").agg(F.count(F.lit(1)).alias("_n")))
+    return per_order.groupBy("customerId").agg(
+        F.sum("_n").alias("raised_records"), F.count("orderId").alias("raised_orders"))
 
 
 def order_table(spark: SparkSession, data_dir: str) -> DataFrame:
