@@ -96,8 +96,9 @@ def assert_same(df, data_dir: str, sql: str):
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     got = spark_rows(df)
     if got != expected:
-        missing = [r for r in expected if r not in set(got)][:5]
-        extra = [r for r in got if r not in set(expected)][:5]
+        got_set, expected_set = set(got), set(expected)
+        missing = [r for r in expected if r not in got_set][:5]
+        extra = [r for r in got if r not in expected_set][:5]
         raise AssertionError(f"{len(got)} rows vs {len(expected)} expected; missing {missing}; extra {extra}")
 
 

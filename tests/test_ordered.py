@@ -102,3 +102,51 @@ def test_versions_chunked_equals_sequential(spark, bits):
         for i, (t, tb, n) in enumerate(recs):
             expect[(k, i + 1)] = (tb, n, eff[i], eff[i + 1] if i + 1 < len(recs) else None)
     assert got == expect
+
+
+@pytest.mark.parametrize("bits", [2, 20, None])
+def test_counting_processor_split_equals_sequential(spark, bits):
+    from tidelog.operators import processor
+
+    rows = _rows(seed=5, n=500)
+    rows = rows + rows[:40]
+    counts, _ = _brute(rows)
+    out = processor.process_by_key(_frame(spark, rows), processor.CountingProcessor(), chunk_bits=bits).collect()
+    assert len(out) == len(counts)
+    for r in out:
+        k, n, _mx = counts[(r["partition"], r["offset"])]
+        assert (r["key"], r["count"]) == (k, n)
+
+
+def test_generic_processor_runs_in_order(spark):
+    from tidelog.plans.login_jobs import SessionGapProcessor
+    from tidelog.operators import processor
+
+    rows = _rows(seed=9, n=200)
+    got = processor.process_by_key(_frame(spark, rows), SessionGapProcessor()).collect()
+    by_key = {}
+    for p, o, t, k in sorted(set(rows)):
+        by_key.setdefault(k, []).append((p, o, t))
+    expect = {}
+    for k, recs in by_key.items():
+        prev = None
+        for p, o, t in recs:
+            expect[(p, o)] = None if prev is None else (t - prev) * 1_000_000
+            prev = t
+    assert {(r["partition"], r["offset"]): r["gap_us"] for r in got} == expect
+
+
+def test_split_processor_across_small_arrow_batches(spark):
+    from tidelog.operators import processor
+
+    rows = _rows(seed=21, n=400)
+    counts, _ = _brute(rows)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        out = processor.process_by_key(_frame(spark, rows), processor.CountingProcessor(), chunk_bits=3).collect()
+        gen = processor.process_by_key(_frame(spark, rows), processor.CountingProcessor(), chunk_bits=None).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for got in (out, gen):
+        assert sorted((r["partition"], r["offset"], r["key"], r["count"]) for r in got) == sorted(
+            (p, o, k, n) for (p, o), (k, n, _m) in counts.items())

@@ -16,11 +16,31 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from typing import Callable
 
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tidelog.operators import ordered
 from tidelog.session import ship_to_executors
 
 
+@dataclass(frozen=True)
+class StateCarry:
+    """How a processor's state carries across offset chunks, in SQL.
+
+    `summary` maps names to aggregates over one chunk's rows; `state_in` gets a
+    window over the key's earlier chunks and returns one Column per state
+    field (in state-schema order) giving the state a chunk starts from; a
+    NULL first field means "no state yet".  Processors that have one can be
+    split: chunks of a hot key run in parallel from their carried-in state.
+    """
+
+    summary: dict[str, Callable[[], Column]]
+    state_in: Callable[[Window], list[Column]]
+
+
 class KeyedProcessor:
     """Base class.  Subclasses set the schemas and implement `process`.
 
@@ -32,6 +52,7 @@ class KeyedProcessor:
     state_schema: str = ""
     output_schema: str = ""
     order_by: tuple[str, ...] = ("partition", "offset")
+    carry: StateCarry | None = None
 
     def process(self, key, rows: pd.DataFrame, state: tuple | None) -> tuple[tuple | None, pd.DataFrame]:
         """Handle `rows` (one key, in order) given the key's state (None when absent).
@@ -61,6 +82,30 @@ class KeyedProcessor:
         return key, state, outs
 
 
+    def process_chunks(self, key_col: str, pdf: pd.DataFrame, state_cols: list[str], carried_run, carried_state
+                       ) -> tuple[object, tuple | None, list[pd.DataFrame]]:
+        """Handle a frame of chunk runs (sorted by key, partition, chunk, offset) whose
+        starting state is given per row in `state_cols` (NULL first field: none).
+
+        `carried_run` / `carried_state` are the last run of the previous frame of
+        the same task and its state, for a run that continues here.  Returns the
+        last run, its state and the output frames.
+        """
+        run_id, starts, ends = _chunk_runs(key_col, pdf)
+        outs = []
+        last_run, state = carried_run, carried_state
+        for s0, e0 in zip(starts, ends):
+            rid = run_id(s0)
+            if rid != last_run:
+                first = pdf.iloc[s0]
+                state = None if pd.isna(first[state_cols[0]]) else tuple(_plain(first[c]) for c in state_cols)
+            state, out = self.process(rid[0], pdf.iloc[s0:e0], state)
+            last_run = rid
+            if len(out):
+                outs.append(out)
+        return last_run, state, outs
+
+
 def timestamps_us(col: pd.Series) -> np.ndarray:
     """Microseconds since the epoch of a pandas timestamp column (any resolution)."""
     return col.to_numpy().astype("datetime64[us]").astype("int64")
@@ -84,12 +129,40 @@ def unseen(rows: pd.DataFrame, last_partition=None, last_offset=None) -> pd.Data
     return rows if keep.all() else rows[keep]
 
 
+def _chunk_runs(key_col: str, pdf: pd.DataFrame):
+    """Run boundaries of (key, partition, chunk) in a sorted frame, and a run-id getter."""
+    keys = pdf[key_col].to_numpy()
+    part = pdf["partition"].to_numpy()
+    chunk = pdf[CHUNK].to_numpy()
+    n = len(keys)
+    new_run = np.ones(n, dtype=bool)
+    new_run[1:] = (keys[1:] != keys[:-1]) | (part[1:] != part[:-1]) | (chunk[1:] != chunk[:-1])
+    starts = np.flatnonzero(new_run)
+    ends = np.concatenate((starts[1:], [n])).astype("int64")
+
+    def run_id(i):
+        return (keys[i], int(part[i]), int(chunk[i]))
+
+    return run_id, starts, ends
+
+
 class CountingProcessor(KeyedProcessor):
     """Counts records per key: each record sets state = state + 1 and forwards
     (key, partition, offset, count, timestamp) with the record's own timestamp."""
 
     state_schema = "count long, last_partition int, last_offset long"
     output_schema = "key string, partition int, offset long, count long, timestamp timestamp"
+    carry = StateCarry(
+        summary={
+            "_n": lambda: F.count(F.lit(1)),
+            "_last": lambda: F.max(F.struct("partition", "offset")),
+        },
+        state_in=lambda before: [
+            F.sum("_n").over(before),
+            F.max("_last").over(before)["partition"],
+            F.max("_last").over(before)["offset"],
+        ],
+    )
 
     def process(self, key, rows, state):
         start, lp, lo = state if state else (0, None, None)
@@ -127,6 +200,24 @@ class CountingProcessor(KeyedProcessor):
         return keys[-1], (int(counts[-1]), int(pdf["partition"].iat[-1]), int(pdf["offset"].iat[-1])), [out]
 
 
+    def process_chunks(self, key_col, pdf, state_cols, carried_run, carried_state):
+        # Every run numbers its rows from its carried-in count; all runs at once.
+        n = len(pdf)
+        if n == 0:
+            return carried_run, carried_state, []
+        run_id, starts, ends = _chunk_runs(key_col, pdf)
+        run_start = np.repeat(starts, ends - starts)
+        base = pdf[state_cols[0]].fillna(0).to_numpy().astype("int64")
+        if carried_state is not None and run_id(0) == carried_run:
+            base[: ends[0]] = carried_state[0]
+        counts = np.arange(n, dtype="int64") - run_start + 1 + base
+        part = pdf["partition"].to_numpy()
+        off = pdf["offset"].to_numpy()
+        out = pd.DataFrame({"key": pdf[key_col].to_numpy(), "partition": part, "offset": off,
+                            "count": counts, "timestamp": pdf["timestamp"].to_numpy()}, copy=False)
+        return run_id(n - 1), (int(counts[-1]), int(part[-1]), int(off[-1])), [out]
+
+
 class RunningCountProcessor(KeyedProcessor):
     """Running count per key whose timestamp is the largest seen so far for the key.
 
@@ -188,6 +279,10 @@ class AffineFoldProcessor(KeyedProcessor):
                                         "last_offset": [new_state[2]]})
 
 
+def _plain(v):
+    return v.item() if hasattr(v, "item") else v
+
+
 def _key_runs(pdf: pd.DataFrame, key: str) -> Iterator[tuple[object, pd.DataFrame]]:
     """Split a key-sorted pandas frame into (key, rows) runs, in order."""
     keys = pdf[key].to_numpy()
@@ -200,19 +295,26 @@ def _key_runs(pdf: pd.DataFrame, key: str) -> Iterator[tuple[object, pd.DataFram
         yield keys[s], pdf.iloc[s:e]
 
 
-def process_by_key(df: DataFrame, processor: KeyedProcessor, key: str = "key", drop_copies: bool = True) -> DataFrame:
+def process_by_key(df: DataFrame, processor: KeyedProcessor, key: str = "key", drop_copies: bool = True,
+                   chunk_bits: int | None = ordered.CHUNK_BITS) -> DataFrame:
     """Run `processor` over a batch DataFrame, key by key, records in order.
 
-    One shuffle brings each key into one partition, sorted by (key, order);
-    Arrow batches then stream through the processor, carrying the current
-    key's state across batch boundaries, so memory stays bounded by one
-    batch however large a key is.  NULL keys are dropped.  With
-    `drop_copies`, records re-delivered with the same key and order columns
-    are seen once (removed inside the same shuffle).
+    When the processor declares a `carry` (and orders by (partition, offset)),
+    each key's records are cut into offset chunks (see `ordered.chunked`),
+    every chunk's starting state is computed in SQL from the key's earlier
+    chunks, and the chunks run in parallel: a hot key is spread over many
+    tasks.  Otherwise one shuffle brings each key into one partition, sorted by
+    (key, order), and Arrow batches stream through the processor carrying the
+    current key's state across batch boundaries, so memory stays bounded by one
+    batch however large a key is.  NULL keys are dropped.  With `drop_copies`,
+    records re-delivered with the same key and order columns are seen once.
     """
     ship_to_executors(df.sparkSession)
     order = list(processor.order_by)
-    laid_out = df.filter(df[key].isNotNull()).repartition(key)
+    keyed = df.filter(df[key].isNotNull())
+    if processor.carry is not None and order == ["partition", "offset"] and chunk_bits is not None:
+        return _process_split(keyed, processor, key, chunk_bits)
+    laid_out = keyed.repartition(key)
     if drop_copies:
         laid_out = laid_out.dropDuplicates([key, *order])
     laid_out = laid_out.sortWithinPartitions(key, *order)
@@ -224,3 +326,30 @@ def process_by_key(df: DataFrame, processor: KeyedProcessor, key: str = "key", d
             yield from outs
 
     return laid_out.mapInPandas(run, processor.output_schema)
+
+
+_STATE_IN = "_state_in_"
+CHUNK = ordered.CHUNK
+
+
+def _process_split(df: DataFrame, processor: KeyedProcessor, key: str, chunk_bits: int) -> DataFrame:
+    group = [key, "partition"]
+    chunks = ordered.chunked(df, group, "offset", chunk_bits)
+    carry = processor.carry
+    summary = chunks.groupBy(*group, ordered.CHUNK).agg(*[f().alias(n) for n, f in carry.summary.items()])
+    before = (Window.partitionBy(key).orderBy("partition", ordered.CHUNK)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    names = [c.strip().split()[0] for c in processor.state_schema.split(",")]
+    state_cols = [c.alias(f"{_STATE_IN}{n}") for c, n in zip(carry.state_in(before), names)]
+    base = summary.select(*group, ordered.CHUNK, *state_cols)
+    laid_out = (chunks.join(base, [*group, ordered.CHUNK])
+                .sortWithinPartitions(key, "partition", ordered.CHUNK, "offset"))
+    in_cols = [f"{_STATE_IN}{n}" for n in names]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last_run, state = None, None
+        for pdf in batches:
+            last_run, state, outs = processor.process_chunks(key, pdf, in_cols, last_run, state)
+            yield from outs
+
+    return laid_out.mapInPandas(run, processor.output_schema)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions import codec
 from tidelog.operators import offsets, ordered, processor, recovery, sketch
+from tidelog.operators.processor import KeyedProcessor, timestamps_us, unseen
 from tidelog.plans import inputs
 from tidelog.schemas import LOGIN_GROUP, LOGIN_TOPIC
 from tidelog.session import new_work_path
@@ -103,13 +104,13 @@ def login_count_events_processor(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def custom_keyed_processor(spark: SparkSession, data_dir: str,
-                           proc: processor.KeyedProcessor | None = None) -> DataFrame:
+                           proc: KeyedProcessor | None = None) -> DataFrame:
     """Run any per-key processor over the login log; by default one that forwards, for
     each login, the gap since the user's previous record."""
     return processor.process_by_key(processor_input(spark, data_dir), proc or SessionGapProcessor())
 
 
-class SessionGapProcessor(processor.KeyedProcessor):
+class SessionGapProcessor(KeyedProcessor):
     """Example processor: remembers each user's previous login time and forwards
     (key, partition, offset, timestamp, gap_us) with the gap to it (NULL at first)."""
 
@@ -121,10 +122,10 @@ class SessionGapProcessor(processor.KeyedProcessor):
         import pandas as pd
 
         last_us, lp, lo = state if state else (None, None, None)
-        rows = processor.unseen(rows, lp, lo)
+        rows = unseen(rows, lp, lo)
         if not len(rows):
             return state, pd.DataFrame()
-        us = processor.timestamps_us(rows["timestamp"])
+        us = timestamps_us(rows["timestamp"])
         prev = np.concatenate([[last_us if last_us is not None else np.nan], us[:-1]]).astype("float64")
         gap = pd.array(us - prev, dtype="Int64") if len(us) else pd.array([], dtype="Int64")
         out = pd.DataFrame({"key": key, "partition": rows["partition"].to_numpy(),
