@@ -45,6 +45,7 @@ PAIRS = {
     "log_roundtrip": (order_jobs.log_roundtrip, R.LOG_ROUNDTRIP_SQL),
     "display_order_table": (order_jobs.display_order_table, R.DISPLAY_ORDER_TABLE_SQL),
     "tap_metrics": (order_jobs.tap_metrics, R.TAP_METRICS_SQL),
+    "stale_display_orders": (order_jobs.stale_display_orders, R.STALE_DISPLAY_ORDERS_SQL),
     "unmatched_orders": (order_jobs.unmatched_orders, R.UNMATCHED_ORDERS_SQL),
     "lost_display_orders": (order_jobs.lost_display_orders, R.LOST_DISPLAY_ORDERS_SQL),
     "display_orders_seeded": (order_jobs.display_orders_seeded, R.DISPLAY_ORDERS_SEEDED_SQL),

@@ -92,7 +92,7 @@ def display_rows(orders: DataFrame, vers: DataFrame) -> DataFrame:
     raised = orders.filter(is_raised() & F.col("orderId").isNotNull())
     hit = lookup_orders(raised, vers).filter(~F.col("c_deleted"))
     return hit.select(*DISPLAY_COLUMNS[:3], F.col("c_customerName").alias("customerName"), "timestamp",
-                      F.col("c_valid_from").alias("customer_valid_from"))
+                      F.col("c_valid_from").alias("customer_valid_from"), "customerId")
 
 
 def orders_join_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +129,26 @@ def log_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
                        "topic", "timestamp")
 
 
+def stale_display_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display rows that no longer match the customer table: the customer was renamed
+    or deleted after the row was written.  Output is never revised, so these are the
+    rows a reader of the display topic now sees out of date.
+
+    Columns: order_partition, order_offset, orderId, customerId, shown_name (the
+    name written), current_name (NULL when deleted) and status (renamed or deleted).
+    """
+    decoded = inputs.customers(spark, data_dir)
+    rows = display_rows(distinct_orders(spark, data_dir), customer_versions_of(decoded))
+    current = tables.latest_by_key(decoded, VALUES).select(
+        F.col("key").alias("_ck"), F.col("customerName").alias("current_name"))
+    joined = rows.join(current, rows["customerId"] == current["_ck"], "left")
+    status = (F.when(F.col("_ck").isNull(), "deleted")
+               .when(~F.col("customerName").eqNullSafe(F.col("current_name")), "renamed"))
+    return joined.withColumn("status", status).filter(F.col("status").isNotNull()).select(
+        "order_partition", "order_offset", "orderId", "customerId", F.col("customerName").alias("shown_name"),
+        "current_name", "status")
+
+
 def display_order_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The display output as a table: the latest display row per order id."""
     last = F.max_by(F.struct("customerName", "timestamp"),

@@ -91,7 +91,7 @@ ord_seen AS (
 ),
 ord_match AS (SELECT *, r.t AS c_tombstone, r.name AS c_name, r.eff AS c_eff FROM ord_seen),
 display AS (
-  SELECT order_partition, order_offset, orderId, c_name AS customerName, "timestamp", c_eff
+  SELECT order_partition, order_offset, orderId, c_name AS customerName, "timestamp", c_eff, customerId
   FROM ord_match
   WHERE eventType = 'RAISED' AND orderId IS NOT NULL AND c_seen > 0 AND NOT c_tombstone
 )"""
@@ -302,6 +302,13 @@ SELECT orderId, arg_max({'n': customerName}, ("timestamp", order_partition, orde
        max("timestamp") AS "timestamp"
 FROM display GROUP BY orderId"""
 
+STALE_DISPLAY_ORDERS_SQL = _with(ORDER_MATCH) + """
+SELECT d.order_partition, d.order_offset, d.orderId, d.customerId, d.customerName AS shown_name,
+       CASE WHEN t.tombstone THEN NULL ELSE t.customerName END AS current_name,
+       CASE WHEN t.tombstone THEN 'deleted' ELSE 'renamed' END AS status
+FROM display d JOIN cust_table t ON t."key" = d.customerId
+WHERE t.tombstone OR d.customerName IS DISTINCT FROM t.customerName"""
+
 UNMATCHED_ORDERS_SQL = _with(ORDER_MATCH) + """
 SELECT order_partition, order_offset, orderId, customerId,
        CASE WHEN c_seen = 0 THEN 'not_yet_seen' ELSE 'deleted' END AS reason
