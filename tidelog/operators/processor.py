@@ -107,10 +107,21 @@ class KeyedProcessor:
 
 
 def timestamps_us(col: pd.Series) -> np.ndarray:
-    """Microseconds since the epoch of a pandas timestamp column (any resolution)."""
+    """Microseconds of a pandas timestamp column (any resolution), on the wall clock
+    pandas received; use an epoch-microsecond column (`ts_us`) where the exact
+    instant matters across time zones."""
     return col.to_numpy().astype("datetime64[us]").astype("int64")
 
 
+def event_us(rows: pd.DataFrame) -> np.ndarray:
+    """Epoch microseconds of the rows: the `ts_us` column when present (computed by
+    Spark with `unix_micros`, independent of the session time zone), else the
+    timestamp column."""
+    if "ts_us" in rows.columns:
+        return rows["ts_us"].to_numpy().astype("int64")
+    return timestamps_us(rows["timestamp"])
+
+
 def from_us(us) -> np.ndarray:
     return np.asarray(us, dtype="int64").astype("datetime64[us]")
 
@@ -219,11 +230,12 @@ class CountingProcessor(KeyedProcessor):
 
 
 class RunningCountProcessor(KeyedProcessor):
-    """Running count per key whose timestamp is the largest seen so far for the key.
+    """Running count per key with the largest event time seen so far for the key.
 
-    Forwards (key, partition, offset, count, timestamp) per record; with
-    ``emit="latest"`` only the last row of each key per call (one update per
-    key per micro-batch).
+    Input rows carry `ts_us` (epoch microseconds).  Forwards (key, partition,
+    offset, count, ts_us) per record; with ``emit="latest"`` only (key, count,
+    ts_us) for the last row of each key per call (one update per key per
+    micro-batch).
     """
 
     state_schema = "count long, max_ts_us long, last_partition int, last_offset long"
@@ -231,8 +243,8 @@ class RunningCountProcessor(KeyedProcessor):
     def __init__(self, emit: str = "each"):
         self.emit = emit
         self.output_schema = (
-            "key string, partition int, offset long, count long, timestamp timestamp"
-            if emit == "each" else "key string, count long, timestamp timestamp")
+            "key string, partition int, offset long, count long, ts_us long"
+            if emit == "each" else "key string, count long, ts_us long")
 
     def process(self, key, rows, state):
         start, max_us, lp, lo = state if state else (0, None, None, None)
@@ -243,15 +255,15 @@ class RunningCountProcessor(KeyedProcessor):
         part = rows["partition"].to_numpy()
         off = rows["offset"].to_numpy()
         counts = np.arange(start + 1, start + n + 1, dtype="int64")
-        us = np.maximum.accumulate(timestamps_us(rows["timestamp"]))
+        us = np.maximum.accumulate(event_us(rows))
         if max_us is not None:
             us = np.maximum(us, max_us)
         new_state = (int(counts[-1]), int(us[-1]), int(part[-1]), int(off[-1]))
         if self.emit == "each":
             out = pd.DataFrame({"key": np.full(n, key, dtype=object), "partition": part, "offset": off,
-                                "count": counts, "timestamp": from_us(us)}, copy=False)
+                                "count": counts, "ts_us": us}, copy=False)
         else:
-            out = pd.DataFrame({"key": [key], "count": counts[-1:], "timestamp": from_us(us[-1:])})
+            out = pd.DataFrame({"key": [key], "count": counts[-1:], "ts_us": us[-1:]})
         return new_state, out
 
 

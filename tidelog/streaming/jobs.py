@@ -43,7 +43,8 @@ def _folders(spark, name):
 
 def counted_login_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     return _stream(spark, source, LOGIN, max_files).filter(
-        F.col("key").isNotNull() & ~F.col("tombstone")).select("key", "partition", "offset", "timestamp")
+        F.col("key").isNotNull() & ~F.col("tombstone")).select(
+        "key", "partition", "offset", "timestamp", F.unix_micros("timestamp").alias("ts_us"))
 
 
 def run_login_count_events(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -60,7 +61,8 @@ def run_login_count_events(spark: SparkSession, source: str, output: str, checkp
                            F.lit(None).cast("long").alias("last_offset"))
     counted = stateful.process_stream(counted_login_stream(spark, source, max_files),
                                       processor.RunningCountProcessor("each"), initial_state=init)
-    out = counted.select(F.col("key").alias("userId"), "partition", "offset", "count", "timestamp")
+    out = counted.select(F.col("key").alias("userId"), "partition", "offset", "count",
+                         F.timestamp_micros("ts_us").alias("timestamp"))
     stateful.run_to_end(out.withColumn("value", codec.encode_json("userId", "count")), output, checkpoint)
 
 
