@@ -66,7 +66,7 @@ def consumer_lag(logs: DataFrame, commits: DataFrame) -> DataFrame:
         .groupBy("group_id", "topic", "partition")
         .agg(
             (F.max("offset") + 1).alias("end_offset"),
-            F.first("committed_offset").alias("committed_offset"),
+            F.max("committed_offset").alias("committed_offset"),
             F.count(F.when(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")),
                            True)).alias("records_behind"),
         )

@@ -124,7 +124,6 @@ def affine_fold(chunks: DataFrame, group: list[str], carry: list[str], value: st
     `value` must be an integer column.
     """
     m, p = int(multiplier), int(modulus)
-    rest = [c for c in group if c not in carry]
     per_chunk = chunks.groupBy(*group, CHUNK).agg(
         F.array_sort(F.collect_list(F.struct(order, F.pmod(F.col(value), F.lit(p)).alias("x")))).alias("_xs"))
     start = F.struct(F.lit(1).cast("long").alias("m"), F.lit(0).cast("long").alias("v"))
@@ -132,8 +131,22 @@ def affine_fold(chunks: DataFrame, group: list[str], carry: list[str], value: st
         "_xs", start,
         lambda acc, r: F.struct(((acc["m"] * m) % p).alias("m"), ((acc["v"] * m + r["x"]) % p).alias("v")),
     )
-    maps = per_chunk.select(*carry, F.struct(*rest, CHUNK, chunk_map.alias("f")).alias("_c"))
-    per_group = maps.groupBy(*carry).agg(F.array_sort(F.collect_list("_c")).alias("_cs"))
-    folded = F.aggregate("_cs", F.lit(initial).cast("long"),
-                         lambda acc, c: (acc * c["f"]["m"] + c["f"]["v"]) % p)
-    return per_group.select(*carry, folded.alias("folded"))
+    maps = per_chunk.select(*group, CHUNK, chunk_map.alias("f"))
+
+    def compose(acc, c):
+        # Apply map c after acc: x -> (x * acc.m + acc.v) * c.m + c.v.
+        return F.struct(((acc["m"] * c["f"]["m"]) % p).alias("m"),
+                        ((acc["v"] * c["f"]["m"] + c["f"]["v"]) % p).alias("v"))
+
+    # Compose level by level, innermost first, so that no array holds more than
+    # one level's maps: a (key, partition)'s chunks, then a key's partitions.
+    keys, inner = list(group), CHUNK
+    while True:
+        maps = (maps.groupBy(*keys)
+                .agg(F.array_sort(F.collect_list(F.struct(inner, "f"))).alias("_cs"))
+                .select(*keys, F.aggregate("_cs", start, compose).alias("f")))
+        if keys == list(carry):
+            break
+        keys, inner = keys[:-1], keys[-1]
+    folded = (F.lit(initial).cast("long") * F.col("f.m") + F.col("f.v")) % p
+    return maps.select(*carry, folded.alias("folded"))

@@ -109,23 +109,21 @@ def to_envelope(df: DataFrame, topic: str, key: str = "key", value: str = "value
                 num_partitions: int | None = None) -> DataFrame:
     """Shape keyed rows as log records of `topic`.
 
-    Records are spread over `num_partitions` log partitions by a hash of the key
-    (one partition when not given), so all records of one key share a
-    partition.  Offsets are unique per write and increase within a partition.
+    Records go to one of `num_partitions` log partitions by a hash of the key
+    (partition 0 when not given), so all records of one key share a log
+    partition.  The rows are not moved for it: the writing parallelism stays
+    that of the input.  Offsets are unique within the write.
     """
-    out = df.select(
+    part = (F.pmod(F.xxhash64(F.col(key)), F.lit(num_partitions)).cast("int") if num_partitions
+            else F.lit(0))
+    return df.select(
         F.col(key).cast("binary").alias("key"),
         F.col(value).cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
+        part.alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
         F.col(timestamp).cast("timestamp").alias("timestamp"),
-    )
-    if num_partitions:
-        out = out.repartition(num_partitions, "key").withColumn("partition", F.spark_partition_id())
-    else:
-        out = out.withColumn("partition", F.lit(0))
-    return out.select(
-        "key", "value", "topic", F.col("partition").cast("int").alias("partition"),
-        F.monotonically_increasing_id().alias("offset"), "timestamp", F.lit(0).alias("timestampType"),
+        F.lit(0).alias("timestampType"),
     )
 
 
