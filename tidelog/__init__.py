@@ -10,5 +10,3 @@ Every operator is a plain DataFrame -> DataFrame function.  Batch forms are
 built from Spark SQL expressions, aggregates, windows and joins; streaming
 forms use Structured Streaming with keyed state.
 """
-
-__all__ = ["schemas"]
