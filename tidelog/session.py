@@ -55,15 +55,19 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point the SparkContext checkpoint folder at the work folder (for `checkpoint()`)."""
-    path = work_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path + "/rdd")
-    return path
+_SHIPPED: set[int] = set()
 
 
-_SHIPPED: set[int] = set()
+def _write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file to `path` on whatever file system the work folder is on."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
 
 
 def ship_to_executors(spark: SparkSession) -> None:
@@ -76,19 +80,20 @@ def ship_to_executors(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if id(sc) in _SHIPPED:
         return
+    import io
     import os
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_work_path(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "tidelog.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.join("tidelog", os.path.relpath(full, pkg_dir)))
+    archive = new_work_path(spark, "pyfiles") + "/tidelog.zip"
+    _write_bytes(spark, archive, buf.getvalue())
     sc.addPyFile(archive)
     # Streaming state runners start before the shipped files are on their path,
     # so the package's own classes and functions are also pickled by value.
