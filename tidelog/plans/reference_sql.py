@@ -2,7 +2,8 @@
 
 Each constant is a self-contained query over the raw tables registered as
 views under their names (customer_events, order_events, login_events,
-customer_store, login_count_store, offset_commits).  They are written from
+customer_store, login_count_store, offset_commits).  Timestamps are returned
+as UTC wall-clock values without a zone, like Spark's.  They are written from
 the rules, record by record, not from the Spark plans: the as-of lookup, for
 instance, is "the last customer record by position among those in effect",
 not an interval join.  The tests run each job and its constant over the same
@@ -25,8 +26,8 @@ def _decoded_cte(name: str, table: str, fields: list[str], enum: tuple[str, list
         f"    CASE WHEN reason IS NULL AND NOT tombstone THEN json_extract_string(s, '$.{f}') END AS \"{f}\""
         for f in fields)
     return f"""{name}_txt AS (
-  SELECT topic, "partition", "offset", "timestamp", try(decode("key")) AS "key", "value",
-         CASE WHEN "value" IS NOT NULL THEN try(decode("value")) END AS s
+  SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", try(decode("key")) AS "key",
+         "value", CASE WHEN "value" IS NOT NULL THEN try(decode("value")) END AS s
   FROM (SELECT DISTINCT topic, "partition", "offset", "key", "value", "timestamp" FROM {table})
 ),
 {name}_cls AS (
@@ -61,7 +62,10 @@ LOGINS = _decoded_cte("login_all", "login_events", ["userId"])
 ALL_LOGS = """all_logs AS (
   SELECT * FROM customer_events UNION ALL SELECT * FROM order_events UNION ALL SELECT * FROM login_events
 ),
-all_records AS (SELECT DISTINCT topic, "partition", "offset", "key", "value", "timestamp" FROM all_logs)"""
+all_records AS (
+  SELECT DISTINCT topic, "partition", "offset", "key", "value", timezone('UTC', "timestamp") AS "timestamp"
+  FROM all_logs
+)"""
 
 # Customer records in effect: valid, keyed, with effective time.
 CUSTOMER_EFFECTIVE = CUSTOMERS + """,
@@ -107,7 +111,10 @@ counted_seq AS (
   FROM counted WINDOW w AS (PARTITION BY "key" ORDER BY "partition", "offset")
 )"""
 
-EFFECTIVE_COMMITS = """commits AS (SELECT DISTINCT * FROM offset_commits),
+EFFECTIVE_COMMITS = """commits AS (
+  SELECT DISTINCT group_id, topic, "partition", committed_offset, timezone('UTC', commit_ts) AS commit_ts, metadata
+  FROM offset_commits
+),
 eff_commits AS (
   SELECT group_id, topic, "partition",
          arg_max(committed_offset, (commit_ts, committed_offset)) AS committed_offset,
@@ -204,7 +211,7 @@ GROUP BY r.group_id, r.topic, p."partition", e.committed_offset"""
 
 COMPACTED_CUSTOMER_LOG_SQL = """
 SELECT "partition", max("offset") AS "offset", decode("key") AS "key",
-       arg_max({'v': "value"}, "offset").v AS "value", arg_max("timestamp", "offset") AS "timestamp"
+       arg_max({'v': "value"}, "offset").v AS "value", timezone('UTC', arg_max("timestamp", "offset")) AS "timestamp"
 FROM (SELECT DISTINCT * FROM customer_events) WHERE "key" IS NOT NULL GROUP BY "partition", "key\""""
 
 # -- Customer tables --------------------------------------------------------
@@ -224,7 +231,7 @@ FROM cust GROUP BY "key" HAVING arg_max({'t': tombstone}, ("partition", "offset"
 CUSTOMER_TABLE_AS_OF_SQL = _with(CUSTOMER_EFFECTIVE) + """,
 as_of AS (
   SELECT "key", arg_max({'t': tombstone, 'id': customerId, 'name': customerName}, ("partition", "offset")) AS r
-  FROM cust_eff WHERE eff <= TIMESTAMPTZ '2026-04-15 00:00:00+00' GROUP BY "key"
+  FROM cust_eff WHERE eff <= TIMESTAMP '2026-04-15 00:00:00' GROUP BY "key"
 )
 SELECT "key", r.id AS customerId, r.name AS customerName FROM as_of WHERE NOT r.t"""
 
@@ -316,11 +323,11 @@ FROM ord_match WHERE eventType = 'RAISED' AND orderId IS NOT NULL AND (c_seen =
 
 LOST_DISPLAY_ORDERS_SQL = _with(ORDER_MATCH) + """
 SELECT order_partition, order_offset, orderId, customerName, "timestamp" FROM display
-WHERE "timestamp" >= TIMESTAMPTZ '2026-04-15 00:00:00+00' AND c_eff < TIMESTAMPTZ '2026-04-15 00:00:00+00'"""
+WHERE "timestamp" >= TIMESTAMP '2026-04-15 00:00:00' AND c_eff < TIMESTAMP '2026-04-15 00:00:00'"""
 
 DISPLAY_ORDERS_SEEDED_SQL = _with(ORDER_MATCH) + """
 SELECT order_partition, order_offset, orderId, customerName, "timestamp" FROM display
-WHERE "timestamp" >= TIMESTAMPTZ '2026-04-15 00:00:00+00'"""
+WHERE "timestamp" >= TIMESTAMP '2026-04-15 00:00:00'"""
 
 DISPLAY_ORDERS_FROM_COMMITS_SQL = _with(ORDER_MATCH, EFFECTIVE_COMMITS) + """
 SELECT d.order_partition, d.order_offset, d.orderId, d.customerName, d."timestamp" FROM display d
@@ -375,7 +382,7 @@ FROM counted_seq c LEFT JOIN login_count_store s ON s."key" = c."key\""""
 LOGIN_COUNT_STORE_MERGE_SQL = _with(COUNTED_LOGINS) + """,
 fresh AS (SELECT "key", count(*) AS n, max("timestamp") AS last_ts FROM counted GROUP BY "key")
 SELECT coalesce(s."key", f."key") AS "key", coalesce(s."count", 0) + coalesce(f.n, 0) AS "count",
-       CASE WHEN f."key" IS NOT NULL THEN f.last_ts ELSE s.updated_at END AS updated_at
+       CASE WHEN f."key" IS NOT NULL THEN f.last_ts ELSE timezone('UTC', s.updated_at) END AS updated_at
 FROM login_count_store s FULL JOIN fresh f ON s."key" = f."key\""""
 
 LOGIN_COUNTS_AT_COMMITS_SQL = _with(COUNTED_LOGINS, EFFECTIVE_COMMITS) + """
