@@ -23,6 +23,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing(input_bytes: int, task_slots: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan settings for logs of `input_bytes` on `task_slots` cores.
+
+    Shuffles start with enough partitions for about `target_partition_bytes`
+    each (at least two waves of tasks); adaptive execution then coalesces small
+    ones, splits skewed ones and decides broadcasts on measured sizes.  Scans
+    split files into chunks of the same size.  For 100 TB on 8,000 cores this
+    gives about 400,000 initial shuffle partitions of 256 MB.
+    """
+    partitions = max(2 * task_slots, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app: str = "tidelog", conf: dict | None = None) -> SparkSession:
     """Return a session with the recommended settings; `conf` entries override them."""
     builder = SparkSession.builder.appName(app)
