@@ -23,22 +23,26 @@ RECOMMENDED_CONF = {
 }
 
 
-def sizing(input_bytes: int, task_slots: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+def sizing(input_bytes: int, task_slots: int, shuffle_fraction: float = 0.3,
+           target_partition_bytes: int = 512 << 20) -> dict[str, str]:
     """Shuffle and scan settings for logs of `input_bytes` on `task_slots` cores.
 
-    Shuffles start with enough partitions for about `target_partition_bytes`
-    each (at least two waves of tasks); adaptive execution then coalesces small
-    ones, splits skewed ones and decides broadcasts on measured sizes.  Scans
-    split files into chunks of the same size.  For 100 TB on 8,000 cores this
-    gives about 400,000 initial shuffle partitions of 256 MB.
+    The jobs decode, filter and project before they shuffle, so a shuffle
+    carries about `shuffle_fraction` of the input.  Shuffles start with enough
+    partitions for about `target_partition_bytes` each (at least two waves of
+    tasks); adaptive execution then coalesces small ones, splits skewed ones
+    and decides broadcasts on measured sizes.  Scans split files into chunks
+    of the same size.  For 100 TB on 8,000 cores: about 200,000 scan tasks and
+    61,000 initial shuffle partitions of 512 MB.
     """
-    partitions = max(2 * task_slots, -(-input_bytes // target_partition_bytes))
+    shuffle_bytes = int(input_bytes * shuffle_fraction)
+    partitions = max(2 * task_slots, -(-shuffle_bytes // target_partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target_partition_bytes),
     }
 
 
