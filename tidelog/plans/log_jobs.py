@@ -16,8 +16,9 @@ from tidelog.sources import logs
 
 def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three input logs read with the declared envelope, one row per record."""
-    return logs.log_records(inputs.all_raw(spark, data_dir)).select(
+    cols = inputs.all_raw(spark, data_dir).select(
         "topic", "partition", "offset", logs.key_text().alias("key"), "value", "timestamp")
+    return logs.log_records(cols)
 
 
 def _decode_job(spark, data_dir, topic, spec):
@@ -101,7 +102,7 @@ def key_payload_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
         dec = inputs.decoded(spark, data_dir, topic)
         part = audit.key_payload_mismatch(dec, pid)
         out = part if out is None else out.unionByName(part)
-    return out.dropDuplicates(["topic", "partition", "offset"])
+    return logs.log_records(out)
 
 
 def hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
