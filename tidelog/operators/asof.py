@@ -27,9 +27,10 @@ def lookup(
     """Attach the version in force at `event_time` for `event_key`.
 
     Adds `{prefix}deleted`, `{prefix}valid_from` (when the matched version took
-    effect), `{prefix}found` and `{prefix}<col>` for every value column.  With ``how="inner"`` only events that found a version are kept
-    (deleted versions included; filter on `{prefix}deleted`); with
-    ``how="left"`` every event is kept.
+    effect), `{prefix}found` and `{prefix}<col>` for every value column.  With
+    ``how="inner"`` only events that found a version are kept (deleted
+    versions included; filter on `{prefix}deleted`); with ``how="left"`` every
+    event is kept.
     """
     v = vers.select(
         F.col("key").alias("_vkey"),
