@@ -40,3 +40,25 @@ def test_scan_prunes_columns(spark, sf_small):
     df = login_jobs.login_counts(spark, sf_small)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "timestampType" not in plan.split("ReadSchema")[-1].split("\n")[0]
+
+
+def test_fold_and_versions_stay_in_jvm_and_reuse_layout(spark, sf_small):
+    for df in (login_jobs.login_fold(spark, sf_small), customer_jobs.customer_versions(spark, sf_small)):
+        plan = _executed(df)
+        assert not any(n in plan for n in PYTHON_NODES + PAIR_JOINS)
+    assert "Reused" in _executed(customer_jobs.customer_versions(spark, sf_small))
+
+
+def test_filters_reach_the_scan(spark, sf_small):
+    plan = order_jobs.display_orders(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(value)" in plan
+
+
+def test_sizing_scales_with_input():
+    from tidelog.session import sizing
+
+    small = sizing(10 << 20, 8)
+    large = sizing(100 << 40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert 50_000 < int(large["spark.sql.shuffle.partitions"]) < 100_000
+    assert large["spark.sql.files.maxPartitionBytes"] == str(512 << 20)
