@@ -78,3 +78,50 @@ def test_display_orders_match_model(spark, customers, orders):
     got = sorted(((r["order_offset"], r["orderId"], r["customerName"])
                   for r in order_jobs.display_orders(spark, folder).collect()), key=repr)
     assert got == _model(cust_rows, orders)
+
+
+login_record = st.tuples(
+    st.sampled_from([0, 1]),                        # log partition
+    st.integers(0, 50),                             # timestamp (seconds)
+    st.sampled_from(["a", "b", "B", "c ", None]),   # key
+    st.sampled_from(["login", "login", "login", "tombstone", "malformed"]),
+    st.booleans(),                                  # delivered twice
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(login_record, min_size=1, max_size=30), st.integers(1, 4))
+def test_login_stream_equals_batch(spark, logins, slices):
+    from tidelog.plans import login_jobs
+    from tidelog.streaming import jobs
+
+    offsets = {0: 100, 1: 7}
+    rows = []
+    for part, t, key, kind, twice in logins:
+        offsets[part] += 1
+        value = {"login": '{"userId":"x"}', "tombstone": None, "malformed": "{"}[kind]
+        rows.append((part, (offsets[part], t, key, value)))
+        if twice:
+            rows.append((part, (offsets[part], t, key, value)))
+    base = tempfile.mkdtemp(prefix="tidelog-prop-")
+    frames = [make_log(spark, [r for p, r in rows if p == part], "login-events-v1", partition=part)
+              for part in (0, 1) if any(p == part for p, _ in rows)]
+    everything = frames[0] if len(frames) == 1 else frames[0].union(frames[1])
+    write_tables(base, login_events=everything)
+    # Files arrive partition by partition, each cut into offset slices.
+    src, n = base + "/stream_src", 0
+    for part in (0, 1):
+        part_rows = sorted((r for p, r in rows if p == part), key=lambda r: r[0])
+        if not part_rows:
+            continue
+        size = max(1, -(-len(part_rows) // slices))
+        for i in range(0, len(part_rows), size):
+            chunk = part_rows[i:i + size]
+            make_log(spark, chunk, "login-events-v1", partition=part).coalesce(1).write.parquet(
+                f"{src}/slice-{n:03d}")
+            n += 1
+    jobs.run_login_count_events(spark, src, base + "/out", base + "/ck", max_files=1)
+    streamed = sorted(tuple(r) for r in spark.read.parquet(base + "/out").select(
+        "userId", "partition", "offset", "count", "timestamp", "value").collect())
+    batch = sorted(tuple(r) for r in login_jobs.login_count_events(spark, base).collect())
+    assert streamed == batch
