@@ -125,3 +125,46 @@ def test_login_stream_equals_batch(spark, logins, slices):
         "userId", "partition", "offset", "count", "timestamp", "value").collect())
     batch = sorted(tuple(r) for r in login_jobs.login_count_events(spark, base).collect())
     assert streamed == batch
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(customer_record, min_size=1, max_size=20), st.lists(order_record, min_size=1, max_size=20),
+       st.lists(st.integers(0, 45), min_size=0, max_size=3))
+def test_display_stream_equals_batch(spark, customers, orders, cuts):
+    from tidelog.streaming import jobs
+
+    offsets = {0: 0, 1: 0}
+    cust_rows = []
+    for part, t, key, kind, name in customers:
+        offsets[part] += 1
+        cust_rows.append((part, offsets[part], t, key, kind, name))
+    # Effective time of each customer record: running maximum of its key's valid
+    # timestamps in (partition, offset) order; other records keep their own time.
+    eff, running = {}, {}
+    for part, off, t, key, kind, _ in sorted(cust_rows, key=lambda r: (r[0], r[1])):
+        if key is not None and kind != "malformed":
+            running[key] = max(t, running.get(key, t))
+            eff[(part, off)] = running[key]
+        else:
+            eff[(part, off)] = t
+    order_rows = [(i, t, f"o{i}", json.dumps({"orderId": f"o{i}", "customerId": c,
+                                              "eventType": "RAISED" if raised else "UPDATED"}))
+                  for i, (t, c, raised) in enumerate(orders)]
+    base = tempfile.mkdtemp(prefix="tidelog-prop-")
+    bounds = sorted(set(cuts)) + [None]
+    lo = None
+    for i, hi in enumerate(bounds):
+        def inside(x, lo=lo, hi=hi):
+            return (lo is None or x > lo) and (hi is None or x <= hi)
+        parts = [make_log(spark, [(off, t, key, _value(kind, name)) for p, off, t, key, kind, name in cust_rows
+                                  if p == part and inside(eff[(p, off)])], "customer-events-v1", partition=part)
+                 for part in (0, 1)]
+        parts[0].union(parts[1]).coalesce(1).write.parquet(f"{base}/customers/slice-{i:03d}")
+        make_log(spark, [r for r in order_rows if inside(r[1])], "order-events-v1").coalesce(1).write.parquet(
+            f"{base}/orders/slice-{i:03d}")
+        lo = hi
+    jobs.run_display_orders(spark, base + "/customers", base + "/orders", base + "/out", base + "/ck",
+                            max_files=1)
+    streamed = sorted(((r["order_offset"], r["orderId"], r["customerName"])
+                       for r in spark.read.parquet(base + "/out").collect()), key=repr)
+    assert streamed == _model(cust_rows, orders)
