@@ -110,3 +110,23 @@ def test_lookup_state_rows_keep_batch_order(spark):
     got = [(r["orderId"], r["customerName"]) for r in spark.read.parquet(out).orderBy("order_offset").collect()]
     assert got == [("o2", "Second")]
     assert spark.read.parquet(out).filter(F.col("orderId") == "o1").count() == 0
+
+
+def test_log_scan_stream_equals_batch(spark, sf_small):
+    from conftest import assert_same
+    from tidelog.plans import reference_sql as R
+
+    src, _, out, ck = _dirs()
+    paths = [f"{sf_small}/{t}.parquet" for t in ("customer_events", "order_events", "login_events")]
+    jobs.run_log_scan(spark, paths, out, ck)
+    assert_same(spark.read.parquet(out), sf_small, R.LOG_SCAN_SQL)
+
+
+def test_log_scan_stream_drops_copies_across_batches(spark):
+    src, _, out, ck = _dirs()
+    rows = [(i, i, f"k{i % 3}", f'{{"n":{i}}}') for i in range(9)]
+    _stage(spark, rows[:5], "login-events-v1", src, 0)
+    _stage(spark, rows[4:], "login-events-v1", src, 1)  # offset 4 delivered again
+    jobs.run_log_scan(spark, [src], out, ck, max_files=1)
+    got = sorted(r["offset"] for r in spark.read.parquet(out).collect())
+    assert got == list(range(9))

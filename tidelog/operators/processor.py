@@ -229,6 +229,27 @@ class CountingProcessor(KeyedProcessor):
         return run_id(n - 1), (int(counts[-1]), int(part[-1]), int(off[-1])), [out]
 
 
+class FirstDeliveryProcessor(KeyedProcessor):
+    """Keyed by log partition: forwards each record once, dropping re-deliveries.
+
+    State is the last offset forwarded for the partition, so it stays one value
+    per partition however long the log.  Records must arrive in offset order
+    within their partition, as a log consumer delivers them.
+    """
+
+    state_schema = "last_partition int, last_offset long"
+    output_schema = ("topic string, partition int, offset long, key string, value binary, "
+                     "timestamp timestamp")
+
+    def process(self, key, rows, state):
+        lp, lo = state if state else (None, None)
+        rows = unseen(rows, lp, lo)
+        if not len(rows):
+            return state, pd.DataFrame()
+        last = (int(rows["partition"].iat[-1]), int(rows["offset"].iat[-1]))
+        return last, rows[["topic", "partition", "offset", "key", "value", "timestamp"]]
+
+
 class RunningCountProcessor(KeyedProcessor):
     """Running count per key with the largest event time seen so far for the key.
 

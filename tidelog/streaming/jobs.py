@@ -38,6 +38,26 @@ def _folders(spark, name):
     return base + "/output", base + "/checkpoint"
 
 
+# -- Raw logs ---------------------------------------------------------------
+
+
+def run_log_scan(spark: SparkSession, sources: list[str], output: str, checkpoint: str,
+                 max_files: int | None = None) -> None:
+    """The logs read as streams from their earliest record, each record once: the
+    stream form of the log scan (topic, partition, offset, key text, value, timestamp).
+
+    Re-deliveries are dropped with one state value per topic partition (its
+    last offset), not a set of every record id seen."""
+    scan = None
+    for path in sources:
+        s = logs.read_log_stream(spark, path, max_files).select(
+            "topic", "partition", "offset", logs.key_text().alias("key"), "value", "timestamp")
+        scan = s if scan is None else scan.unionByName(s)
+    keyed = scan.withColumn("_log_partition", F.concat_ws("/", "topic", F.col("partition").cast("string")))
+    first = stateful.process_stream(keyed, processor.FirstDeliveryProcessor(), key="_log_partition")
+    stateful.run_to_end(first, output, checkpoint)
+
+
 # -- Logins -----------------------------------------------------------------
 
 
