@@ -53,3 +53,45 @@ def test_misra_gries_small_summaries(spark):
     assert 3000 - n / (k + 1) <= got["hot"] <= 3000
     assert 800 - n / (k + 1) <= got["warm"] <= 800
     assert all(v <= 3000 for v in got.values())
+
+
+def test_hot_users_as_a_stream(spark, sf_medium):
+    import tempfile
+
+    from tidelog.streaming import jobs
+
+    counts = _exact_counts(sf_medium)
+    total = sum(counts.values())
+    base = tempfile.mkdtemp(prefix="tidelog-hot-")
+    got = {r["key"]: r["est"] for r in jobs.run_hot_login_users(
+        spark, f"{sf_medium}/login_events.parquet", base + "/summary", base + "/ck").collect()}
+    for user, c in counts.items():
+        if c >= 0.01 * total:
+            assert user in got
+        if c < 0.005 * total:
+            assert user not in got
+    for user, est in got.items():
+        assert abs(est - counts[user]) <= 0.005 * total
+
+
+def test_hot_users_stream_merges_batches(spark):
+    import tempfile
+
+    from conftest import make_log
+    from tidelog.streaming import jobs
+
+    rng = random.Random(8)
+    keys = ["hot"] * 300 + ["warm"] * 120 + [f"u{rng.randrange(400)}" for _ in range(580)]
+    rng.shuffle(keys)
+    base = tempfile.mkdtemp(prefix="tidelog-hot-")
+    for i in range(3):
+        part = keys[i * 334:(i + 1) * 334]
+        rows = [(i * 1000 + j, j, k, '{"userId":"x"}') for j, k in enumerate(part)]
+        make_log(spark, rows, "login-events-v1").coalesce(1).write.parquet(f"{base}/src/slice-{i}")
+    k = 20
+    got = {r["key"]: r["est"] for r in jobs.run_hot_login_users(
+        spark, base + "/src", base + "/summary", base + "/ck", min_share=0.1, k=k, max_files=1).collect()}
+    n = len(keys)
+    assert set(got) >= {"hot", "warm"}
+    assert 300 - n / (k + 1) <= got["hot"] <= 300
+    assert 120 - n / (k + 1) <= got["warm"] <= 120

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.session import ship_to_executors
@@ -82,3 +82,29 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float, k: int) -> DataFram
                   .join(F.broadcast(total), "_one")
                   .filter(F.col("est") >= threshold)
                   .select(key, F.col("est").cast("long").alias("est")))
+
+
+def merge_counters(counters: DataFrame, key: str, k: int) -> DataFrame:
+    """Add Misra-Gries counters (key, count; a NULL key carries the row total) and cut
+    them back to k: subtract the (k+1)-th largest count, keep the positive ones.
+    The result is again a summary with error at most N/(k+1)."""
+    summed = counters.groupBy(key).agg(F.sum("count").alias("count"))
+    total = summed.filter(F.col(key).isNull())
+    named = summed.filter(F.col(key).isNotNull())
+    # The counters are at most k per input summary, so ranking them in one
+    # window is bounded work.
+    ranked = named.withColumn("_r", F.row_number().over(Window.orderBy(F.col("count").desc(), F.col(key))))
+    kth = ranked.filter(F.col("_r") == k + 1).select(F.lit(1).alias("_one"), F.col("count").alias("_kth"))
+    cut = (ranked.withColumn("_one", F.lit(1)).join(F.broadcast(kth), "_one", "left")
+                 .select(key, (F.col("count") - F.coalesce(F.col("_kth"), F.lit(0))).alias("count"))
+                 .filter(F.col("count") > 0))
+    return cut.unionByName(total)
+
+
+def hot_from_counters(counters: DataFrame, key: str, min_share: float, k: int) -> DataFrame:
+    """Report keys from a merged summary, as `heavy_hitters` does."""
+    total = counters.filter(F.col(key).isNull()).select(F.lit(1).alias("_one"), F.col("count").alias("_N"))
+    threshold = F.col("_N") * F.lit(float(min_share)) - F.col("_N") / F.lit(float(k + 1))
+    return (counters.filter(F.col(key).isNotNull()).withColumn("_one", F.lit(1))
+                    .join(F.broadcast(total), "_one").filter(F.col("count") >= threshold)
+                    .select(key, F.col("count").cast("long").alias("est")))

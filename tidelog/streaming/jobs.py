@@ -67,6 +67,44 @@ def counted_login_stream(spark: SparkSession, source: str, max_files: int | None
         "key", "partition", "offset", "timestamp", F.unix_micros("timestamp").alias("ts_us"))
 
 
+def run_hot_login_users(spark: SparkSession, source: str, summary_dir: str, checkpoint: str,
+                        min_share: float = 0.01, k: int = 400, max_files: int | None = None) -> DataFrame:
+    """Heavy login users over the log read as a stream, in bounded state.
+
+    Re-deliveries are dropped per log partition (one offset of state each);
+    every micro-batch's counted logins are summarised by Misra-Gries and
+    merged into the running summary of at most k counters, kept as a small
+    table per batch in `summary_dir` (rewritten whole on a retry of the same
+    batch).  Returns the users whose estimate may reach `min_share`.
+    """
+    from tidelog.operators import sketch
+
+    recs = logs.read_log_stream(spark, source, max_files).select(
+        "topic", "partition", "offset", logs.key_text().alias("key"), "value", "timestamp")
+    keyed = recs.withColumn("_log_partition", F.concat_ws("/", "topic", F.col("partition").cast("string")))
+    first = stateful.process_stream(keyed, processor.FirstDeliveryProcessor(), key="_log_partition")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        counted = codec.decoded(batch, LOGIN).filter(F.col("key").isNotNull() & ~F.col("tombstone"))
+        fresh = sketch.misra_gries(counted.select("key"), "key", k)
+        prev_id = batch_id - 1
+        parts = [fresh]
+        if prev_id >= 0:
+            parts.append(spark.read.parquet(f"{summary_dir}/batch_id={prev_id}"))
+        merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        sketch.merge_counters(merged, "key", k).write.mode("overwrite").parquet(
+            f"{summary_dir}/batch_id={batch_id}")
+
+    q = (first.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+              .trigger(availableNow=True).start())
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise RuntimeError(f"streaming query failed: {q.exception()}")
+    done = spark.read.parquet(summary_dir)
+    last = done.agg(F.max("batch_id")).first()[0]
+    return sketch.hot_from_counters(done.filter(F.col("batch_id") == last).drop("batch_id"), "key", min_share, k)
+
+
 def run_login_count_events(spark: SparkSession, source: str, output: str, checkpoint: str,
                            max_files: int | None = None, seed: DataFrame | None = None) -> None:
     """One row per counted login with the user's running total and latest time, as
