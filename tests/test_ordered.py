@@ -6,6 +6,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import make_log
 from tidelog.operators import audit, ordered
@@ -123,7 +124,10 @@ def test_generic_processor_runs_in_order(spark):
     from tidelog.operators import processor
 
     rows = _rows(seed=9, n=200)
-    got = processor.process_by_key(_frame(spark, rows), SessionGapProcessor()).collect()
+    frame = _frame(spark, rows).withColumn("ts_us", F.unix_micros("timestamp"))
+    got = processor.process_by_key(frame, SessionGapProcessor(), chunk_bits=2).collect()
+    assert len(got) == len(set((p, o) for p, o, _t, _k in rows))
+    got = got + processor.process_by_key(frame, SessionGapProcessor(), chunk_bits=None).collect()
     by_key = {}
     for p, o, t, k in sorted(set(rows)):
         by_key.setdefault(k, []).append((p, o, t))
@@ -133,7 +137,9 @@ def test_generic_processor_runs_in_order(spark):
         for p, o, t in recs:
             expect[(p, o)] = None if prev is None else (t - prev) * 1_000_000
             prev = t
-    assert {(r["partition"], r["offset"]): r["gap_us"] for r in got} == expect
+    half = len(got) // 2
+    for part in (got[:half], got[half:]):
+        assert {(r["partition"], r["offset"]): r["gap_us"] for r in part} == expect
 
 
 def test_split_processor_across_small_arrow_batches(spark):

@@ -92,13 +92,14 @@ class KeyedProcessor:
         last run, its state and the output frames.
         """
         run_id, starts, ends = _chunk_runs(key_col, pdf)
+        carried_in = [pdf[c].to_numpy() for c in state_cols]
         outs = []
         last_run, state = carried_run, carried_state
         for s0, e0 in zip(starts, ends):
             rid = run_id(s0)
             if rid != last_run:
-                first = pdf.iloc[s0]
-                state = None if pd.isna(first[state_cols[0]]) else tuple(_plain(first[c]) for c in state_cols)
+                first = [col[s0] for col in carried_in]
+                state = None if pd.isna(first[0]) else tuple(_plain(v) for v in first)
             state, out = self.process(rid[0], pdf.iloc[s0:e0], state)
             last_run = rid
             if len(out):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions import codec
 from tidelog.operators import offsets, ordered, processor, recovery, sketch
-from tidelog.operators.processor import KeyedProcessor, timestamps_us, unseen
+from tidelog.operators.processor import KeyedProcessor, StateCarry, event_us, unseen
 from tidelog.plans import inputs
 from tidelog.schemas import LOGIN_GROUP, LOGIN_TOPIC
 from tidelog.session import new_work_path
@@ -87,7 +87,7 @@ def login_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 def processor_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Login records a per-key processor sees: valid, with a key; tombstones included."""
     return inputs.logins(spark, data_dir).filter(F.col("key").isNotNull()).select(
-        "key", "partition", "offset", "timestamp")
+        "key", "partition", "offset", "timestamp", F.unix_micros("timestamp").alias("ts_us"))
 
 
 def keyed_processor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +116,16 @@ class SessionGapProcessor(KeyedProcessor):
 
     state_schema = "last_us long, last_partition int, last_offset long"
     output_schema = "key string, partition int, offset long, timestamp timestamp, gap_us long"
+    # The state a chunk starts from is the key's last record before it, so a
+    # user with a very long log is split across tasks.
+    carry = StateCarry(
+        summary={"_last": lambda: F.max(F.struct("partition", "offset", "ts_us"))},
+        state_in=lambda before: [
+            F.max("_last").over(before)["ts_us"],
+            F.max("_last").over(before)["partition"],
+            F.max("_last").over(before)["offset"],
+        ],
+    )
 
     def process(self, key, rows, state):
         import numpy as np
@@ -125,7 +135,7 @@ class SessionGapProcessor(KeyedProcessor):
         rows = unseen(rows, lp, lo)
         if not len(rows):
             return state, pd.DataFrame()
-        us = timestamps_us(rows["timestamp"])
+        us = event_us(rows)
         prev = np.concatenate([[last_us if last_us is not None else np.nan], us[:-1]]).astype("float64")
         gap = pd.array(us - prev, dtype="Int64") if len(us) else pd.array([], dtype="Int64")
         out = pd.DataFrame({"key": key, "partition": rows["partition"].to_numpy(),
