@@ -81,7 +81,7 @@ def new_work_path(spark: SparkSession, name: str) -> str:
 _SHIPPED: set[int] = set()
 
 
-def _write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     """Write a small file to `path` on whatever file system the work folder is on."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -93,12 +93,11 @@ def _write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
         out.close()
 
 
-def ship_to_executors(spark: SparkSession) -> None:
+def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of `spark`'s executors.
 
-    Jobs that run Python on executors (pandas processors, summaries, streaming
-    state) call this: the package is zipped once per SparkContext into the work
-    folder and added with `addPyFile`, so the executors need nothing installed.
+    The package is zipped once per SparkContext into the work folder and added
+    with `addPyFile`, so the executors need nothing installed.
     """
     sc = spark.sparkContext
     if id(sc) in _SHIPPED:
@@ -116,13 +115,20 @@ def ship_to_executors(spark: SparkSession) -> None:
                     full = os.path.join(root, name)
                     zf.write(full, os.path.join("tidelog", os.path.relpath(full, pkg_dir)))
     archive = new_work_path(spark, "pyfiles") + "/tidelog.zip"
-    _write_bytes(spark, archive, buf.getvalue())
+    write_bytes(spark, archive, buf.getvalue())
     sc.addPyFile(archive)
-    # Streaming state runners start before the shipped files are on their path,
-    # so the package's own classes and functions are also pickled by value.
+    _SHIPPED.add(id(sc))
+
+
+def ship_to_executors(spark: SparkSession) -> None:
+    """Ship the package for jobs with streaming state.
+
+    Streaming state runners start before shipped files are on their path, so
+    the package's own classes and functions are also pickled by value.
+    """
+    ship_package(spark)
     from pyspark import cloudpickle
 
     import tidelog
 
     cloudpickle.register_pickle_by_value(tidelog)
-    _SHIPPED.add(id(sc))
