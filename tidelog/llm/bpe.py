@@ -30,7 +30,8 @@ from tidelog.session import new_work_path, ship_package, write_bytes
 
 # How a byte-level vocabulary splits text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-PORTION = 4 << 20  # characters that are cut into words at a time
+PORTION = 2 << 20  # characters that are cut into words at a time
+SHORT = 48  # bytes of a part that is merged together with others
 LEXICON_WORDS = 1 << 17
 CACHED_WORDS = 250_000
 
@@ -65,6 +66,9 @@ class Vocabulary:
         for rank, pair in enumerate(model["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.merges[ids[left], ids[right]] = (rank, ids[left + right])
+        pairs = sorted((left << 32 | right, rank, joined) for (left, right), (rank, joined) in self.merges.items())
+        self._pairs, self._ranks = (np.array([p[i] for p in pairs], np.int64) for i in (0, 1))
+        self._joined = np.array([joined for _, joined in self.merges.values()], np.int64)  # by rank
         self.special = {t: np.array([i], "<u4").tobytes() for t, i in added.items()}
         longest_first = sorted(added, key=len, reverse=True)
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if added else None
@@ -91,12 +95,62 @@ class Vocabulary:
                 heapq.heappush(queue, (*m, h))
         return [i for i in ids if i >= 0]
 
-    def merge_word(self, word: str) -> bytes:
-        """Token ids of a word as little-endian 32-bit integers."""
-        out: list[int] = []
-        for part in SPLIT.findall(word):
-            out += self._merge(part.encode("utf-8", "replace"))
-        return np.array(out, "<u4").tobytes()
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair of tokens, or a number above all ranks."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
+        return np.where(self._pairs[at] == pair, self._ranks[at], len(self._joined))
+
+    def _merge_all(self, parts: list[bytes]) -> list[bytes]:
+        """`_merge` for many short parts at once: each step joins one pair in every part."""
+        done = [b""] * len(parts)
+        none = len(self._joined)
+        size = np.array([len(p) for p in parts])
+        part = np.flatnonzero(size)
+        size = size[part]
+        ids = np.array(self.byte_ids)[np.frombuffer(b"".join(parts), np.uint8)]
+        start = np.cumsum(size) - size
+        rank = np.append(self._rank(ids[:-1], ids[1:]), none) if len(ids) else ids
+        rank[start[1:] - 1] = none  # the last token of a part has no right neighbour
+        while len(part):
+            lowest = np.minimum.reduceat(rank, start)
+            ended = lowest == none
+            if ended.any():
+                kept = np.repeat(~ended, size)
+                out, end = ids[~kept].astype("<u4").tobytes(), 4 * np.cumsum(size[ended])
+                for i, a, b in zip(part[ended].tolist(), (end - 4 * size[ended]).tolist(), end.tolist(), strict=True):
+                    done[i] = out[a:b]
+                ids, rank = ids[kept], rank[kept]
+                part, size, lowest = part[~ended], size[~ended], lowest[~ended]
+                start = np.cumsum(size) - size
+                if not len(part):
+                    break
+            at = np.flatnonzero(rank == np.repeat(lowest, size))
+            owner = np.searchsorted(start, at, "right") - 1
+            at = at[np.diff(owner, prepend=-1) != 0]  # the first such pair of each part
+            ids[at] = self._joined[lowest]
+            last = at + 2 == start + size
+            kept = np.ones(len(ids), bool)
+            kept[at + 1] = False
+            at = at - np.arange(len(at))
+            ids, rank = ids[kept], rank[kept]
+            size = size - 1
+            start = np.cumsum(size) - size
+            rank[at[last]] = none
+            right, left = at[~last], at[at > start]
+            rank[right] = self._rank(ids[right], ids[right + 1])
+            rank[left - 1] = self._rank(ids[left - 1], ids[left])
+        return done
+
+    def merge_words(self, words: list[str]) -> list[bytes]:
+        """Token ids of each word as little-endian 32-bit integers."""
+        cut = [SPLIT.findall(w) for w in words]
+        distinct = list(set().union(*cut))
+        coded = [p.encode("utf-8", "replace") for p in distinct]
+        short = [p if len(p) <= SHORT else b"" for p in coded]
+        ids = {p: m if len(c) <= SHORT else np.array(self._merge(c), "<u4").tobytes()
+               for p, c, m in zip(distinct, coded, self._merge_all(short), strict=True)}
+        return [b"".join([ids[p] for p in parts]) for parts in cut]
 
     def decode(self, ids: bytes) -> str:
         table = self.token_bytes
@@ -171,14 +225,14 @@ class Lexicon:
     """A compiled lexicon, mapped into memory from its file."""
 
     def __init__(self, path: str):
-        data = np.memmap(path, np.uint8, "r")
+        data = np.asarray(np.memmap(path, np.uint8, "r"))
         head = data[:48].view("<i8").tolist()
         self.root, at, arrays = head[0], 48, []
         for n in head[1:]:
             arrays.append(data[at: at + 8 * n].view("<i8"))
             at += 8 * n
         self.keys, self.targets, self.skipped, self.final, self.ends = arrays
-        self.outputs = data[at:]
+        self.outputs = memoryview(data[at:])
 
     def look_up(self, words: list[str]) -> list[bytes | None]:
         """Token ids of each word, None where the lexicon lacks it; all words advance together."""
@@ -191,9 +245,10 @@ class Lexicon:
         text = np.frombuffer(b"".join(coded), np.uint8)
         alive, state, row = np.arange(len(coded)), np.full(len(coded), self.root), np.zeros(len(coded), np.int64)
         for depth in range(int(length.max()) + 1):
-            for i in np.flatnonzero((length[alive] == depth) & (self.final[state] == 1)).tolist():
-                a, b = self.ends[row[i]], self.ends[row[i] + 1]
-                found[alive[i]] = self.outputs[a:b].tobytes()
+            end = np.flatnonzero((length[alive] == depth) & (self.final[state] == 1))
+            at = row[end]
+            for i, a, b in zip(alive[end].tolist(), self.ends[at].tolist(), self.ends[at + 1].tolist(), strict=True):
+                found[i] = bytes(self.outputs[a:b])
             on = length[alive] > depth
             alive, state, row = alive[on], state[on], row[on]
             if not len(alive):
@@ -234,10 +289,9 @@ def build_lexicon(docs: DataFrame, text: str, vocabulary: str, limit: int = LEXI
     """
     spark = docs.sparkSession
     ship_package(spark)
-    merge = Vocabulary(vocabulary).merge_word
     words = [r.word for r in frequent_words(docs, text, limit).collect()]
     path = new_work_path(spark, "lexicon") + ".fst"
-    write_bytes(spark, path, compile_lexicon({w: merge(w) for w in words}))
+    write_bytes(spark, path, compile_lexicon(dict(zip(words, Vocabulary(vocabulary).merge_words(words), strict=True))))
     spark.sparkContext.addFile(path)
     return os.path.basename(path)
 
@@ -257,9 +311,11 @@ class Encoder:
         if len(self.known) > self.cached_words:
             self.known = {}
         known = self.known
-        new = [w for w in set().union(*cut) if w not in known]
-        for word, ids in zip(new, self.lexicon.look_up(new), strict=True):
-            known[word] = special.get(word) or ids or self.vocabulary.merge_word(word)
+        new = list(set().union(*cut).difference(known))
+        known.update(zip(new, self.lexicon.look_up(new), strict=True))
+        unseen = [w for w in new if known[w] is None]
+        known.update(zip(unseen, self.vocabulary.merge_words(unseen), strict=True))
+        known.update(special)
         return [b"".join(map(known.__getitem__, words)) for words in cut]
 
     def _cut(self, text: str) -> list[str]:
