@@ -25,7 +25,7 @@ TOTAL = 1.5  # words of the mix for each word of the input
 REPEATS = 2  # most often that a word is taken
 BLOCK = 64  # words
 SHARD = 1 << 16  # blocks of an output shard
-_PACKED_ROWS = 50_000  # documents that are numbered through by one task
+_PACKED_ROWS = 8192  # documents that are numbered through by one task
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -148,7 +148,8 @@ def mix(rows: DataFrame, seed: int = 17) -> tuple[DataFrame, DataFrame]:
     kind = rows.schema["source"].dataType.simpleString()
     sources = rows.sparkSession.createDataFrame(listed, f"source_no int, known {kind}, n long, source_size long, target double")
     rows = rows.join(sources, same(F.col("source"), F.col("known"))).drop("known")
-    taken = _draws(rows, table, seed).join(_packed(rows), ["source_no", "block"])
+    # Spark would take the draws for as small as the counts they grow from, and broadcast them.
+    taken = _draws(rows, table, seed).hint("merge").join(_packed(rows), ["source_no", "block"])
     return rows.drop("source_no", "n"), taken.select("shard", "slot", "row", "copy", "first", "words")
 
 
