@@ -105,7 +105,7 @@ class Vocabulary:
         """`_merge` for many short parts at once: each step joins one pair in every part."""
         done = [b""] * len(parts)
         none = len(self._joined)
-        size = np.array([len(p) for p in parts])
+        size = np.array([len(p) for p in parts], np.int64)
         part = np.flatnonzero(size)
         size = size[part]
         ids = np.array(self.byte_ids)[np.frombuffer(b"".join(parts), np.uint8)]
