@@ -22,18 +22,18 @@ import numpy as np
 import pandas as pd
 import regex
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidelog.llm.shared import portions
+from tidelog.llm.shared import portions, written
 from tidelog.session import new_work_path, ship_package, write_bytes
 
 # How a byte-level vocabulary splits text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-PORTION = 2 << 20  # characters that are cut into words at a time
+PORTION = 1 << 20  # characters that are cut into words at a time
 SHORT = 48  # bytes of a part that is merged together with others
-LEXICON_WORDS = 1 << 17
-CACHED_WORDS = 250_000
+LEXICON_WORDS = 1 << 16
+CACHED_WORDS = 100_000
 
 
 def _byte_symbols() -> dict[str, int]:
@@ -262,7 +262,7 @@ class Lexicon:
 
 
 def frequent_words(docs: DataFrame, text: str, limit: int) -> DataFrame:
-    """The `limit` most frequent words of all texts, ties in code point order."""
+    """The most frequent words of all texts: as many levels of frequency as fit in `limit` words."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter[str] = Counter()
         for batch in batches:
@@ -273,12 +273,14 @@ def frequent_words(docs: DataFrame, text: str, limit: int) -> DataFrame:
                     seen.clear()
         yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
 
-    return (
+    counts = written(
         docs.select(F.col(text).alias("text")).where("text != ''")
-        .mapInPandas(count, "word string, n long")
-        .groupBy("word").agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "word").limit(limit)
-    )
+        .mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"), "word-counts")
+    # Words of equal count are in or out together, so only the numbers of words per count need an order.
+    falling = Window.orderBy(F.desc("n"))
+    least = counts.groupBy("n").agg(F.count("*").alias("words")).withColumn("so_far", F.sum("words").over(falling)).where(
+        F.col("so_far") <= limit).agg(F.min("n")).first()[0]
+    return counts.where(F.col("n") >= F.lit(least))
 
 
 def build_lexicon(docs: DataFrame, text: str, vocabulary: str, limit: int = LEXICON_WORDS) -> str:

@@ -23,6 +23,7 @@ from tidelog.session import ship_package
 DIMENSIONS = 1024
 UNKNOWN = "und"
 _PORTION = 4 << 20
+_ROW = 8192  # what a text adds to a portion besides its characters: it has a row of trigram counts
 _GRAMS = 8192  # trigram vectors held at a time
 _LOOKUP = 1 << 24
 
@@ -126,7 +127,7 @@ def identify(docs: DataFrame, known: dict[str, np.ndarray], text: str = "text")
         for batch in batches:
             texts = batch.fillna("")
             best, score = np.full(len(texts), len(known)), np.zeros(len(texts))
-            for part in portions(texts.map(len).to_numpy(), _PORTION) if len(known) else ():
+            for part in portions(texts.map(len).to_numpy() + _ROW, _PORTION) if len(known) else ():
                 own = texts.iloc[part].tolist()
                 profile = profiles(own, np.arange(len(own)), len(own)).astype(np.float64)
                 cosine = profile @ matrix.T / np.maximum(np.linalg.norm(profile, axis=1), 1e-9)[:, None]
@@ -135,7 +136,8 @@ def identify(docs: DataFrame, known: dict[str, np.ndarray], text: str = "text")
                 score[part] = np.where(lettered, cosine.max(1).clip(0, 1), 0)
             yield pd.DataFrame({"lang_pred": [names[i] for i in best], "score": score})
 
-    answer: Column = F.pandas_udf(predict, "lang_pred string, score double")(F.col(text))
+    # Declared nondeterministic only so that a later filter on the answer doesn't compute it twice.
+    answer: Column = F.pandas_udf(predict, "lang_pred string, score double").asNondeterministic()(F.col(text))
     taken = ("lang_pred", "score")
     return docs.drop(*taken).withColumn("__answer", answer).select(
         *[F.col(f"`{c}`") for c in docs.columns if c not in taken], "__answer.lang_pred", "__answer.score")
