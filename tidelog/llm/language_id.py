@@ -54,10 +54,11 @@ def _distinct(values: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
 
 def profiles(texts: list[str], groups: np.ndarray, n_groups: int) -> np.ndarray:
     """Sum of the trigram vectors of the texts of each group; white space and signs bound words."""
-    codes = np.frombuffer(" ".join(texts).lower().encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
+    joined = " ".join(["", *texts, ""])
+    codes = np.frombuffer(joined.lower().encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
     # Lower case can change a text's length, so borders are counted on what was joined.
     lengths = np.array([len(t.lower()) + 1 for t in texts])
-    group = np.repeat(groups, lengths)[:len(codes)]
+    group = np.concatenate([groups[:1], np.repeat(groups, lengths)])
     codes = np.where(_letters()[codes], codes, 0)
     keep = np.ones(len(codes), bool)
     keep[1:] = (codes[1:] != 0) | (codes[:-1] != 0)
@@ -134,7 +135,7 @@ def identify(docs: DataFrame, known: dict[str, np.ndarray], text: str = "text")
                 lettered = np.array([any(map(str.isalpha, t)) for t in own])
                 best[part] = np.where(lettered, cosine.argmax(1), len(known))
                 score[part] = np.where(lettered, cosine.max(1).clip(0, 1), 0)
-            yield pd.DataFrame({"lang_pred": [names[i] for i in best], "score": score})
+            yield pd.DataFrame({"lang_pred": pd.Series([names[i] for i in best], dtype=object), "score": score})
 
     # Declared nondeterministic only so that a later filter on the answer doesn't compute it twice.
     answer: Column = F.pandas_udf(predict, "lang_pred string, score double").asNondeterministic()(F.col(text))
