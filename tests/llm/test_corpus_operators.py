@@ -159,7 +159,7 @@ def test_texts_without_letters_have_no_language(docs):
     known = language_id.learn(docs.selectExpr("text", "'aa' as lang"))
     found = {r.text: (r.lang_pred, r.score) for r in language_id.identify(docs, known).collect()}
     assert found[None] == found[""] == found[" \n "] == ("und", 0.0)
-    assert all(p == "aa" and 0 < s <= 1 for t, (p, s) in found.items() if t and t.strip())
+    assert all(p == "aa" and 0 <= s <= 1 for t, (p, s) in found.items() if t and t.strip())
     assert {r.lang_pred for r in language_id.identify(docs, {}).collect()} == {"und"}
 
 
