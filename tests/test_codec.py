@@ -30,6 +30,10 @@ ORDER_CASES = [
     ('{"orderId":"o1"', "not_json", None, False),
     ("{'orderId':'o1'}", "not_json", None, False),
     ("not json", "not_json", None, False),
+    ("null x", "not_json", None, False),
+    ('{"orderId":"o1"} trailing', "not_json", None, False),
+    ('{"orderId":"o1"},{"orderId":"o2"}', "not_json", None, False),
+    ('{"orderId":"o1"},"#end#"', "not_json", None, False),
     ("[1,2]", "not_object", None, False),
     ('"text"', "not_object", None, False),
     ("42", "not_object", None, False),

@@ -130,3 +130,37 @@ def test_log_scan_stream_drops_copies_across_batches(spark):
     jobs.run_log_scan(spark, [src], out, ck, max_files=1)
     got = sorted(r["offset"] for r in spark.read.parquet(out).collect())
     assert got == list(range(9))
+
+
+def test_logins_of_one_user_on_interleaved_partitions(spark):
+    src, _, out, ck = _dirs()
+    _, _, out2, ck2 = _dirs()
+    batches = [[(0, 0), (1, 5)], [(1, 6), (0, 1), (0, 2)], [(1, 6), (0, 3), (1, 7)]]  # (1, 6) comes twice
+    for i, batch in enumerate(batches):
+        rows = None
+        for partition, offset in batch:
+            row = make_log(spark, [(offset, offset, "a", '{"userId":"a"}')], "login-events-v1", partition)
+            rows = row if rows is None else rows.unionByName(row)
+        rows.coalesce(1).write.parquet(f"{src}/slice-{i}")
+    jobs.run_login_count_events(spark, src, out, ck, max_files=1)
+    got = spark.read.parquet(out).collect()
+    logins = sorted({x for batch in batches for x in batch})
+    assert sorted((r["partition"], r["offset"]) for r in got) == logins
+    assert sorted(r["count"] for r in got) == list(range(1, len(logins) + 1))
+    jobs.run_login_fold(spark, src, out2, ck2, max_files=1)
+    acc = 0
+    for _, offset in logins:
+        acc = (acc * 31 + offset) % 1000003
+    assert [r["folded"] for r in jobs.latest_per_key(spark.read.parquet(out2), "folded").collect()] == [acc]
+
+
+def test_order_delivered_again_in_a_later_batch(spark):
+    csrc, osrc, out, ck = _dirs()
+    _stage(spark, [(0, 10, "c1", '{"customerId":"c1","customerName":"First"}')], "customer-events-v1", csrc, 0)
+    order = (5, 30, "o1", '{"orderId":"o1","eventType":"RAISED","customerId":"c1"}')
+    earlier = (4, 40, "o2", '{"orderId":"o2","eventType":"RAISED","customerId":"c1"}')
+    _stage(spark, [order], "order-events-v1", osrc, 0)
+    jobs.run_display_orders(spark, csrc, osrc, out, ck, max_files=1)
+    _stage(spark, [order, earlier], "order-events-v1", osrc, 1)
+    jobs.run_display_orders(spark, csrc, osrc, out, ck, max_files=1)
+    assert sorted(r["orderId"] for r in spark.read.parquet(out).collect()) == ["o1", "o2"]

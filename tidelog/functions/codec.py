@@ -28,15 +28,17 @@ from tidelog.schemas import RecordSpec
 # Reject reasons, in the order they are tested.
 REASONS = ("invalid_utf8", "blank", "not_json", "not_object", "bad_field", "bad_enum")
 
-_PARSED = "_json"
+# The parser accepts text after a complete value, so a value is parsed as the
+# first element of an array that must end with this mark right behind it.
+_PARSED, _END = "_json", "#end#"
 
 
 def _field_type(name: str) -> Column:
-    return F.schema_of_variant(F.variant_get(F.col(_PARSED), f"$.{name}", "variant"))
+    return F.schema_of_variant(F.variant_get(F.col(_PARSED), f"$[0].{name}", "variant"))
 
 
 def _field_text(name: str) -> Column:
-    return F.try_variant_get(F.col(_PARSED), f"$.{name}", "string")
+    return F.try_variant_get(F.col(_PARSED), f"$[0].{name}", "string")
 
 
 def decode(raw: DataFrame, spec: RecordSpec) -> DataFrame:
@@ -53,10 +55,14 @@ def decode(raw: DataFrame, spec: RecordSpec) -> DataFrame:
         "topic", "partition", "offset", "timestamp",
         F.col("key").cast("string").alias("key"),
         "value",
-        F.inline(F.array(F.struct(text.alias("_text"), F.try_parse_json(text).alias(_PARSED)))),
+        F.inline(F.array(F.struct(text.alias("_text"), F.try_parse_json(
+            F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))).alias(_PARSED)))),
     )
     is_null_value = F.col("value").isNull()
-    is_null_text = F.coalesce(F.is_variant_null(F.col(_PARSED)), F.lit(False))
+    complete = F.coalesce(
+        (F.try_variant_get(F.col(_PARSED), "$[1]", "string") == _END)
+        & F.variant_get(F.col(_PARSED), "$[2]", "variant").isNull(), F.lit(False))
+    is_null_text = complete & F.coalesce(F.is_variant_null(F.variant_get(F.col(_PARSED), "$[0]", "variant")), F.lit(False))
     tombstone = is_null_value | is_null_text
     # Once the text parses, it is an object exactly when it opens with a brace.
     is_object = F.ltrim(F.col("_text"), F.lit(" \t\n\r")).startswith("{")
@@ -73,7 +79,7 @@ def decode(raw: DataFrame, spec: RecordSpec) -> DataFrame:
         F.when(tombstone, F.lit(None).cast("string"))
         .when(~F.is_valid_utf8(F.col("_text")), "invalid_utf8")
         .when(F.col("_text").rlike(r"^\s*$"), "blank")
-        .when(F.col(_PARSED).isNull(), "not_json")
+        .when(~complete, "not_json")
         .when(~is_object, "not_object")
         .when(bad_field, "bad_field")
         .when(bad_enum, "bad_enum")

@@ -12,6 +12,7 @@ one key's records (already in order) rather than one record at a time.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -123,22 +124,27 @@ def event_us(rows: pd.DataFrame) -> np.ndarray:
     return timestamps_us(rows["timestamp"])
 
 
-def from_us(us) -> np.ndarray:
-    return np.asarray(us, dtype="int64").astype("datetime64[us]")
+def unseen(rows: pd.DataFrame, positions: str | None = None) -> tuple[pd.DataFrame, str | None]:
+    """Rows not handled before, and the positions handled now.
 
-
-def unseen(rows: pd.DataFrame, last_partition=None, last_offset=None) -> pd.DataFrame:
-    """Rows not handled before, for rows sorted by (partition, offset): copies of
-    one (partition, offset) kept once, and rows at or before the key's last
-    handled position dropped (a re-delivery)."""
+    `rows` are sorted by (partition, offset).  `positions` is a JSON object with
+    the last offset handled of each log partition: a key's records may come from
+    several partitions, and being further on in one says nothing about another.
+    Copies within `rows` are kept once.
+    """
+    last = json.loads(positions) if isinstance(positions, str) else {}
     part = rows["partition"].to_numpy()
     off = rows["offset"].to_numpy()
     keep = np.ones(len(part), dtype=bool)
     if len(part) > 1:
         keep[1:] = (part[1:] != part[:-1]) | (off[1:] != off[:-1])
-    if last_partition is not None and not pd.isna(last_partition):
-        keep &= (part > last_partition) | ((part == last_partition) & (off > last_offset))
-    return rows if keep.all() else rows[keep]
+    ends = np.flatnonzero(np.append(part[1:] != part[:-1], True)) if len(part) else []
+    for p, o in zip(part[ends].tolist(), off[ends].tolist()):
+        before = last.get(str(p))
+        if before is not None:
+            keep &= (part != p) | (off > before)
+        last[str(p)] = o if before is None else max(o, before)
+    return (rows if keep.all() else rows[keep]), json.dumps(last) if last else None
 
 
 def _chunk_runs(key_col: str, pdf: pd.DataFrame):
@@ -162,23 +168,21 @@ class CountingProcessor(KeyedProcessor):
     """Counts records per key: each record sets state = state + 1 and forwards
     (key, partition, offset, count, timestamp) with the record's own timestamp."""
 
-    state_schema = "count long, last_partition int, last_offset long"
+    state_schema = "count long, positions string"
     output_schema = "key string, partition int, offset long, count long, timestamp timestamp"
     carry = StateCarry(
         summary={
             "_n": lambda: F.count(F.lit(1)),
-            "_last": lambda: F.max(F.struct("partition", "offset")),
         },
         state_in=lambda before: [
             F.sum("_n").over(before),
-            F.max("_last").over(before)["partition"],
-            F.max("_last").over(before)["offset"],
+            F.lit(None).cast("string"),  # copies are gone before the chunks are cut
         ],
     )
 
     def process(self, key, rows, state):
-        start, lp, lo = state if state else (0, None, None)
-        rows = unseen(rows, lp, lo)
+        start, positions = state if state else (0, None)
+        rows, positions = unseen(rows, positions)
         n = len(rows)
         if not n:
             return state, pd.DataFrame()
@@ -187,7 +191,7 @@ class CountingProcessor(KeyedProcessor):
         counts = np.arange(start + 1, start + n + 1, dtype="int64")
         out = pd.DataFrame({"key": np.full(n, key, dtype=object), "partition": part, "offset": off,
                             "count": counts, "timestamp": rows["timestamp"].to_numpy()}, copy=False)
-        return (int(counts[-1]), int(part[-1]), int(off[-1])), out
+        return (int(counts[-1]), positions), out
 
     def process_sorted(self, key_col, pdf, carried_key, carried_state):
         # Count every run of the frame at once.  Copies are removed by the
@@ -209,7 +213,7 @@ class CountingProcessor(KeyedProcessor):
             "count": counts,
             "timestamp": pdf["timestamp"].to_numpy(),
         })
-        return keys[-1], (int(counts[-1]), int(pdf["partition"].iat[-1]), int(pdf["offset"].iat[-1])), [out]
+        return keys[-1], (int(counts[-1]), None), [out]
 
 
     def process_chunks(self, key_col, pdf, state_cols, carried_run, carried_state):
@@ -227,7 +231,7 @@ class CountingProcessor(KeyedProcessor):
         off = pdf["offset"].to_numpy()
         out = pd.DataFrame({"key": pdf[key_col].to_numpy(), "partition": part, "offset": off,
                             "count": counts, "timestamp": pdf["timestamp"].to_numpy()}, copy=False)
-        return run_id(n - 1), (int(counts[-1]), int(part[-1]), int(off[-1])), [out]
+        return run_id(n - 1), (int(counts[-1]), None), [out]
 
 
 class FirstDeliveryProcessor(KeyedProcessor):
@@ -238,17 +242,15 @@ class FirstDeliveryProcessor(KeyedProcessor):
     within their partition, as a log consumer delivers them.
     """
 
-    state_schema = "last_partition int, last_offset long"
+    state_schema = "positions string"
     output_schema = ("topic string, partition int, offset long, key string, value binary, "
                      "timestamp timestamp")
 
     def process(self, key, rows, state):
-        lp, lo = state if state else (None, None)
-        rows = unseen(rows, lp, lo)
+        rows, positions = unseen(rows, state[0] if state else None)
         if not len(rows):
             return state, pd.DataFrame()
-        last = (int(rows["partition"].iat[-1]), int(rows["offset"].iat[-1]))
-        return last, rows[["topic", "partition", "offset", "key", "value", "timestamp"]]
+        return (positions,), rows[["topic", "partition", "offset", "key", "value", "timestamp"]]
 
 
 class RunningCountProcessor(KeyedProcessor):
@@ -260,7 +262,7 @@ class RunningCountProcessor(KeyedProcessor):
     micro-batch).
     """
 
-    state_schema = "count long, max_ts_us long, last_partition int, last_offset long"
+    state_schema = "count long, max_ts_us long, positions string"
 
     def __init__(self, emit: str = "each"):
         self.emit = emit
@@ -269,8 +271,8 @@ class RunningCountProcessor(KeyedProcessor):
             if emit == "each" else "key string, count long, ts_us long")
 
     def process(self, key, rows, state):
-        start, max_us, lp, lo = state if state else (0, None, None, None)
-        rows = unseen(rows, lp, lo)
+        start, max_us, positions = state if state else (0, None, None)
+        rows, positions = unseen(rows, positions)
         n = len(rows)
         if not n:
             return state, pd.DataFrame()
@@ -280,7 +282,7 @@ class RunningCountProcessor(KeyedProcessor):
         us = np.maximum.accumulate(event_us(rows))
         if max_us is not None:
             us = np.maximum(us, max_us)
-        new_state = (int(counts[-1]), int(us[-1]), int(part[-1]), int(off[-1]))
+        new_state = (int(counts[-1]), int(us[-1]), positions)
         if self.emit == "each":
             out = pd.DataFrame({"key": np.full(n, key, dtype=object), "partition": part, "offset": off,
                                 "count": counts, "ts_us": us}, copy=False)
@@ -291,26 +293,43 @@ class RunningCountProcessor(KeyedProcessor):
 
 class AffineFoldProcessor(KeyedProcessor):
     """Ordered fold acc = (acc * multiplier + value) mod modulus per key; forwards
-    (key, folded, last_partition, last_offset) once per call: the key's latest
-    value and the last position it covers."""
+    (key, folded, records) once per call: the key's latest value and how many
+    records it covers.
 
-    state_schema = "acc long, last_partition int, last_offset long"
-    output_schema = "key string, folded long, last_partition int, last_offset long"
+    State holds one fold per log partition, as (multiplier, value) of the step
+    that all its records make together.  They are combined in partition order,
+    so the final value doesn't depend on how partitions interleave on arrival.
+    """
+
+    state_schema = "folds string, positions string"
+    output_schema = "key string, folded long, records long"
 
     def __init__(self, value: str, multiplier: int, modulus: int, initial: int = 0):
         self.value, self.m, self.p, self.initial = value, int(multiplier), int(modulus), int(initial)
 
+    def _powers(self, n: int) -> np.ndarray:
+        """The first n powers of the multiplier, by doubling."""
+        out = np.ones(1, "int64")
+        while len(out) < n:
+            out = np.concatenate([out, out * pow(self.m, len(out), self.p) % self.p])
+        return out[:n]
+
     def process(self, key, rows, state):
-        acc, lp, lo = state if state else (self.initial, None, None)
-        rows = unseen(rows, lp, lo)
+        folds, positions = (json.loads(state[0]), state[1]) if state else ({}, None)
+        rows, positions = unseen(rows, positions)
         if not len(rows):
             return state, pd.DataFrame()
-        for x in rows[self.value].to_numpy():
-            acc = (acc * self.m + int(x) % self.p) % self.p
-        last = rows.iloc[-1]
-        new_state = (int(acc), int(last["partition"]), int(last["offset"]))
-        return new_state, pd.DataFrame({"key": [key], "folded": [acc], "last_partition": [new_state[1]],
-                                        "last_offset": [new_state[2]]})
+        for part, own in rows.groupby("partition", sort=True):
+            x = own[self.value].to_numpy().astype("int64") % self.p
+            step = int((x * self._powers(len(x))[::-1] % self.p).sum() % self.p)
+            times, value, n = folds.get(str(part), (1, 0, 0))
+            grown = pow(self.m, len(x), self.p)
+            folds[str(part)] = (times * grown % self.p, (value * grown + step) % self.p, n + len(x))
+        acc = self.initial
+        for part in sorted(folds, key=int):
+            acc = (acc * folds[part][0] + folds[part][1]) % self.p
+        return (json.dumps(folds), positions), pd.DataFrame(
+            {"key": [key], "folded": [acc], "records": [sum(f[2] for f in folds.values())]})
 
 
 def _plain(v):

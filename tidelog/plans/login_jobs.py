@@ -114,7 +114,7 @@ class SessionGapProcessor(KeyedProcessor):
     """Example processor: remembers each user's previous login time and forwards
     (key, partition, offset, timestamp, gap_us) with the gap to it (NULL at first)."""
 
-    state_schema = "last_us long, last_partition int, last_offset long"
+    state_schema = "last_us long, positions string"
     output_schema = "key string, partition int, offset long, timestamp timestamp, gap_us long"
     # The state a chunk starts from is the key's last record before it, so a
     # user with a very long log is split across tasks.
@@ -122,8 +122,7 @@ class SessionGapProcessor(KeyedProcessor):
         summary={"_last": lambda: F.max(F.struct("partition", "offset", "ts_us"))},
         state_in=lambda before: [
             F.max("_last").over(before)["ts_us"],
-            F.max("_last").over(before)["partition"],
-            F.max("_last").over(before)["offset"],
+            F.lit(None).cast("string"),  # copies are gone before the chunks are cut
         ],
     )
 
@@ -131,8 +130,8 @@ class SessionGapProcessor(KeyedProcessor):
         import numpy as np
         import pandas as pd
 
-        last_us, lp, lo = state if state else (None, None, None)
-        rows = unseen(rows, lp, lo)
+        last_us, positions = state if state else (None, None)
+        rows, positions = unseen(rows, positions)
         if not len(rows):
             return state, pd.DataFrame()
         us = event_us(rows)
@@ -141,8 +140,7 @@ class SessionGapProcessor(KeyedProcessor):
         out = pd.DataFrame({"key": key, "partition": rows["partition"].to_numpy(),
                             "offset": rows["offset"].to_numpy(), "timestamp": rows["timestamp"].to_numpy(),
                             "gap_us": gap})
-        tail = rows.iloc[-1]
-        return (int(us[-1]), int(tail["partition"]), int(tail["offset"])), out
+        return (int(us[-1]), positions), out
 
 
 def login_counts_resumed(spark: SparkSession, data_dir: str) -> DataFrame:

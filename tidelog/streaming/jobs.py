@@ -115,8 +115,7 @@ def run_login_count_events(spark: SparkSession, source: str, output: str, checkp
     if seed is not None:
         init = seed.select("key", F.col("count").cast("long").alias("count"),
                            F.lit(None).cast("long").alias("max_ts_us"),
-                           F.lit(None).cast("int").alias("last_partition"),
-                           F.lit(None).cast("long").alias("last_offset"))
+                           F.lit(None).cast("string").alias("positions"))
     counted = stateful.process_stream(counted_login_stream(spark, source, max_files),
                                       processor.RunningCountProcessor("each"), initial_state=init)
     out = counted.select(F.col("key").alias("userId"), "partition", "offset", "count",
@@ -134,7 +133,7 @@ def run_login_processor(spark: SparkSession, source: str, output: str, checkpoin
 
 def run_login_fold(spark: SparkSession, source: str, output: str, checkpoint: str,
                    max_files: int | None = None) -> None:
-    """Per user and micro-batch, the fold value so far and the position it covers."""
+    """Per user and micro-batch, the fold value so far and how many logins it covers."""
     proc = processor.AffineFoldProcessor("offset", FOLD_MULTIPLIER, FOLD_MODULUS, FOLD_INITIAL)
     stateful.run_to_end(stateful.process_stream(counted_login_stream(spark, source, max_files), proc),
                         output, checkpoint)
@@ -211,9 +210,8 @@ def login_state_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_per_key(rows: DataFrame, value: str) -> DataFrame:
-    """The last emitted value per key, by the log position each emission covers."""
-    return rows.groupBy("key").agg(
-        F.max_by(value, F.struct("last_partition", "last_offset")).alias(value))
+    """The last emitted value per key: the one that covers the most records."""
+    return rows.groupBy("key").agg(F.max_by(value, "records").alias(value))
 
 
 # -- Customers and display orders ------------------------------------------
@@ -261,6 +259,8 @@ def lookup_stream(spark: SparkSession, customer_source: str, order_source: str,
         ~F.col("tombstone") & F.col("customerId").isNotNull())
     if raised_only:
         orders = orders.filter((F.col("eventType") == "RAISED") & F.col("orderId").isNotNull())
+    # Orders may arrive in any order, so a re-delivery is known only by its own position, kept in state.
+    orders = orders.dropDuplicates(["partition", "offset"])
     unioned = lookup.lookup_input(customers, orders, F.col("customerId"))
     return stateful.process_stream(unioned, lookup.CustomerLookupProcessor())
 
