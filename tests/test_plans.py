@@ -62,3 +62,11 @@ def test_sizing_scales_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert 50_000 < int(large["spark.sql.shuffle.partitions"]) < 100_000
     assert large["spark.sql.files.maxPartitionBytes"] == str(512 << 20)
+
+
+def test_resumed_jobs_filter_the_log_before_shuffling_it(spark, sf_small):
+    for job in (order_jobs.display_orders_from_commits, login_jobs.login_counts_at_commits):
+        plan = job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+        lines = plan.splitlines()
+        parsed = min(i for i, line in enumerate(lines) if "Generate" in line and "inline" in line)
+        assert any("committed_offset" in line and line.lstrip(" :+-").startswith("Filter") for line in lines[parsed:])

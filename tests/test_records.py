@@ -42,3 +42,17 @@ def test_log_sink_partitions_by_key_and_reads_back(spark, sf_small):
     got = sorted((r["key"].decode(), r["value"].decode()) for r in back.collect())
     want = sorted((r["key"], r["value"]) for r in enc.collect())
     assert got == sorted(want * 2)
+
+
+def test_appended_records_have_offsets_of_their_own_that_follow_time(spark, sf_small):
+    enc = order_jobs.encode_display_orders(spark, sf_small)
+    path = tempfile.mkdtemp(prefix="tidelog-sink-") + "/log"
+    for _ in range(2):
+        logs.append_records(enc, path, "display-order-events-v1", num_partitions=3,
+                            ties=("order_partition", "order_offset"))
+    back = logs.read_log(spark, path)
+    assert back.select("partition", "offset").distinct().count() == back.count() == 2 * enc.count()
+    newest = back.groupBy(logs.key_text().alias("orderId")).agg(
+        F.max_by(F.get_json_object(F.col("value").cast("string"), "$.customerName"), "offset").alias("name"))
+    table = order_jobs.display_order_table(spark, sf_small).select("orderId", "customerName")
+    assert sorted(map(tuple, newest.collect()), key=str) == sorted(map(tuple, table.collect()), key=str)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tidelog.functions import codec
 from tidelog.schemas import CUSTOMER, CUSTOMER_TOPIC, LOGIN, LOGIN_TOPIC, ORDER, ORDER_TOPIC
 from tidelog.sources import logs
 
+Part = Callable[[DataFrame], DataFrame]
 SPECS = {CUSTOMER_TOPIC: CUSTOMER, ORDER_TOPIC: ORDER, LOGIN_TOPIC: LOGIN}
 
 
@@ -25,26 +28,31 @@ def all_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def decoded(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    """Decoded (valid) records of a topic; copies are still present."""
-    return codec.decoded(logs.spread(raw(spark, data_dir, topic)), SPECS[topic])
+def decoded(spark: SparkSession, data_dir: str, topic: str, part: Part | None = None) -> DataFrame:
+    """Decoded (valid) records of a topic; copies are still present.
+
+    `part` narrows the raw log, so that records it leaves out are neither moved
+    nor decoded.
+    """
+    log = raw(spark, data_dir, topic)
+    return codec.decoded(logs.spread(part(log) if part else log), SPECS[topic])
 
 
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded(spark, data_dir, CUSTOMER_TOPIC)
 
 
-def orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decoded(spark, data_dir, ORDER_TOPIC)
+def orders(spark: SparkSession, data_dir: str, part: Part | None = None) -> DataFrame:
+    return decoded(spark, data_dir, ORDER_TOPIC, part)
 
 
-def logins(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decoded(spark, data_dir, LOGIN_TOPIC)
+def logins(spark: SparkSession, data_dir: str, part: Part | None = None) -> DataFrame:
+    return decoded(spark, data_dir, LOGIN_TOPIC, part)
 
 
-def counted_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+def counted_logins(spark: SparkSession, data_dir: str, part: Part | None = None) -> DataFrame:
     """Logins that count: valid, non-tombstone, non-NULL key (copies still present)."""
-    return logins(spark, data_dir).filter(F.col("key").isNotNull() & ~F.col("tombstone"))
+    return logins(spark, data_dir, part).filter(F.col("key").isNotNull() & ~F.col("tombstone"))
 
 
 def offset_commits(spark: SparkSession, data_dir: str) -> DataFrame:

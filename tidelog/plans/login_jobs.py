@@ -53,9 +53,9 @@ def count_events(rows: DataFrame) -> DataFrame:
     return out.withColumn("value", codec.encode_json("userId", "count"))
 
 
-def distinct_logins(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+def distinct_logins(spark: SparkSession, data_dir: str, *cols: str, part: inputs.Part | None = None) -> DataFrame:
     """Counted logins, each once, with only the columns asked for (plus position)."""
-    return logs.log_records(inputs.counted_logins(spark, data_dir).select("key", "partition", "offset", *cols))
+    return logs.log_records(inputs.counted_logins(spark, data_dir, part).select("key", "partition", "offset", *cols))
 
 
 def login_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +165,7 @@ def login_count_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def login_counts_at_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals the login counter held when it stopped: logins below its committed offsets."""
     pos = offsets.group_positions(inputs.offset_commits(spark, data_dir), LOGIN_GROUP, LOGIN_TOPIC)
-    consumed = offsets.before_commits(distinct_logins(spark, data_dir), pos)
+    consumed = distinct_logins(spark, data_dir, part=lambda log: offsets.before_commits(log, pos))
     return consumed.groupBy(F.col("key").alias("userId")).agg(F.count(F.lit(1)).alias("login_count"))
 
 

@@ -33,10 +33,11 @@ def is_raised():
 ORDER_COLUMNS = ["partition", "offset", "orderId", "eventType", "customerId", "timestamp"]
 
 
-def distinct_orders(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+def distinct_orders(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = (),
+                    part: inputs.Part | None = None) -> DataFrame:
     """Valid non-tombstone order records, each once, with the columns the order jobs
     use (plus `extra`); projecting first keeps the copy-removal shuffle narrow."""
-    valid = inputs.orders(spark, data_dir).filter(~F.col("tombstone"))
+    valid = inputs.orders(spark, data_dir, part).filter(~F.col("tombstone"))
     return logs.log_records(valid.select(*ORDER_COLUMNS, *extra))
 
 
@@ -123,7 +124,7 @@ def log_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the encoded display orders to an output log folder and read them back."""
     enc = encode_display_orders(spark, data_dir)
     path = new_work_path(spark, "display-order-log")
-    logs.write_log(logs.to_envelope(enc, DISPLAY_ORDER_TOPIC, num_partitions=4), path, mode="append")
+    logs.append_records(enc, path, DISPLAY_ORDER_TOPIC, num_partitions=4, ties=("order_partition", "order_offset"))
     back = logs.read_log(spark, path)
     return back.select(logs.key_text().alias("key"), F.col("value").cast("string").alias("value"),
                        "topic", "timestamp")
@@ -210,7 +211,7 @@ def display_orders_from_commits(spark: SparkSession, data_dir: str) -> DataFrame
     customer table restored from the whole customer log."""
     pos = offsets.group_positions(inputs.offset_commits(spark, data_dir), DISPLAY_GROUP, ORDER_TOPIC)
     vers = customer_versions_of(inputs.customers(spark, data_dir))
-    resumed = offsets.from_commits(distinct_orders(spark, data_dir), pos)
+    resumed = distinct_orders(spark, data_dir, part=lambda log: offsets.from_commits(log, pos))
     return display_rows(resumed, vers).select(*DISPLAY_COLUMNS)
 
 
@@ -229,7 +230,7 @@ def tap_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = display_rows(good, vers).select(*DISPLAY_COLUMNS)
     rows, out_tap = records.tap(rows, "display_rows")
     path = new_work_path(spark, "display-order-log")
-    logs.write_log(logs.to_envelope(encode_display_rows(rows), DISPLAY_ORDER_TOPIC), path, mode="errorifexists")
+    logs.append_records(encode_display_rows(rows), path, DISPLAY_ORDER_TOPIC, ties=("order_partition", "order_offset"))
     m_in, m_out = read_tap.get, out_tap.get
     return spark.createDataFrame(
         [(m_in["records"], m_in["malformed"], m_in["raised"], m_out["records"])],

@@ -105,28 +105,45 @@ def key_text(col: str | Column = "key") -> Column:
     return c.cast("string")
 
 
+def next_offset(spark: SparkSession, path: str) -> int:
+    """The first offset above all of the log folder at `path`; 0 where there is no log yet."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path):
+        return 0
+    last = read_log(spark, path).agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def to_envelope(df: DataFrame, topic: str, key: str = "key", value: str = "value", timestamp: str = "timestamp",
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None, ties: tuple[str, ...] = (), first_offset: int = 0) -> DataFrame:
     """Shape keyed rows as log records of `topic`.
 
     Records go to one of `num_partitions` log partitions by a hash of the key
-    (partition 0 when not given), so all records of one key share a log
-    partition.  The rows are not moved for it: the writing parallelism stays
-    that of the input.  Offsets are unique within the write.
+    (partition 0 when not given).  Offsets start at `first_offset` and rise with
+    time within a key, then with the columns in `ties`, so a table built from the
+    log keeps each key's newest record.
     """
     part = (F.pmod(F.xxhash64(F.col(key)), F.lit(num_partitions)).cast("int") if num_partitions
             else F.lit(0))
-    return df.select(
+    return df.repartition(F.col(key)).sortWithinPartitions(timestamp, *ties).select(
         F.col(key).cast("binary").alias("key"),
         F.col(value).cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         part.alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + F.lit(first_offset).cast("long")).alias("offset"),
         F.col(timestamp).cast("timestamp").alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
 
 
+def append_records(df: DataFrame, path: str, topic: str, **shape) -> None:
+    """Append keyed rows to the log folder at `path`, with offsets above those it holds.
+
+    `shape` is passed to `to_envelope`.  One job at a time may append to a folder.
+    """
+    write_log(to_envelope(df, topic, first_offset=next_offset(df.sparkSession, path), **shape), path)
+
+
 def write_log(df: DataFrame, path: str, mode: str = "append") -> None:
     """Append envelope rows to a log folder (the folder sink of a topic)."""
     df.select(*ENVELOPE_COLUMNS).write.mode(mode).parquet(path)
