@@ -337,10 +337,12 @@ def _encoder(vocabulary: str, lexicon: str) -> Encoder:
     return Encoder(_vocabulary(vocabulary), Lexicon(SparkFiles.get(lexicon)))
 
 
-def _with_column(df: DataFrame, source: str, name: str, kind: str, convert) -> DataFrame:
-    """`df` with the column `name` (replacing one of that name) made from `source` in portions."""
-    kept = [c for c in df.columns if c != name]
-    schema = df.select(*[F.col(f"`{c}`") for c in kept]).schema.add(name, kind)
+def _with_columns(df: DataFrame, source: str, added: dict[str, str], convert) -> DataFrame:
+    """`df` with the columns `added` (name and type, replacing any so named) made from `source` in portions."""
+    kept = [c for c in df.columns if c not in added]
+    schema = df.select(*[F.col(f"`{c}`") for c in kept]).schema
+    for name, kind in added.items():
+        schema = schema.add(name, kind)
     inner = df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{source}`").alias("__source"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -348,7 +350,8 @@ def _with_column(df: DataFrame, source: str, name: str, kind: str, convert) -> D
             sizes = batch["__source"].map(len, na_action="ignore").fillna(0).to_numpy(np.int64)
             for part in portions(sizes, PORTION):
                 rows = batch.iloc[part]
-                yield rows.drop(columns="__source").assign(**{name: convert(rows["__source"].tolist())})
+                made = dict(zip(added, convert(rows["__source"].tolist()), strict=True))
+                yield rows.drop(columns="__source").assign(**made)
 
     return inner.mapInPandas(run, schema)
 
@@ -361,11 +364,32 @@ def encode(df: DataFrame, text: str, vocabulary: str, lexicon: str | None = None
     already named `ids` is replaced.  `lexicon` names a file from
     `build_lexicon`; without it, one is built from `df`.
     """
+    df, name, lexicon = _prepared(df, text, vocabulary, lexicon)
+    return _with_columns(df, text, {ids: "binary"}, lambda texts: [_encoder(name, lexicon).encode(texts)])
+
+
+def encode_and_decode(df: DataFrame, text: str, vocabulary: str, lexicon: str | None = None, ids: str = "ids",
+                      decoded: str = "decoded") -> DataFrame:
+    """`encode`, with the text that the ids decode to beside them.
+
+    Both happen in the same Python workers, which saves the memory of a second
+    set of them and of the ids on their way there.
+    """
+    df, name, lexicon = _prepared(df, text, vocabulary, lexicon)
+
+    def both(texts: list[str]) -> list[list]:
+        encoded = _encoder(name, lexicon).encode(texts)
+        return [encoded, [_vocabulary(name).decode(i) for i in encoded]]
+
+    return _with_columns(df, text, {ids: "binary", decoded: "string"}, both)
+
+
+def _prepared(df: DataFrame, text: str, vocabulary: str, lexicon: str | None) -> tuple[DataFrame, str, str]:
+    """`df` without null texts, and the names of both files on the executors."""
     df = df.withColumn(text, F.coalesce(F.col(text), F.lit("")))
     lexicon = lexicon or build_lexicon(df, text, vocabulary)
     df.sparkSession.sparkContext.addFile(vocabulary)
-    name = os.path.basename(vocabulary)
-    return _with_column(df, text, ids, "binary", lambda texts: _encoder(name, lexicon).encode(texts))
+    return df, os.path.basename(vocabulary), lexicon
 
 
 def decode(df: DataFrame, vocabulary: str, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -373,5 +397,5 @@ def decode(df: DataFrame, vocabulary: str, ids: str = "ids", text: str = "text")
     ship_package(df.sparkSession)
     df.sparkSession.sparkContext.addFile(vocabulary)
     name = os.path.basename(vocabulary)
-    return _with_column(df, ids, text, "string",
-                        lambda rows: [_vocabulary(name).decode(b"" if r is None else bytes(r)) for r in rows])
+    return _with_columns(df, ids, {text: "string"},
+                         lambda rows: [[_vocabulary(name).decode(b"" if r is None else bytes(r)) for r in rows]])

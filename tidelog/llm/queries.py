@@ -31,8 +31,7 @@ def vocabulary_file() -> str:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again: token count and digests of ids and decoded text."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = bpe.encode(docs, "text", vocabulary_file()).select("doc_id", "ids")
-    return bpe.decode(encoded, vocabulary_file(), text="decoded").select(
+    return bpe.encode_and_decode(docs, "text", vocabulary_file()).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
