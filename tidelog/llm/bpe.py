@@ -271,7 +271,8 @@ def frequent_words(docs: DataFrame, text: str, limit: int) -> DataFrame:
                 if len(seen) > 2 * CACHED_WORDS:
                     yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
                     seen.clear()
-        yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+        if seen:
+            yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
 
     counts = written(
         docs.select(F.col(text).alias("text")).where("text != ''")

@@ -102,7 +102,8 @@ def learn(docs: DataFrame, text: str = "text", language: str = "lang") -> dict[s
                 group, names = pd.factorize(rows["lang"])
                 for name, profile in zip(names, profiles(rows["text"].tolist(), group, len(names)), strict=True):
                     totals[name] = totals.get(name, 0) + profile.astype(np.float64)
-        yield pd.DataFrame({"lang": list(totals), "profile": list(totals.values())})
+        if totals:
+            yield pd.DataFrame({"lang": list(totals), "profile": list(totals.values())})
 
     sums = (
         docs.select(F.col(text).alias("text"), F.col(language).alias("lang")).dropna()

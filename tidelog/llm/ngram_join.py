@@ -76,7 +76,8 @@ def _sketches(n: int):
                         bands = mixed((low.reshape(BANDS, ROWS).astype(np.uint64) * _WEIGHTS[:ROWS]).sum(1, np.uint64))
                         rows.append((i, _node(grams), mixed(low.astype(np.uint64)).astype(np.uint8).tobytes(),
                                      bands.view(np.int64)))
-                yield pd.DataFrame(rows, columns=["id", "node", "signature", "bands"])
+                if rows:
+                    yield pd.DataFrame(rows, columns=["id", "node", "signature", "bands"])
     return run
 
 
@@ -190,7 +191,8 @@ def ngram_links(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
                 grams = [ngram_set(t, ngram) for t in rows["text"]]
                 own = np.array([len(g) > 0 and _node(g) == n for g, n in zip(grams, rows["node"], strict=True)], bool)
                 rows = rows.drop(columns="text").assign(grams=[g.tobytes() for g in grams])
-                yield rows[own]
+                if own.any():
+                    yield rows[own]
 
     columns = "node long, root long, blocks int, copies long, signature binary, block int"
     compared = (

@@ -171,7 +171,8 @@ def read_archives(archives: DataFrame, chunk: int = CHUNK) -> DataFrame:
                         if held > _HELD:
                             yield pd.DataFrame(rows, columns=columns)
                             rows, held = [], 0
-                yield pd.DataFrame(rows, columns=columns)
+                if rows:
+                    yield pd.DataFrame(rows, columns=columns)
 
     return archives.select("path").repartition("path").mapInPandas(read, CHUNKS)
 
