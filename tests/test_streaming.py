@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from conftest import make_log
 from test_worked_examples import CUSTOMERS, LOGINS, ORDERS
-from tidelog.streaming import jobs, stateful
+from tidelog.schemas import LOGIN
+from tidelog.sources import logs
+from tidelog.streaming import jobs, lookup, stateful
 
 
 def _stage(spark, rows, topic, folder, i):
@@ -164,3 +166,33 @@ def test_order_delivered_again_in_a_later_batch(spark):
     _stage(spark, [order, earlier], "order-events-v1", osrc, 1)
     jobs.run_display_orders(spark, csrc, osrc, out, ck, max_files=1)
     assert sorted(r["orderId"] for r in spark.read.parquet(out).collect()) == ["o1", "o2"]
+
+
+def test_display_orders_seeded_from_exported_state(spark):
+    csrc, osrc, out, ck = _dirs()
+    _, later, out2, ck2 = _dirs()
+    _stage(spark, [(0, 10, "c1", '{"customerId":"c1","customerName":"First"}'),
+                   (1, 11, "c2", '{"customerId":"c2","customerName":"Gone"}'), (2, 12, "c2", None)],
+           "customer-events-v1", csrc, 0)
+    _stage(spark, [(0, 30, "o1", '{"orderId":"o1","eventType":"RAISED","customerId":"c1"}')], "order-events-v1", osrc, 0)
+    jobs.run_display_orders(spark, csrc, osrc, out, ck)
+    exported = lookup.customer_state_columns(stateful.read_state(spark, ck))
+    _stage(spark, [(1, 40, "o2", '{"orderId":"o2","eventType":"RAISED","customerId":"c1"}'),
+                   (2, 60, "o3", '{"orderId":"o3","eventType":"RAISED","customerId":"c1"}'),
+                   (3, 60, "o4", '{"orderId":"o4","eventType":"RAISED","customerId":"c2"}')], "order-events-v1", later, 0)
+    changes = make_log(spark, [(3, 50, "c1", '{"customerId":"c1","customerName":"Second"}')], "customer-events-v1")
+    changes.write.parquet(out2 + "-changes")
+    jobs.run_display_orders(spark, out2 + "-changes", later, out2, ck2, seed=exported)
+    got = sorted((r["key"], r["value"]) for r in spark.read.parquet(out2).collect())
+    assert got == [("o2", '{"orderId":"o2","customerName":"First"}'), ("o3", '{"orderId":"o3","customerName":"Second"}')]
+
+
+def test_any_stream_and_sink(spark):
+    src, _, out, ck = _dirs()
+    _, _, out2, ck2 = _dirs()
+    # The third record is deliberately corrupt, made up for this test.
+    _stage(spark, [(0, 1, "a", '{"userId":"a"}'), (1, 2, "a", '{"userId":"a"}'), (2, 3, "a", "null x")], "login-events-v1", src, 0)
+    jobs.run_login_count_events(spark, logs.read_log_stream(spark, src), lambda w: w.format("json").start(out), ck)
+    assert sorted((r["key"], r["count"]) for r in spark.read.json(out).collect()) == [("a", 1), ("a", 2)]
+    jobs.run_quarantine(spark, src, LOGIN, out2, ck2)
+    assert [(r["offset"], r["reason"]) for r in spark.read.parquet(out2).collect()] == [(2, "not_json")]

@@ -194,7 +194,10 @@ def display_orders_seeded(spark: SparkSession, data_dir: str, cut: str = SEED_CU
     """A fresh display job started at `cut` from the customer table saved at that cut
     instead of replaying the customer log before it."""
     w = F.lit(cut).cast("timestamp")
-    vers = customer_versions_of(inputs.customers(spark, data_dir))
+    # Build the history once; both sides of the cut are read from the stored table.
+    history = new_work_path(spark, "customer-versions")
+    customer_versions_of(inputs.customers(spark, data_dir)).write.parquet(history)
+    vers = spark.read.parquet(history)
     # Export the customer table as it stood just before the cut.
     state = tables.latest_by_key(
         vers.filter(F.col("valid_from") < w).withColumn("tombstone", F.col("deleted")), VALUES)

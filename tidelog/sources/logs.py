@@ -8,13 +8,22 @@ file (or each Kafka offset range) once, in order of arrival.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidelog.schemas import ENVELOPE, TABLES
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
+# Scans of fewer file splits than this are spread over more tasks before decoding.
+SMALL_SCAN = 16
+
+# Log bytes of a micro-batch, unless a job is told otherwise.
+BATCH_BYTES = 1 << 30
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of a named table (one Parquet file or folder) inside a data folder."""
@@ -34,14 +43,14 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Spread a batch scan over all task slots before costly per-record work.
 
-    A large log already splits into many file chunks and is returned as is.
-    A small one (a few files or row groups) would run its decoding in a
-    handful of tasks; it is redistributed round-robin first.  Streams are
-    returned unchanged.
+    A small log (a few files or row groups) would run its decoding in a handful
+    of tasks; it is redistributed round-robin first.  A log of `SMALL_SCAN` file
+    splits or more is returned as is, so what is moved stays small however many
+    slots the cluster has.  Streams are returned unchanged.
     """
     if df.isStreaming:
         return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
+    slots = min(df.sparkSession.sparkContext.defaultParallelism, SMALL_SCAN)
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
@@ -52,15 +61,20 @@ def read_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     return read_log(spark, table_path(data_dir, TABLES[topic]))
 
 
-def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                    max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Read a topic log folder as a stream; every file is delivered once.
 
     Files are taken oldest first, so a folder filled in offset order arrives in
-    offset order.  `max_files_per_trigger` bounds the size of a micro-batch.
+    offset order.  A micro-batch takes `max_files_per_trigger` files or, where that
+    is not given, as many as `max_bytes_per_trigger` allows, and one at least.  The
+    stateful jobs hold one key's rows of a micro-batch in memory.
     """
     reader = spark.readStream.schema(ENVELOPE).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(path)
 
 
@@ -154,3 +168,9 @@ def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
     (df.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
        .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
        .option("topic", topic).save())
+
+
+def kafka_sink(bootstrap_servers: str, topic: str) -> Callable[[DataStreamWriter], StreamingQuery]:
+    """A sink for the streaming jobs that sends their `key` and `value` columns to a Kafka topic."""
+    return lambda writer: (writer.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+                           .option("topic", topic).start())

@@ -1,22 +1,26 @@
 """Streaming forms of the jobs, run to completion over the logs read as streams.
 
 Each `run_*` function starts (or resumes) one streaming query from explicit
-sources, output folder and checkpoint, processes everything available and
-stops; calling it again with the same checkpoint after more input arrived
-continues where it stopped, with no output lost or repeated (the file sink
-commits each micro-batch once).  The `(spark, data_dir)` functions run a job
+sources, output and checkpoint, processes everything available and stops.  A
+source is a log folder or any stream with the log's columns, such as a Kafka
+topic; an output is a folder or a function that starts the query on its own sink.
+Calling it again with the same checkpoint after more input arrived continues
+where it stopped, with no output lost or repeated (the file sink commits each
+micro-batch once).  The `(spark, data_dir)` functions run a job
 over a data folder's logs into fresh folders below the work folder and return
 the output read back.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions import codec
 from tidelog.operators import processor
-from tidelog.schemas import CUSTOMER, LOGIN, ORDER, TABLES, CUSTOMER_TOPIC, LOGIN_TOPIC, ORDER_TOPIC
+from tidelog.schemas import CUSTOMER, LOGIN, ORDER, TABLES, CUSTOMER_TOPIC, LOGIN_TOPIC, ORDER_TOPIC, RecordSpec
 from tidelog.session import new_work_path
 from tidelog.sources import logs
 from tidelog.streaming import lookup, stateful
@@ -24,13 +28,20 @@ from tidelog.streaming import lookup, stateful
 # The ordered fold of the login jobs: acc = (acc * 31 + offset) mod 1000003, from 0.
 FOLD_MULTIPLIER, FOLD_MODULUS, FOLD_INITIAL = 31, 1000003, 0
 
+# Re-deliveries are found within ranges of 2**16 offsets.
+RANGE_BITS = 16
+
 
 def _source(data_dir: str, topic: str) -> str:
     return logs.table_path(data_dir, TABLES[topic])
 
 
-def _stream(spark, path, spec, max_files):
-    return codec.decoded(logs.read_log_stream(spark, path, max_files), spec)
+def _log(spark: SparkSession, source: str | DataFrame, max_files: int | None) -> DataFrame:
+    return source if isinstance(source, DataFrame) else logs.read_log_stream(spark, source, max_files)
+
+
+def _stream(spark, source, spec, max_files):
+    return codec.decoded(_log(spark, source, max_files), spec)
 
 
 def _folders(spark, name):
@@ -41,37 +52,49 @@ def _folders(spark, name):
 # -- Raw logs ---------------------------------------------------------------
 
 
-def run_log_scan(spark: SparkSession, sources: list[str], output: str, checkpoint: str,
+def first_deliveries(log: DataFrame) -> DataFrame:
+    """Each record of a log stream once (topic, partition, offset, key text, value, timestamp).
+
+    Every range of 2**RANGE_BITS offsets of a log partition is a group of its
+    own, with its last offset as state: neither the state nor a group grows with
+    the length of the log partition as a set of record ids would."""
+    records = log.select("topic", "partition", "offset", logs.key_text().alias("key"), "value", "timestamp")
+    place = F.concat_ws("/", "topic", F.col("partition").cast("string"),
+                        F.shiftright("offset", RANGE_BITS).cast("string"))
+    return stateful.process_stream(records.withColumn("_range", place), processor.FirstDeliveryProcessor(),
+                                   key="_range")
+
+
+def run_log_scan(spark: SparkSession, sources: list[str | DataFrame], output: str | stateful.Sink, checkpoint: str,
                  max_files: int | None = None) -> None:
     """The logs read as streams from their earliest record, each record once: the
-    stream form of the log scan (topic, partition, offset, key text, value, timestamp).
+    stream form of the log scan (topic, partition, offset, key text, value, timestamp)."""
+    scan = reduce(DataFrame.unionByName, [_log(spark, source, max_files) for source in sources])
+    stateful.run_to_end(first_deliveries(scan), output, checkpoint)
+
+
+def run_quarantine(spark: SparkSession, source: str | DataFrame, spec: RecordSpec, output: str | stateful.Sink,
+                   checkpoint: str, max_files: int | None = None) -> None:
+    """Append the malformed records of a log to `output`, unchanged, with their reason.
 
-    Re-deliveries are dropped with one state value per topic partition (its
-    last offset), not a set of every record id seen."""
-    scan = None
-    for path in sources:
-        s = logs.read_log_stream(spark, path, max_files).select(
-            "topic", "partition", "offset", logs.key_text().alias("key"), "value", "timestamp")
-        scan = s if scan is None else scan.unionByName(s)
-    keyed = scan.withColumn("_log_partition", F.concat_ws("/", "topic", F.col("partition").cast("string")))
-    first = stateful.process_stream(keyed, processor.FirstDeliveryProcessor(), key="_log_partition")
-    stateful.run_to_end(first, output, checkpoint)
+    The other jobs skip these records; this one runs beside them."""
+    stateful.run_to_end(codec.rejected(_log(spark, source, max_files), spec), output, checkpoint)
 
 
 # -- Logins -----------------------------------------------------------------
 
 
-def counted_login_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+def counted_login_stream(spark: SparkSession, source: str | DataFrame, max_files: int | None = None) -> DataFrame:
     return _stream(spark, source, LOGIN, max_files).filter(
         F.col("key").isNotNull() & ~F.col("tombstone")).select(
         "key", "partition", "offset", "timestamp", F.unix_micros("timestamp").alias("ts_us"))
 
 
-def run_hot_login_users(spark: SparkSession, source: str, summary_dir: str, checkpoint: str,
+def run_hot_login_users(spark: SparkSession, source: str | DataFrame, summary_dir: str, checkpoint: str,
                         min_share: float = 0.01, k: int = 400, max_files: int | None = None) -> DataFrame:
     """Heavy login users over the log read as a stream, in bounded state.
 
-    Re-deliveries are dropped per log partition (one offset of state each);
+    Re-deliveries are dropped first;
     every micro-batch's counted logins are summarised by Misra-Gries and
     merged into the running summary of at most k counters, kept as a small
     table per batch in `summary_dir` (rewritten whole on a retry of the same
@@ -79,10 +102,7 @@ def run_hot_login_users(spark: SparkSession, source: str, summary_dir: str, chec
     """
     from tidelog.operators import sketch
 
-    recs = logs.read_log_stream(spark, source, max_files).select(
-        "topic", "partition", "offset", logs.key_text().alias("key"), "value", "timestamp")
-    keyed = recs.withColumn("_log_partition", F.concat_ws("/", "topic", F.col("partition").cast("string")))
-    first = stateful.process_stream(keyed, processor.FirstDeliveryProcessor(), key="_log_partition")
+    first = first_deliveries(_log(spark, source, max_files))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         counted = codec.decoded(batch, LOGIN).filter(F.col("key").isNotNull() & ~F.col("tombstone"))
@@ -105,10 +125,11 @@ def run_hot_login_users(spark: SparkSession, source: str, summary_dir: str, chec
     return sketch.hot_from_counters(done.filter(F.col("batch_id") == last).drop("batch_id"), "key", min_share, k)
 
 
-def run_login_count_events(spark: SparkSession, source: str, output: str, checkpoint: str,
+def run_login_count_events(spark: SparkSession, source: str | DataFrame, output: str | stateful.Sink, checkpoint: str,
                            max_files: int | None = None, seed: DataFrame | None = None) -> None:
     """One row per counted login with the user's running total and latest time, as
-    login-count records (userId, partition, offset, count, timestamp, value).
+    login-count records: userId, partition, offset, count, timestamp, and the output
+    topic's key and JSON value.
 
     `seed` (key, count) starts users from saved totals."""
     init = None
@@ -120,10 +141,11 @@ def run_login_count_events(spark: SparkSession, source: str, output: str, checkp
                                       processor.RunningCountProcessor("each"), initial_state=init)
     out = counted.select(F.col("key").alias("userId"), "partition", "offset", "count",
                          F.timestamp_micros("ts_us").alias("timestamp"))
-    stateful.run_to_end(out.withColumn("value", codec.encode_json("userId", "count")), output, checkpoint)
+    keyed = out.withColumn("value", codec.encode_json("userId", "count")).withColumn("key", F.col("userId"))
+    stateful.run_to_end(keyed, output, checkpoint)
 
 
-def run_login_processor(spark: SparkSession, source: str, output: str, checkpoint: str,
+def run_login_processor(spark: SparkSession, source: str | DataFrame, output: str | stateful.Sink, checkpoint: str,
                         max_files: int | None = None) -> None:
     """The counting processor over valid keyed login records (tombstones included)."""
     recs = _stream(spark, source, LOGIN, max_files).filter(F.col("key").isNotNull()).select(
@@ -131,7 +153,7 @@ def run_login_processor(spark: SparkSession, source: str, output: str, checkpoin
     stateful.run_to_end(stateful.process_stream(recs, processor.CountingProcessor()), output, checkpoint)
 
 
-def run_login_fold(spark: SparkSession, source: str, output: str, checkpoint: str,
+def run_login_fold(spark: SparkSession, source: str | DataFrame, output: str | stateful.Sink, checkpoint: str,
                    max_files: int | None = None) -> None:
     """Per user and micro-batch, the fold value so far and how many logins it covers."""
     proc = processor.AffineFoldProcessor("offset", FOLD_MULTIPLIER, FOLD_MODULUS, FOLD_INITIAL)
@@ -139,7 +161,7 @@ def run_login_fold(spark: SparkSession, source: str, output: str, checkpoint: st
                         output, checkpoint)
 
 
-def run_login_totals(spark: SparkSession, source: str, output: str, checkpoint: str,
+def run_login_totals(spark: SparkSession, source: str | DataFrame, output: str | stateful.Sink, checkpoint: str,
                      max_files: int | None = None) -> None:
     """Per user and micro-batch, the updated total (update-style output, appended)."""
     proc = processor.RunningCountProcessor("latest")
@@ -151,7 +173,7 @@ def login_count_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The login-count job as a stream: one appended row per counted login."""
     out, ck = _folders(spark, "login-count-events")
     run_login_count_events(spark, _source(data_dir, LOGIN_TOPIC), out, ck)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("key")
 
 
 def login_count_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +239,7 @@ def latest_per_key(rows: DataFrame, value: str) -> DataFrame:
 # -- Customers and display orders ------------------------------------------
 
 
-def run_customer_table(spark: SparkSession, source: str, output: str, checkpoint: str,
+def run_customer_table(spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str,
                        max_files: int | None = None) -> None:
     """The latest-value customer table as a streaming aggregation (built-in state):
     each micro-batch appends the rows of the keys it changed, tagged with the batch."""
@@ -252,8 +274,8 @@ def customer_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_table_from_changes(spark.read.parquet(out))
 
 
-def lookup_stream(spark: SparkSession, customer_source: str, order_source: str, raised_only: bool,
-                  max_files: int | None = None) -> DataFrame:
+def lookup_stream(spark: SparkSession, customer_source: str | DataFrame, order_source: str | DataFrame,
+                  raised_only: bool, max_files: int | None = None, seed: DataFrame | None = None) -> DataFrame:
     customers = _stream(spark, customer_source, CUSTOMER, max_files).filter(F.col("key").isNotNull())
     orders = _stream(spark, order_source, ORDER, max_files).filter(
         ~F.col("tombstone") & F.col("customerId").isNotNull())
@@ -262,18 +284,25 @@ def lookup_stream(spark: SparkSession, customer_source: str, order_source: str,
     # Orders may arrive in any order, so a re-delivery is known only by its own position, kept in state.
     orders = orders.dropDuplicates(["partition", "offset"])
     unioned = lookup.lookup_input(customers, orders, F.col("customerId"))
-    return stateful.process_stream(unioned, lookup.CustomerLookupProcessor())
+    return stateful.process_stream(unioned, lookup.CustomerLookupProcessor(),
+                                   initial_state=None if seed is None else lookup.seed_state(seed))
+
 
+def run_display_orders(spark: SparkSession, customer_source: str | DataFrame, order_source: str | DataFrame,
+                       output: str | stateful.Sink, checkpoint: str, max_files: int | None = None,
+                       seed: DataFrame | None = None) -> None:
+    """The display-order job as a stream: display rows appended to `output`, with the
+    output topic's key and JSON value.
 
-def run_display_orders(spark: SparkSession, customer_source: str, order_source: str, output: str,
-                       checkpoint: str, max_files: int | None = None) -> None:
-    """The display-order job as a stream: display rows appended to `output`."""
-    rows = lookup_stream(spark, customer_source, order_source, True, max_files)
-    stateful.run_to_end(rows.drop("key"), output, checkpoint)
+    `seed` (key, customerId, customerName) is the customer table that a new
+    checkpoint starts from, such as one exported from an earlier run."""
+    rows = lookup_stream(spark, customer_source, order_source, True, max_files, seed)
+    keyed = rows.withColumn("key", F.col("orderId")).withColumn("value", codec.encode_json("orderId", "customerName"))
+    stateful.run_to_end(keyed, output, checkpoint)
 
 
-def run_orders_join_customers(spark: SparkSession, customer_source: str, order_source: str, output: str,
-                              checkpoint: str, max_files: int | None = None) -> None:
+def run_orders_join_customers(spark: SparkSession, customer_source: str | DataFrame,
+                              order_source: str | DataFrame, output: str | stateful.Sink, checkpoint: str, max_files: int | None = None) -> None:
     """Every order record joined to its customer as of its time, as a stream."""
     stateful.run_to_end(lookup_stream(spark, customer_source, order_source, False, max_files), output, checkpoint)
 
@@ -282,7 +311,7 @@ def display_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The display-order job over both logs read as streams."""
     out, ck = _folders(spark, "display-orders")
     run_display_orders(spark, _source(data_dir, CUSTOMER_TOPIC), _source(data_dir, ORDER_TOPIC), out, ck)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("key", "value")
 
 
 def orders_join_customers_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,15 +12,19 @@ the state of a finished query can be read back as a table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tidelog.operators.processor import KeyedProcessor
 from tidelog.session import ship_to_executors
 
 STATE_VAR = "state"
+Sink = Callable[[DataStreamWriter], StreamingQuery]
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -124,19 +128,16 @@ def process_stream(stream: DataFrame, processor: KeyedProcessor, key: str = "key
         _Adapter(processor), processor.output_schema, "Append", "None", initialState=initial_state.groupBy(key))
 
 
-def run_to_end(stream: DataFrame, output_path: str, checkpoint: str, fmt: str = "parquet") -> None:
-    """Process everything available now, appending to `output_path` exactly once.
+def run_to_end(stream: DataFrame, output: str | Sink, checkpoint: str) -> None:
+    """Process everything available now, appending to `output`.
 
-    The file sink commits each micro-batch atomically in its metadata log, so a
+    `output` is a folder, or a function that starts the query on its own sink.
+    The folder sink commits each micro-batch atomically in its metadata log, so a
     restart from `checkpoint` neither loses nor repeats output.
     """
-    q = (
-        stream.writeStream.format(fmt)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(output_path)
-    )
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
+              .trigger(availableNow=True))
+    q = output(writer) if callable(output) else writer.format("parquet").start(output)
     q.awaitTermination()
     err = q.exception()
     if err is not None:
