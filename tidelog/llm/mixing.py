@@ -182,6 +182,8 @@ def mixed_documents(docs: DataFrame, source: str = "source", text: str = "text")
     _, taken = mix(stored.select("row", "source", "size"))
     copies = taken.groupBy("row", "copy").agg(F.sort_array(F.collect_list(F.struct("first", "words"))).alias("parts"))
     words = F.regexp_extract_all(F.col(f"in_{text}"), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    joined = stored.withColumn("split", words).drop(f"in_{text}").join(copies, "row")
+    # Split behind the join: the shuffle then moves texts, which are far smaller than their words as an array.  The
+    # generator splits a text once for all its parts.
+    joined = stored.join(copies, "row").select("*", F.explode(F.array(words)).alias("split")).drop(f"in_{text}")
     kept = F.array_join(F.flatten(F.transform("parts", lambda p: F.slice("split", (p["first"] + 1).cast("int"), p["words"].cast("int")))), "")
     return joined.select(*[kept.alias(c) if c == text else F.col(f"in_{c}").alias(c) for c in docs.columns])
