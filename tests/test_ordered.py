@@ -156,3 +156,20 @@ def test_split_processor_across_small_arrow_batches(spark):
     for got in (out, gen):
         assert sorted((r["partition"], r["offset"], r["key"], r["count"]) for r in got) == sorted(
             (p, o, k, n) for (p, o), (k, n, _m) in counts.items())
+
+
+def test_long_logs_get_few_chunks(spark):
+    """Ten million offsets, of which each user has a few far apart: fewer chunks than records."""
+    rows = spark.range(0, 10_000_000, 500).selectExpr(
+        "concat('u', id div 500 % 200) AS key", "0 AS partition", "id * 100 AS offset", "timestamp_micros(id) AS timestamp")
+    bits = ordered.fitting_chunk_bits(rows)
+    assert ordered.CHUNK_BITS < bits <= ordered.MAX_CHUNK_BITS
+    group = ["key", "partition"]
+    few, many = (ordered.chunked(rows, group, "offset", b) for b in (bits, ordered.CHUNK_BITS))
+    assert few.select(*group, ordered.CHUNK).distinct().count() * 5 < rows.count()
+    counts = [ordered.running_totals(c, group, ["key"]) for c in (few, many)]
+    assert counts[0].exceptAll(counts[1]).isEmpty()
+
+
+def test_chunk_size_of_an_empty_log(spark):
+    assert ordered.fitting_chunk_bits(spark.createDataFrame([], "partition int, offset long")) == ordered.CHUNK_BITS

@@ -24,6 +24,7 @@ PAIRS = {
     "late_records": (log_jobs.late_records, R.LATE_RECORDS_SQL),
     "key_payload_mismatch": (log_jobs.key_payload_mismatch, R.KEY_PAYLOAD_MISMATCH_SQL),
     "hot_keys": (log_jobs.hot_keys, R.HOT_KEYS_SQL),
+    "hot_key_chunks": (log_jobs.hot_key_chunks, R.HOT_KEY_CHUNKS_SQL),
     "committed_offsets": (log_jobs.committed_offsets, R.COMMITTED_OFFSETS_SQL),
     "consumer_lag": (log_jobs.consumer_lag, R.CONSUMER_LAG_SQL),
     "compacted_customer_log": (log_jobs.compacted_customer_log, R.COMPACTED_CUSTOMER_LOG_SQL),
@@ -56,6 +57,8 @@ PAIRS = {
     "login_fold": (login_jobs.login_fold, R.LOGIN_FOLD_SQL),
     "keyed_processor": (login_jobs.keyed_processor, R.KEYED_PROCESSOR_SQL),
     "login_count_events_processor": (login_jobs.login_count_events_processor, R.LOGIN_COUNT_EVENTS_PROCESSOR_SQL),
+    "login_sessions": (login_jobs.login_sessions, R.LOGIN_SESSIONS_SQL),
+    "login_gaps_by_user": (login_jobs.login_gaps_by_user, R.LOGIN_GAPS_BY_USER_SQL),
     "login_counts_resumed": (login_jobs.login_counts_resumed, R.LOGIN_COUNTS_RESUMED_SQL),
     "login_count_store_merge": (login_jobs.login_count_store_merge, R.LOGIN_COUNT_STORE_MERGE_SQL),
     "login_counts_at_commits": (login_jobs.login_counts_at_commits, R.LOGIN_COUNTS_AT_COMMITS_SQL),

@@ -57,6 +57,23 @@ def key_payload_mismatch(decoded: DataFrame, payload_id: str) -> DataFrame:
                    .select(*RECORD_ID, "key", F.col(payload_id).alias("payload_id")))
 
 
+def key_chunks(records: DataFrame, sizes: tuple[int, ...] = (10, 15, 20)) -> DataFrame:
+    """Into how many offset chunks of 2**chunk_bits each key's records fall, for every size.
+
+    `records` holds distinct records (topic, partition, offset, key).  They are
+    counted once, in the smallest chunks; larger chunks add those counts up.
+    """
+    least = min(sizes)
+    finest = (records.filter(F.col("key").isNotNull())
+                     .groupBy("topic", "key", "partition", F.shiftright("offset", least).alias("_c"))
+                     .agg(F.count(F.lit(1)).alias("_n")))
+    sized = finest.withColumn("chunk_bits", F.explode(F.array(*[F.lit(b) for b in sizes])))
+    wider = F.expr(f"shiftright(_c, chunk_bits - {least})")
+    return (sized.groupBy("topic", "key", "chunk_bits", "partition", wider.alias("_c")).agg(F.sum("_n").alias("_n"))
+                 .groupBy("topic", "key", "chunk_bits")
+                 .agg(F.sum("_n").alias("records"), F.count(F.lit(1)).alias("chunks"), F.max("_n").alias("largest_chunk")))
+
+
 def hot_keys(records: DataFrame, top: int = 10, buckets: int = 64) -> DataFrame:
     """The `top` heaviest keys per topic by distinct records, with their share.
 

@@ -31,9 +31,22 @@ from pyspark.sql import functions as F
 # partition, small enough that a hot key is spread over many tasks.
 CHUNK_BITS = 20
 
+# Long logs get larger chunks, about ten for each partition: with many more, each
+# user has nearly as many chunks as records.  The upper limit bounds what one task
+# sorts of a hot key.
+CHUNKS_PER_PARTITION = 10
+MAX_CHUNK_BITS = 26
+
 CHUNK = "_chunk"
 
 
+def fitting_chunk_bits(log: DataFrame) -> int:
+    """The chunk size for a log, by the widest offset range of its partitions."""
+    ranges = log.groupBy("partition").agg((F.max("offset") - F.min("offset")).alias("width"))
+    widest = ranges.agg(F.max("width")).first()[0] or 0
+    return min(max(CHUNK_BITS, (widest // CHUNKS_PER_PARTITION).bit_length()), MAX_CHUNK_BITS)
+
+
 def chunked(df: DataFrame, group: list[str], order: str = "offset", chunk_bits: int = CHUNK_BITS) -> DataFrame:
     """Distinct records (per group and `order` value) laid out by (group, chunk).
 

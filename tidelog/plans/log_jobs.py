@@ -111,6 +111,12 @@ def hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.hot_keys(records)
 
 
+def hot_key_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each key's records spread over offset chunks of several sizes, to choose `chunk_bits`."""
+    cols = inputs.all_raw(spark, data_dir).select("topic", "partition", "offset", logs.key_text().alias("key"))
+    return audit.key_chunks(logs.log_records(cols))
+
+
 def committed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's effective committed offset per topic partition."""
     return offsets.effective_commits(inputs.offset_commits(spark, data_dir))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions import codec
-from tidelog.operators import offsets, ordered, processor, recovery, sketch
+from tidelog.operators import offsets, ordered, processor, recovery, sessions, sketch
 from tidelog.operators.processor import KeyedProcessor, StateCarry, event_us, unseen
 from tidelog.plans import inputs
 from tidelog.schemas import LOGIN_GROUP, LOGIN_TOPIC
@@ -35,6 +35,8 @@ HOT_COUNTERS = 400
 
 QUANTILES = [0.5, 0.9, 0.99]
 
+SESSION_GAP_US = 30 * 60 * 1_000_000
+
 
 def login_chunks(logins: DataFrame, chunk_bits: int = ordered.CHUNK_BITS) -> DataFrame:
     return ordered.chunked(logins.select("key", "partition", "offset", "timestamp"), USER_ORDER,
@@ -46,6 +48,15 @@ def running_counts(logins: DataFrame, chunk_bits: int = ordered.CHUNK_BITS) -> D
     return ordered.running_totals(login_chunks(logins, chunk_bits), USER_ORDER, ["key"], "offset", "timestamp")
 
 
+def all_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts over the whole login log, in chunks that fit its length."""
+    return running_counts(inputs.counted_logins(spark, data_dir), login_chunk_bits(spark, data_dir))
+
+
+def login_chunk_bits(spark: SparkSession, data_dir: str) -> int:
+    return ordered.fitting_chunk_bits(inputs.raw(spark, data_dir, LOGIN_TOPIC))
+
+
 def count_events(rows: DataFrame) -> DataFrame:
     """Shape running counts as login-count records with their JSON value."""
     out = rows.select(F.col("key").alias("userId"), "partition", "offset",
@@ -66,14 +77,14 @@ def login_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def login_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count table's change stream: one row per counted login with the running total."""
-    rows = running_counts(inputs.counted_logins(spark, data_dir))
+    rows = all_running_counts(spark, data_dir)
     return rows.select(F.col("key").alias("userId"), "partition", "offset", F.col("ordinal").alias("login_count"))
 
 
 def login_count_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The login-count job: after every counted login, the user's new total, stamped with
     the latest login time seen for the user, as login-count-events-v1 records."""
-    return count_events(running_counts(inputs.counted_logins(spark, data_dir)))
+    return count_events(all_running_counts(spark, data_dir))
 
 
 def login_fold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +103,8 @@ def processor_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_processor(spark: SparkSession, data_dir: str) -> DataFrame:
     """A hand-written per-key processor over the login log that counts records."""
-    return processor.process_by_key(processor_input(spark, data_dir), processor.CountingProcessor())
+    return processor.process_by_key(processor_input(spark, data_dir), processor.CountingProcessor(),
+                                    chunk_bits=login_chunk_bits(spark, data_dir))
 
 
 def login_count_events_processor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +119,8 @@ def custom_keyed_processor(spark: SparkSession, data_dir: str,
                            proc: KeyedProcessor | None = None) -> DataFrame:
     """Run any per-key processor over the login log; by default one that forwards, for
     each login, the gap since the user's previous record."""
-    return processor.process_by_key(processor_input(spark, data_dir), proc or SessionGapProcessor())
+    return processor.process_by_key(processor_input(spark, data_dir), proc or SessionGapProcessor(),
+                                    chunk_bits=login_chunk_bits(spark, data_dir))
 
 
 class SessionGapProcessor(KeyedProcessor):
@@ -146,7 +159,7 @@ class SessionGapProcessor(KeyedProcessor):
 def login_counts_resumed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals continued from the saved per-user totals instead of replayed history."""
     seed = inputs.login_count_store(spark, data_dir).select("key", F.col("count").alias("_seed"))
-    rows = running_counts(inputs.counted_logins(spark, data_dir))
+    rows = all_running_counts(spark, data_dir)
     return rows.join(seed, "key", "left").select(
         F.col("key").alias("userId"), "partition", "offset",
         (F.coalesce("_seed", F.lit(0)) + F.col("ordinal")).alias("login_count"))
@@ -177,6 +190,18 @@ def login_count_events_from_commits(spark: SparkSession, data_dir: str) -> DataF
     return offsets.from_commits(events, pos)
 
 
+def login_sessions(spark: SparkSession, data_dir: str, gap_us: int = SESSION_GAP_US) -> DataFrame:
+    """Each user's logins grouped into sessions; more than `gap_us` without a login ends one."""
+    found = sessions.sessions(inputs.counted_logins(spark, data_dir).select("key", "partition", "offset", "timestamp"), gap_us)
+    return found.select(F.col("key").alias("userId"), "session_start", "session_end", F.col("records").alias("logins"))
+
+
+def login_gaps_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time since the user's previous login, for every login but a user's first."""
+    gaps = sessions.time_gaps(inputs.counted_logins(spark, data_dir).select("key", "partition", "offset", "timestamp"))
+    return gaps.withColumnRenamed("key", "userId")
+
+
 def approx_distinct_login_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct users with a counted login (HyperLogLog++, 1% rsd)."""
     return sketch.approx_distinct(inputs.counted_logins(spark, data_dir), "key").select(

@@ -401,3 +401,35 @@ WHERE e.committed_offset IS NULL OR c."offset" >= e.committed_offset"""
 
 LOGIN_STATE_SQL = _with(COUNTED_LOGINS) + """
 SELECT "key" AS userId, count(*) AS "count", max("timestamp") AS last_timestamp FROM counted GROUP BY "key\""""
+
+LOGIN_SESSIONS_SQL = _with(COUNTED_LOGINS) + """,
+opened AS (
+  SELECT "key", "timestamp", "partition", "offset",
+         coalesce(epoch_us("timestamp") - lag(epoch_us("timestamp")) OVER in_time > 1800000000, true) AS opens
+  FROM counted WINDOW in_time AS (PARTITION BY "key" ORDER BY "timestamp", "partition", "offset")
+),
+numbered AS (
+  SELECT *, count(*) FILTER (opens) OVER (PARTITION BY "key" ORDER BY "timestamp", "partition", "offset"
+                                          ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM opened
+)
+SELECT "key" AS userId, min("timestamp") AS session_start, max("timestamp") AS session_end, count(*) AS logins
+FROM numbered GROUP BY "key", session_no"""
+
+LOGIN_GAPS_BY_USER_SQL = _with(COUNTED_LOGINS) + """,
+paired AS (
+  SELECT *, lag("timestamp") OVER (PARTITION BY "key" ORDER BY "timestamp", "partition", "offset") AS previous_timestamp
+  FROM counted
+)
+SELECT "key" AS userId, "partition", "offset", "timestamp", previous_timestamp,
+       epoch_us("timestamp") - epoch_us(previous_timestamp) AS gap_us
+FROM paired WHERE previous_timestamp IS NOT NULL"""
+
+HOT_KEY_CHUNKS_SQL = _with(ALL_LOGS) + """,
+per_chunk AS (
+  SELECT topic, decode("key") AS "key", chunk_bits, "partition", "offset" >> chunk_bits AS chunk, count(*) AS n
+  FROM all_records, (VALUES (10), (15), (20)) AS sizes(chunk_bits)
+  WHERE "key" IS NOT NULL GROUP BY ALL
+)
+SELECT topic, "key", chunk_bits, CAST(sum(n) AS BIGINT) AS records, count(*) AS chunks, max(n) AS largest_chunk
+FROM per_chunk GROUP BY topic, "key", chunk_bits"""
