@@ -81,7 +81,8 @@ def test_exact_duplicates_keep_one_of_fully_repeated_rows(spark):
     assert sum(r.kept for r in rows) == 2 and len(rows) == 4
 
 
-def test_repeated_lines(docs, texts):
+def without_repeated_runs(texts: dict[int, str]) -> dict[int, tuple[str, int]]:
+    """Every text without its runs of 50 words or more that begin earlier, and how many lines went."""
     seen: set[tuple] = set()
     expected = {}
     for i, text in texts.items():
@@ -97,13 +98,28 @@ def test_repeated_lines(docs, texts):
                     if run in seen:
                         gone |= set(range(full[a][0], full[b][0] + 1))
                     seen.add(run)
-                    break
         expected[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone), len(gone)
+    return expected
+
+
+def test_repeated_lines(docs, texts):
+    expected = without_repeated_runs(texts)
     rows = line_dedup.remove_repeated_lines(docs).collect()
     assert {r.doc_id: (r.text or "", r.n_removed_lines) for r in rows} == expected
     assert sum(r.n_removed_lines for r in rows) > 10
 
 
+def test_repeated_runs_go_whole(spark):
+    long, short, other = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 60), ("b", 20), ("c", 70)))
+    rnd = random.Random(5)
+    texts = {0: f"{long}\n{short}\n{other}", 1: f"x\n{long}\n\n{short}\ny", 2: f"{short}\n \n{other}\n\n{long}"}
+    texts |= {i: "\n".join(rnd.choice([long, short, other, short[:40], "z", "", " "]) for _ in range(rnd.randrange(1, 9)))
+              for i in range(3, 60)}
+    rows = line_dedup.remove_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed_lines) for r in rows} == without_repeated_runs(texts)
+    assert next(r.text for r in rows if r.doc_id == 1) == "x\ny"
+
+
 def test_repeated_passages(docs, texts):
     seen: set[bytes] = set()
     expected = {}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidelog.llm.shared import same, text_of, written
@@ -11,10 +11,12 @@ MIN_WORDS = 50
 
 
 def _windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row per shortest run of lines, from each line on, that has `min_words` words.
+    """The shortest runs of lines with `min_words` words that begin or end at each line.
 
-    `mark` is the smallest line hash of the run, its fingerprint, and `mark_at`
-    the line that holds it.  Blank lines don't count.
+    A run that ends at a line has two lines at least, so that every run of
+    `min_words` words or more is a chain of these windows which overlap or touch
+    without blank lines between them.  `mark` is the smallest line hash of a window, its
+    fingerprint, and `mark_at` the line that holds it.  Blank lines don't count.
     """
     lines = docs.select("id", "version", F.posexplode(F.split("text", "\n")).alias("line", "value")).select(
         "id", "version", "line", F.xxhash64("value").alias("hash"),
@@ -27,14 +29,26 @@ def _windows(docs: DataFrame, min_words: int) -> DataFrame:
         .withColumn("before", F.sum("words").over(in_order) - F.col("words"))
         .withColumn("total", F.sum("words").over(document))
     )
-    run = document.orderBy("before").rangeBetween(0, min_words - 1)
+    # With long lines counted as one word less than wanted, the way back always reaches the line before.
+    most = max(min_words - 1, 1)
+    ahead = document.orderBy("before").rangeBetween(0, min_words - 1)
+    back = document.orderBy("through").rangeBetween(-most, 0)
+    lines = lines.withColumn("through", F.sum(F.least("words", F.lit(most))).over(in_order))
+
+    def window(run: WindowSpec) -> Column:
+        minimum = F.min(F.struct("hash", "line")).over(run)
+        return F.struct(
+            F.min("line").over(run).alias("line"), F.max("line").over(run).alias("last"), minimum["hash"].alias("mark"),
+            minimum["line"].alias("mark_at"), F.xxhash64(F.collect_list("hash").over(run)).alias("content"))
+
+    begins = F.when(F.col("total") - F.col("before") >= min_words, window(ahead))
+    # Where fewer words come before the last line, the same window also begins at its first line.
+    ends = F.when(F.col("before") - F.min("before").over(back) >= min_words, window(back))
     return (
-        lines.withColumn("minimum", F.min(F.struct("hash", "line")).over(run))
-        .withColumn("hashes", F.collect_list("hash").over(run))
-        .withColumn("last", F.max("line").over(run))
-        .where(F.col("total") - F.col("before") >= min_words)
-        .select("id", "version", "line", "last", F.col("minimum.hash").alias("mark"),
-                F.col("minimum.line").alias("mark_at"), F.xxhash64("hashes").alias("content"))
+        lines.withColumn("begins", begins).withColumn("ends", ends)
+        .select("id", "version", F.array("begins", "ends").alias("windows"))
+        .select("id", "version", F.explode(F.array_compact("windows")).alias("window"))
+        .select("id", "version", "window.*")
     )
 
 
@@ -47,7 +61,7 @@ def repeated_line_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     marks = written(
         windows.groupBy("mark").agg(F.min(place).alias("low"), F.max(place).alias("high"))
         .where(~same(F.col("low"), F.col("high"))).select("mark"), "shared-marks")
-    # Around shared fingerprints, compare all lines before and behind up to the run's ends.
+    # Of the windows around shared fingerprints, those equal line by line repeat.
     shared = windows.join(marks, "mark", "left_semi")
     at = F.struct("id", "version", "line")
     first = written(
