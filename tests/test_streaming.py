@@ -114,6 +114,21 @@ def test_lookup_state_rows_keep_batch_order(spark):
     assert spark.read.parquet(out).filter(F.col("orderId") == "o1").count() == 0
 
 
+def test_orders_see_their_time_in_any_micro_batch(spark, monkeypatch):
+    # Micro-batches of one file each, where the size is what limits them.
+    monkeypatch.setattr(logs.read_log_stream, "__defaults__", (None, 1))
+    csrc, osrc, out, ck = _dirs()
+    for i, record in enumerate([(2, 50, "c1", None), (0, 10, "c1", '{"customerId":"c1","customerName":"First"}'),
+                                (1, 30, "c1", '{"customerId":"c1","customerName":"Second"}')]):
+        _stage(spark, [record], "customer-events-v1", csrc, i)
+    for i, t in enumerate([60, 40, 20, 5, 30]):
+        _stage(spark, [(i, t, f"o{t}", f'{{"orderId":"o{t}","eventType":"RAISED","customerId":"c1"}}')],
+               "order-events-v1", osrc, i)
+    jobs.run_display_orders(spark, csrc, osrc, out, ck)
+    got = sorted((r["orderId"], r["customerName"]) for r in spark.read.parquet(out).collect())
+    assert got == [("o20", "First"), ("o30", "Second"), ("o40", "Second")]
+
+
 def test_log_scan_stream_equals_batch(spark, sf_small):
     from conftest import assert_same
     from tidelog.plans import reference_sql as R

@@ -62,18 +62,19 @@ def read_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                    max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+                    max_bytes_per_trigger: int | None = BATCH_BYTES) -> DataFrame:
     """Read a topic log folder as a stream; every file is delivered once.
 
     Files are taken oldest first, so a folder filled in offset order arrives in
     offset order.  A micro-batch takes `max_files_per_trigger` files or, where that
-    is not given, as many as `max_bytes_per_trigger` allows, and one at least.  The
-    stateful jobs hold one key's rows of a micro-batch in memory.
+    is not given, as many as `max_bytes_per_trigger` allows, and one at least; with
+    neither, all there are.  The stateful jobs hold one key's rows of a micro-batch in
+    memory.
     """
     reader = spark.readStream.schema(ENVELOPE).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    else:
+    elif max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(path)
 

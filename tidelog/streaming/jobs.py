@@ -276,7 +276,11 @@ def customer_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_stream(spark: SparkSession, customer_source: str | DataFrame, order_source: str | DataFrame,
                   raised_only: bool, max_files: int | None = None, seed: DataFrame | None = None) -> DataFrame:
-    customers = _stream(spark, customer_source, CUSTOMER, max_files).filter(F.col("key").isNotNull())
+    if not isinstance(customer_source, DataFrame):
+        # All customer records there are come with the first orders, so that no order misses a version from before its
+        # time.  A customer's versions are held in memory anyway, as state.
+        customer_source = logs.read_log_stream(spark, customer_source, max_files, max_bytes_per_trigger=None)
+    customers = codec.decoded(customer_source, CUSTOMER).filter(F.col("key").isNotNull())
     orders = _stream(spark, order_source, ORDER, max_files).filter(
         ~F.col("tombstone") & F.col("customerId").isNotNull())
     if raised_only:
