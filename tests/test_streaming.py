@@ -171,6 +171,27 @@ def test_logins_of_one_user_on_interleaved_partitions(spark):
     assert [r["folded"] for r in jobs.latest_per_key(spark.read.parquet(out2), "folded").collect()] == [acc]
 
 
+def test_lower_offsets_in_later_micro_batches(spark):
+    src, _, out, ck = _dirs()
+    for i, offsets in enumerate([[4, 5, 8], [0, 5, 6], [1, 2, 8]]):  # 5 and 8 come twice
+        _stage(spark, [(o, o, "a", '{"userId":"a"}') for o in offsets], "login-events-v1", src, i)
+    expected = [0, 1, 2, 4, 5, 6, 8]
+    for run in (jobs.run_login_count_events, jobs.run_login_processor):
+        run(spark, src, out + run.__name__, ck + run.__name__, max_files=1)
+        rows = spark.read.parquet(out + run.__name__).collect()
+        assert sorted(r["offset"] for r in rows) == expected
+        assert sorted(r["count"] for r in rows) == list(range(1, 8))
+    jobs.run_login_totals(spark, src, out + "-totals", ck + "-totals", max_files=1)
+    assert spark.read.parquet(out + "-totals").agg(F.max("count")).first()[0] == 7
+    jobs.run_log_scan(spark, [src], out + "-scan", ck + "-scan", max_files=1)
+    assert sorted(r["offset"] for r in spark.read.parquet(out + "-scan").collect()) == expected
+    jobs.run_login_fold(spark, src, out + "-fold", ck + "-fold", max_files=1)
+    acc = 0
+    for offset in expected:
+        acc = (acc * 31 + offset) % 1000003
+    assert [r["folded"] for r in jobs.latest_per_key(spark.read.parquet(out + "-fold"), "folded").collect()] == [acc]
+
+
 def test_order_delivered_again_in_a_later_batch(spark):
     csrc, osrc, out, ck = _dirs()
     _stage(spark, [(0, 10, "c1", '{"customerId":"c1","customerName":"First"}')], "customer-events-v1", csrc, 0)

@@ -124,27 +124,31 @@ def event_us(rows: pd.DataFrame) -> np.ndarray:
     return timestamps_us(rows["timestamp"])
 
 
-def unseen(rows: pd.DataFrame, positions: str | None = None) -> tuple[pd.DataFrame, str | None]:
-    """Rows not handled before, and the positions handled now.
+def unseen(rows: pd.DataFrame, handled: str | None = None) -> tuple[pd.DataFrame, str]:
+    """Rows not handled before, and all that is handled now.
 
-    `rows` are sorted by (partition, offset).  `positions` is a JSON object with
-    the last offset handled of each log partition: a key's records may come from
-    several partitions, and being further on in one says nothing about another.
-    Copies within `rows` are kept once.
+    `rows` are sorted by (partition, offset).  `handled` is a JSON object with the
+    runs of consecutive offsets handled of each log partition, as first, last, first,
+    last and so on: a record that comes after later ones is no re-delivery.  Copies
+    within `rows` are kept once.
     """
-    last = json.loads(positions) if isinstance(positions, str) else {}
+    done = json.loads(handled) if handled else {}
     part = rows["partition"].to_numpy()
     off = rows["offset"].to_numpy()
     keep = np.ones(len(part), dtype=bool)
-    if len(part) > 1:
-        keep[1:] = (part[1:] != part[:-1]) | (off[1:] != off[:-1])
-    ends = np.flatnonzero(np.append(part[1:] != part[:-1], True)) if len(part) else []
-    for p, o in zip(part[ends].tolist(), off[ends].tolist()):
-        before = last.get(str(p))
-        if before is not None:
-            keep &= (part != p) | (off > before)
-        last[str(p)] = o if before is None else max(o, before)
-    return (rows if keep.all() else rows[keep]), json.dumps(last) if last else None
+    keep[1:] = (part[1:] != part[:-1]) | (off[1:] != off[:-1])
+    for p in np.unique(part).tolist():
+        own = part == p
+        first, last = np.array(done.get(str(p), []), "int64").reshape(-1, 2).T
+        if len(first):
+            at = np.searchsorted(first, off[own], side="right") - 1
+            keep[own] &= (at < 0) | (off[own] > last[at])
+        fresh = off[own & keep]
+        first, last = np.sort(np.append(first, fresh)), np.sort(np.append(last, fresh))
+        gap = first[1:] > last[:-1] + 1
+        runs = np.stack([first[np.append(True, gap)], last[np.append(gap, True)]], axis=1)
+        done[str(p)] = runs.ravel().tolist()
+    return (rows if keep.all() else rows[keep]), json.dumps(done)
 
 
 def _chunk_runs(key_col: str, pdf: pd.DataFrame):
@@ -166,9 +170,10 @@ def _chunk_runs(key_col: str, pdf: pd.DataFrame):
 
 class CountingProcessor(KeyedProcessor):
     """Counts records per key: each record sets state = state + 1 and forwards
-    (key, partition, offset, count, timestamp) with the record's own timestamp."""
+    (key, partition, offset, count, timestamp) with the record's own timestamp.
+    Re-deliveries are dropped before."""
 
-    state_schema = "count long, positions string"
+    state_schema = "count long"
     output_schema = "key string, partition int, offset long, count long, timestamp timestamp"
     carry = StateCarry(
         summary={
@@ -176,22 +181,18 @@ class CountingProcessor(KeyedProcessor):
         },
         state_in=lambda before: [
             F.sum("_n").over(before),
-            F.lit(None).cast("string"),  # copies are gone before the chunks are cut
         ],
     )
 
     def process(self, key, rows, state):
-        start, positions = state if state else (0, None)
-        rows, positions = unseen(rows, positions)
+        start = state[0] if state else 0
         n = len(rows)
-        if not n:
-            return state, pd.DataFrame()
         part = rows["partition"].to_numpy()
         off = rows["offset"].to_numpy()
         counts = np.arange(start + 1, start + n + 1, dtype="int64")
         out = pd.DataFrame({"key": np.full(n, key, dtype=object), "partition": part, "offset": off,
                             "count": counts, "timestamp": rows["timestamp"].to_numpy()}, copy=False)
-        return (int(counts[-1]), positions), out
+        return (int(counts[-1]),), out
 
     def process_sorted(self, key_col, pdf, carried_key, carried_state):
         # Count every run of the frame at once.  Copies are removed by the
@@ -213,7 +214,7 @@ class CountingProcessor(KeyedProcessor):
             "count": counts,
             "timestamp": pdf["timestamp"].to_numpy(),
         })
-        return keys[-1], (int(counts[-1]), None), [out]
+        return keys[-1], (int(counts[-1]),), [out]
 
 
     def process_chunks(self, key_col, pdf, state_cols, carried_run, carried_state):
@@ -231,26 +232,25 @@ class CountingProcessor(KeyedProcessor):
         off = pdf["offset"].to_numpy()
         out = pd.DataFrame({"key": pdf[key_col].to_numpy(), "partition": part, "offset": off,
                             "count": counts, "timestamp": pdf["timestamp"].to_numpy()}, copy=False)
-        return run_id(n - 1), (int(counts[-1]), None), [out]
+        return run_id(n - 1), (int(counts[-1]),), [out]
 
 
 class FirstDeliveryProcessor(KeyedProcessor):
     """Keyed by log partition: forwards each record once, dropping re-deliveries.
 
-    State is the last offset forwarded for the partition, so it stays one value
-    per partition however long the log.  Records must arrive in offset order
-    within their partition, as a log consumer delivers them.
+    State is the runs of offsets forwarded, of which few are left once all records
+    between have come.  Records may arrive in any order.
     """
 
-    state_schema = "positions string"
+    state_schema = "handled string"
     output_schema = ("topic string, partition int, offset long, key string, value binary, "
                      "timestamp timestamp")
 
     def process(self, key, rows, state):
-        rows, positions = unseen(rows, state[0] if state else None)
+        rows, handled = unseen(rows, state[0] if state else None)
         if not len(rows):
             return state, pd.DataFrame()
-        return (positions,), rows[["topic", "partition", "offset", "key", "value", "timestamp"]]
+        return (handled,), rows[["topic", "partition", "offset", "key", "value", "timestamp"]]
 
 
 class RunningCountProcessor(KeyedProcessor):
@@ -259,10 +259,10 @@ class RunningCountProcessor(KeyedProcessor):
     Input rows carry `ts_us` (epoch microseconds).  Forwards (key, partition,
     offset, count, ts_us) per record; with ``emit="latest"`` only (key, count,
     ts_us) for the last row of each key per call (one update per key per
-    micro-batch).
+    micro-batch).  Re-deliveries are dropped before.
     """
 
-    state_schema = "count long, max_ts_us long, positions string"
+    state_schema = "count long, max_ts_us long"
 
     def __init__(self, emit: str = "each"):
         self.emit = emit
@@ -271,18 +271,15 @@ class RunningCountProcessor(KeyedProcessor):
             if emit == "each" else "key string, count long, ts_us long")
 
     def process(self, key, rows, state):
-        start, max_us, positions = state if state else (0, None, None)
-        rows, positions = unseen(rows, positions)
+        start, max_us = state if state else (0, None)
         n = len(rows)
-        if not n:
-            return state, pd.DataFrame()
         part = rows["partition"].to_numpy()
         off = rows["offset"].to_numpy()
         counts = np.arange(start + 1, start + n + 1, dtype="int64")
         us = np.maximum.accumulate(event_us(rows))
         if max_us is not None:
             us = np.maximum(us, max_us)
-        new_state = (int(counts[-1]), int(us[-1]), positions)
+        new_state = (int(counts[-1]), int(us[-1]))
         if self.emit == "each":
             out = pd.DataFrame({"key": np.full(n, key, dtype=object), "partition": part, "offset": off,
                                 "count": counts, "ts_us": us}, copy=False)
@@ -296,12 +293,12 @@ class AffineFoldProcessor(KeyedProcessor):
     (key, folded, records) once per call: the key's latest value and how many
     records it covers.
 
-    State holds one fold per log partition, as (multiplier, value) of the step
-    that all its records make together.  They are combined in partition order,
-    so the final value doesn't depend on how partitions interleave on arrival.
+    State holds the partition, offset and value of every record, as a record that
+    arrives late takes its place before later ones: the final value doesn't depend
+    on the order of arrival, and re-deliveries don't count.
     """
 
-    state_schema = "folds string, positions string"
+    state_schema = "records string"
     output_schema = "key string, folded long, records long"
 
     def __init__(self, value: str, multiplier: int, modulus: int, initial: int = 0):
@@ -315,21 +312,16 @@ class AffineFoldProcessor(KeyedProcessor):
         return out[:n]
 
     def process(self, key, rows, state):
-        folds, positions = (json.loads(state[0]), state[1]) if state else ({}, None)
-        rows, positions = unseen(rows, positions)
-        if not len(rows):
+        new = np.stack([rows["partition"], rows["offset"], rows[self.value].astype("int64") % self.p]).astype("int64")
+        held = np.array(json.loads(state[0]), "int64") if state else new[:, :0]
+        both = np.concatenate([held, new], axis=1)
+        _, first = np.unique(both[:2], axis=1, return_index=True)  # in log order
+        if len(first) == held.shape[1]:
             return state, pd.DataFrame()
-        for part, own in rows.groupby("partition", sort=True):
-            x = own[self.value].to_numpy().astype("int64") % self.p
-            step = int((x * self._powers(len(x))[::-1] % self.p).sum() % self.p)
-            times, value, n = folds.get(str(part), (1, 0, 0))
-            grown = pow(self.m, len(x), self.p)
-            folds[str(part)] = (times * grown % self.p, (value * grown + step) % self.p, n + len(x))
-        acc = self.initial
-        for part in sorted(folds, key=int):
-            acc = (acc * folds[part][0] + folds[part][1]) % self.p
-        return (json.dumps(folds), positions), pd.DataFrame(
-            {"key": [key], "folded": [acc], "records": [sum(f[2] for f in folds.values())]})
+        both = both[:, first]
+        powers = self._powers(len(first) + 1)[::-1]
+        acc = int((self.initial % self.p * powers[0] + (both[2] * powers[1:] % self.p).sum()) % self.p)
+        return (json.dumps(both.tolist()),), pd.DataFrame({"key": [key], "folded": [acc], "records": [len(first)]})
 
 
 def _plain(v):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions import codec
 from tidelog.operators import offsets, ordered, processor, recovery, sessions, sketch
-from tidelog.operators.processor import KeyedProcessor, StateCarry, event_us, unseen
+from tidelog.operators.processor import KeyedProcessor, StateCarry, event_us
 from tidelog.plans import inputs
 from tidelog.schemas import LOGIN_GROUP, LOGIN_TOPIC
 from tidelog.session import new_work_path
@@ -127,7 +127,7 @@ class SessionGapProcessor(KeyedProcessor):
     """Example processor: remembers each user's previous login time and forwards
     (key, partition, offset, timestamp, gap_us) with the gap to it (NULL at first)."""
 
-    state_schema = "last_us long, positions string"
+    state_schema = "last_us long"
     output_schema = "key string, partition int, offset long, timestamp timestamp, gap_us long"
     # The state a chunk starts from is the key's last record before it, so a
     # user with a very long log is split across tasks.
@@ -135,7 +135,6 @@ class SessionGapProcessor(KeyedProcessor):
         summary={"_last": lambda: F.max(F.struct("partition", "offset", "ts_us"))},
         state_in=lambda before: [
             F.max("_last").over(before)["ts_us"],
-            F.lit(None).cast("string"),  # copies are gone before the chunks are cut
         ],
     )
 
@@ -143,17 +142,14 @@ class SessionGapProcessor(KeyedProcessor):
         import numpy as np
         import pandas as pd
 
-        last_us, positions = state if state else (None, None)
-        rows, positions = unseen(rows, positions)
-        if not len(rows):
-            return state, pd.DataFrame()
+        last_us = state[0] if state else None
         us = event_us(rows)
         prev = np.concatenate([[last_us if last_us is not None else np.nan], us[:-1]]).astype("float64")
         gap = pd.array(us - prev, dtype="Int64") if len(us) else pd.array([], dtype="Int64")
         out = pd.DataFrame({"key": key, "partition": rows["partition"].to_numpy(),
                             "offset": rows["offset"].to_numpy(), "timestamp": rows["timestamp"].to_numpy(),
                             "gap_us": gap})
-        return (int(us[-1]), positions), out
+        return (int(us[-1]),), out
 
 
 def login_counts_resumed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,8 +56,8 @@ def first_deliveries(log: DataFrame) -> DataFrame:
     """Each record of a log stream once (topic, partition, offset, key text, value, timestamp).
 
     Every range of 2**RANGE_BITS offsets of a log partition is a group of its
-    own, with its last offset as state: neither the state nor a group grows with
-    the length of the log partition as a set of record ids would."""
+    own, with the runs of offsets it has handled as state: neither the state nor a
+    group grows with the length of the log partition, and offsets may come in any order."""
     records = log.select("topic", "partition", "offset", logs.key_text().alias("key"), "value", "timestamp")
     place = F.concat_ws("/", "topic", F.col("partition").cast("string"),
                         F.shiftright("offset", RANGE_BITS).cast("string"))
@@ -85,11 +85,18 @@ def run_quarantine(spark: SparkSession, source: str | DataFrame, spec: RecordSpe
 
 
 def counted_login_stream(spark: SparkSession, source: str | DataFrame, max_files: int | None = None) -> DataFrame:
+    """The logins that count, re-deliveries included."""
     return _stream(spark, source, LOGIN, max_files).filter(
         F.col("key").isNotNull() & ~F.col("tombstone")).select(
         "key", "partition", "offset", "timestamp", F.unix_micros("timestamp").alias("ts_us"))
 
 
+def _once(logins: DataFrame) -> DataFrame:
+    """Each login once.  Files may arrive in any order of offsets, so a re-delivery is
+    known only by its own position, kept in state."""
+    return logins.dropDuplicates(["partition", "offset"])
+
+
 def run_hot_login_users(spark: SparkSession, source: str | DataFrame, summary_dir: str, checkpoint: str,
                         min_share: float = 0.01, k: int = 400, max_files: int | None = None) -> DataFrame:
     """Heavy login users over the log read as a stream, in bounded state.
@@ -135,9 +142,8 @@ def run_login_count_events(spark: SparkSession, source: str | DataFrame, output:
     init = None
     if seed is not None:
         init = seed.select("key", F.col("count").cast("long").alias("count"),
-                           F.lit(None).cast("long").alias("max_ts_us"),
-                           F.lit(None).cast("string").alias("positions"))
-    counted = stateful.process_stream(counted_login_stream(spark, source, max_files),
+                           F.lit(None).cast("long").alias("max_ts_us"))
+    counted = stateful.process_stream(_once(counted_login_stream(spark, source, max_files)),
                                       processor.RunningCountProcessor("each"), initial_state=init)
     out = counted.select(F.col("key").alias("userId"), "partition", "offset", "count",
                          F.timestamp_micros("ts_us").alias("timestamp"))
@@ -150,7 +156,7 @@ def run_login_processor(spark: SparkSession, source: str | DataFrame, output: st
     """The counting processor over valid keyed login records (tombstones included)."""
     recs = _stream(spark, source, LOGIN, max_files).filter(F.col("key").isNotNull()).select(
         "key", "partition", "offset", "timestamp")
-    stateful.run_to_end(stateful.process_stream(recs, processor.CountingProcessor()), output, checkpoint)
+    stateful.run_to_end(stateful.process_stream(_once(recs), processor.CountingProcessor()), output, checkpoint)
 
 
 def run_login_fold(spark: SparkSession, source: str | DataFrame, output: str | stateful.Sink, checkpoint: str,
@@ -165,7 +171,7 @@ def run_login_totals(spark: SparkSession, source: str | DataFrame, output: str |
                      max_files: int | None = None) -> None:
     """Per user and micro-batch, the updated total (update-style output, appended)."""
     proc = processor.RunningCountProcessor("latest")
-    stateful.run_to_end(stateful.process_stream(counted_login_stream(spark, source, max_files), proc),
+    stateful.run_to_end(stateful.process_stream(_once(counted_login_stream(spark, source, max_files)), proc),
                         output, checkpoint)
 
 
