@@ -40,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take words from the sources by target weights; a document taken twice has two rows."""
+    """Take words from the sources by target weights; each passage taken without a gap is a row."""
     return _with_text_of(mixing.mixed_documents(docs), docs.columns)
 
 

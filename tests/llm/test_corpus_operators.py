@@ -201,12 +201,13 @@ def test_mix_comes_near_its_targets(spark, sf_medium):
     assert all(abs(taken - target) <= 0.02 * target + 64 for (_, target), taken in by_target.items())
 
 
-def test_mixed_documents_hold_the_words_taken(docs):
+def test_mixed_documents_hold_the_words_taken(docs, texts):
     named = docs.selectExpr("doc_id", "text", "if(doc_id % 3 = 0, null, 's' || doc_id % 3) as source")
     taken = {r.doc_id: r.taken for r in mixing.words_taken(named).collect()}
     words: dict[int, int] = {}
     for r in mixing.mixed_documents(named).collect():
         words[r.doc_id] = words.get(r.doc_id, 0) + len(WORDS.findall(r.text))
+        assert r.text in texts[r.doc_id]  # nothing is joined over a gap
     assert words == {i: n for i, n in taken.items() if n}
 
 

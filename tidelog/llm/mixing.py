@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.llm.shared import same, text_of, written
@@ -172,18 +172,28 @@ def words_taken(docs: DataFrame, id_column: str = "doc_id", source: str = "sourc
         F.col(f"in_{id_column}").alias(id_column), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
+def _end(part: Column) -> Column:
+    return part["first"] + part["words"]
+
+
 def mixed_documents(docs: DataFrame, source: str = "source", text: str = "text") -> DataFrame:
-    """The documents as the mix has them: one row for each copy, with the words that it takes.
+    """The documents as the mix has them: one row for each passage that a copy takes without a gap.
 
-    Words keep the white space before them.  Documents of which nothing is
-    taken are left out.
+    A document taken whole is one passage.  Words keep the white space before them.
+    Documents of which nothing is taken are left out.
     """
     stored = _numbered(docs, source, text, docs.columns)
     _, taken = mix(stored.select("row", "source", "size"))
     copies = taken.groupBy("row", "copy").agg(F.sort_array(F.collect_list(F.struct("first", "words"))).alias("parts"))
+    # Adjacent parts make one passage, from a part that continues none to one that none continues.
+    opening = F.filter("parts", lambda p, i: (i == 0) | (_end(F.get("parts", i - 1)) != p["first"]))
+    closing = F.filter("parts", lambda p, i: (i == F.size("parts") - 1) | (F.get("parts", i + 1)["first"] != _end(p)))
+    copies = copies.select("row", F.arrays_zip(opening.alias("opening"), closing.alias("closing")).alias("passages"))
     words = F.regexp_extract_all(F.col(f"in_{text}"), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
     # Split behind the join: the shuffle then moves texts, which are far smaller than their words as an array.  The
-    # generator splits a text once for all its parts.
+    # generator splits a text once for all its passages.
     joined = stored.join(copies, "row").select("*", F.explode(F.array(words)).alias("split")).drop(f"in_{text}")
-    kept = F.array_join(F.flatten(F.transform("parts", lambda p: F.slice("split", (p["first"] + 1).cast("int"), p["words"].cast("int")))), "")
-    return joined.select(*[kept.alias(c) if c == text else F.col(f"in_{c}").alias(c) for c in docs.columns])
+    kept = F.explode(F.transform("passages", lambda p: F.array_join(F.slice(
+        "split", (p["opening"]["first"] + 1).cast("int"), (_end(p["closing"]) - p["opening"]["first"]).cast("int")), "")))
+    return joined.withColumn("kept", kept).select(
+        *[F.col("kept" if c == text else f"in_{c}").alias(c) for c in docs.columns])
