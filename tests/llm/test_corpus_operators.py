@@ -270,3 +270,15 @@ def test_pipeline_runs_on_odd_documents(spark, odd_dir):
     import corpus_pipeline
 
     assert corpus_pipeline.run(spark, odd_dir).where("n_tokens > 0").count() > 500
+
+
+def test_documents_stay_where_no_language_is_labelled(spark):
+    import sys
+
+    sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 - 3", None), (3, None, None), (4, "é", None)],
+                                 "doc_id long, text string, lang string")
+    left = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in left) == [(1, None), (4, None)]
