@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.llm import (
-    bpe, exact_dedup, language_id, line_dedup, mixing, ngram_join, permutation_index, repeated_passages, sharding, warc,
+    bpe, centroids, exact_dedup, language_id, line_dedup, mixing, ngram_join, permutation_index, repeated_passages, sharding, warc,
 )
-from tidelog.llm.shared import text_of
+from tidelog.llm.shared import finite, text_of
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -50,6 +50,20 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return permutation_index.search(vectors, vectors.where("vec_id % 100 = 0"), k=10)
 
 
+def _in_256ths(vector: str) -> Column:
+    """The components of a vector in 256ths, rounded down."""
+    return F.transform(vector, lambda x: F.floor(x.cast("double") * 256).cast("long"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster among 40, with inertia and a digest of the centroid."""
+    vectors = _table(spark, data_dir, "embeddings").where((F.size("embedding") == 64) & finite("embedding")).select(
+        "vec_id", _in_256ths("embedding").alias("vector"))
+    return centroids.cluster_vectors(vectors, k=40, rounds=5, seed=2).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
 def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of its group of equal texts."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", F.sha2(text_of("text"), 256).alias("text_sha256"))

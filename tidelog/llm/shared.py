@@ -41,6 +41,27 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Rewritten:
+    """A table that every step of a loop writes anew below the work folder.
+
+    Each step reads the version before it, which is deleted once the new one is
+    complete: at most two versions take up storage.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder, self.version = spark, new_work_path(spark, name), 0
+
+    def write(self, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{self.version}"
+        with _shuffles_released(self.spark):
+            df.write.parquet(path)
+        if self.version:
+            old = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{self.version - 1}")
+            old.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+        self.version += 1
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
 def same(left: Column, right: Column) -> Column:
     """Equality that also holds between two nulls."""
     return left.eqNullSafe(right)
@@ -51,6 +72,11 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def finite(vector: str) -> Column:
+    """Whether a vector is neither null nor has a component that is null or not finite."""
+    return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
+
+
 def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Cut consecutive rows into slices of about `budget` in total size.
 
