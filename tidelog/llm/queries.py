@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.llm import (
-    bpe, centroids, exact_dedup, language_id, line_dedup, mixing, ngram_join, permutation_index, repeated_passages, sharding, warc,
+    bpe, centroids, exact_dedup, hard_negatives, language_id, line_dedup, mixing, ngram_join, permutation_index, repeated_passages, sharding, warc,
 )
 from tidelog.llm.shared import finite, text_of
 
@@ -55,6 +55,14 @@ def _in_256ths(vector: str) -> Column:
     return F.transform(vector, lambda x: F.floor(x.cast("double") * 256).cast("long"))
 
 
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh vector passes for the next label."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, data_dir, "embeddings").where(finite("embedding")).select(
+        "vec_id", label.alias("label"), _in_256ths("embedding").alias("vector"))
+    return hard_negatives.hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
+
+
 def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's cluster among 40, with inertia and a digest of the centroid."""
     vectors = _table(spark, data_dir, "embeddings").where((F.size("embedding") == 64) & finite("embedding")).select(
