@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.llm import (
-    bpe, centroids, exact_dedup, hard_negatives, language_id, line_dedup, mixing, ngram_join, permutation_index, repeated_passages, sharding, warc,
+    bpe, centroids, exact_dedup, hard_negatives, language_id, line_dedup, main_text, mixing, ngram_join, permutation_index,
+    repeated_passages, sharding, warc,
 )
 from tidelog.llm.shared import finite, text_of
 
@@ -44,6 +45,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("refers_to").cast("long").alias("refers_to"))
 
 
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.main_text(_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth vector."""
     vectors = _table(spark, data_dir, "embeddings")
