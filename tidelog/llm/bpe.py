@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding with a compiled lexicon of frequent words.
 
-A word here is a stretch of text up to the next single space that starts one;
+A word here is a stretch of text up to the next space that follows a visible character;
 no token of a byte-level vocabulary crosses such a border.  The most frequent
 words of the corpus are merged once and compiled into a minimal acyclic
 transducer: states that accept the same endings with the same outputs are
@@ -30,6 +30,8 @@ from tidelog.session import new_work_path, ship_package, write_bytes
 
 # How a byte-level vocabulary splits text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# A space behind other white space: there, tokens may reach across single spaces.
+_SPACE_RUN = regex.compile(r"\s ")
 PORTION = 1 << 20  # characters that are cut into words at a time
 SHORT = 48  # bytes of a part that is merged together with others
 LEXICON_WORDS = 1 << 16
@@ -158,8 +160,8 @@ class Vocabulary:
 
 
 def words_of(text: str) -> list[str]:
-    """Cut a text before every single space that starts a word; joined, they give the text."""
-    if "  " in text:  # white space runs split by the full pattern
+    """Cut a text before its spaces, or by the full pattern where white space runs on; joined, the parts give the text."""
+    if _SPACE_RUN.search(text):
         return SPLIT.findall(text)
     first, *rest = text.split(" ")
     return [first, *[" " + w for w in rest]] if first else [" " + w for w in rest]
