@@ -76,11 +76,11 @@ def _sources(rows: DataFrame) -> pd.DataFrame:
 
 def _packed(rows: DataFrame) -> DataFrame:
     """The part of each row in each block of its source: `source_no`, `block`, `row`, `first`, `words`."""
-    rows = rows.where("size > 0").withColumn("part", F.pmod(F.xxhash64("row"), F.ceil(F.col("n") / _PACKED_ROWS)))
+    rows = rows.where("size > 0").withColumn("part", F.pmod(F.xxhash64("place"), F.ceil(F.col("n") / _PACKED_ROWS)))
     parts = rows.groupBy("source_no", "part").agg(F.sum("size").alias("words"))
     before = Window.partitionBy("source_no").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = written(parts.select("source_no", "part", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("base")), "parts")
-    running = Window.partitionBy("source_no", "part").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
+    running = Window.partitionBy("source_no", "part").orderBy("place", "row").rowsBetween(Window.unboundedPreceding, 0)
     start, end = F.col("start"), F.col("start") + F.col("size")
     low, high = F.greatest(start, F.col("block") * BLOCK), F.least(end, (F.col("block") + 1) * BLOCK)
     return (
@@ -131,16 +131,18 @@ def _draws(rows: DataFrame, table: pd.DataFrame, seed: int) -> DataFrame:
 
     before = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     numbered = counts.withColumn("first", F.coalesce(F.sum("drawn").over(before), F.lit(0))).where("drawn > 0")
-    return numbered.mapInPandas(take, "shard long, slot long, source_no int, copy int, block long")
+    # With a given number of partitions adaptive execution doesn't put the few count rows, and all draws, into one task.
+    tasks = max(1, min(shards, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return numbered.repartition(tasks, "shard").mapInPandas(take, "shard long, slot long, source_no int, copy int, block long")
 
 
 def mix(rows: DataFrame, seed: int = 17) -> tuple[DataFrame, DataFrame]:
-    """Mix `rows` (`row`, a unique number; `source`; `size` in words).
+    """Mix `rows` (`row`, a unique number; `place`, their order in the source; `source`; `size` in words).
 
     Returns the rows with `source_size` and `target` of their source, and the
     mix: for each `slot` of an output `shard` the words that fill it, as `row`,
     `first` (word) and number of `words`; `copy` counts how often they were
-    taken before.  The same rows and seed give the same mix.
+    taken before.  Rows with the same places, sources and sizes give the same mix for a seed.
     """
     ship_package(rows.sparkSession)
     table = _sources(rows)
@@ -150,13 +152,14 @@ def mix(rows: DataFrame, seed: int = 17) -> tuple[DataFrame, DataFrame]:
     rows = rows.join(sources, same(F.col("source"), F.col("known"))).drop("known")
     # Spark would take the draws for as small as the counts they grow from, and broadcast them.
     taken = _draws(rows, table, seed).hint("merge").join(_packed(rows), ["source_no", "block"])
-    return rows.drop("source_no", "n"), taken.select("shard", "slot", "row", "copy", "first", "words")
+    return rows.drop("source_no", "n", "place"), taken.select("shard", "slot", "row", "copy", "first", "words")
 
 
-def _numbered(docs: DataFrame, source: str, text: str, columns: list[str]) -> DataFrame:
+def _numbered(docs: DataFrame, id_column: str, source: str, text: str, columns: list[str]) -> DataFrame:
+    """The documents with a place that depends on their content alone, not on how files are split among tasks."""
     return written(docs.select(
         *[F.col(f"`{c}`").alias(f"in_{c}") for c in columns], F.monotonically_increasing_id().alias("row"),
-        F.col(f"`{source}`").alias("source"), F.regexp_count(text_of(text), F.lit(WORD)).cast("long").alias("size")), "sized-rows")
+        F.xxhash64(F.col(f"`{id_column}`"), text_of(text)).alias("place"), F.col(f"`{source}`").alias("source"), F.regexp_count(text_of(text), F.lit(WORD)).cast("long").alias("size")), "sized-rows")
 
 
 def words_taken(docs: DataFrame, id_column: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
@@ -167,7 +170,7 @@ def words_taken(docs: DataFrame, id_column: str = "doc_id", source: str = "sourc
     size.  Null and blank texts have size 0; null is a source of its own, the
     last.  Repeated rows are documents of their own.
     """
-    rows, taken = mix(_numbered(docs, source, text, [id_column]))
+    rows, taken = mix(_numbered(docs, id_column, source, text, [id_column]))
     return rows.join(taken.groupBy("row").agg(F.sum("words").alias("taken")), "row", "left").select(
         F.col(f"in_{id_column}").alias(id_column), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
@@ -176,14 +179,14 @@ def _end(part: Column) -> Column:
     return part["first"] + part["words"]
 
 
-def mixed_documents(docs: DataFrame, source: str = "source", text: str = "text") -> DataFrame:
+def mixed_documents(docs: DataFrame, id_column: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """The documents as the mix has them: one row for each passage that a copy takes without a gap.
 
     A document taken whole is one passage.  Words keep the white space before them.
     Documents of which nothing is taken are left out.
     """
-    stored = _numbered(docs, source, text, docs.columns)
-    _, taken = mix(stored.select("row", "source", "size"))
+    stored = _numbered(docs, id_column, source, text, docs.columns)
+    _, taken = mix(stored.select("row", "place", "source", "size"))
     copies = taken.groupBy("row", "copy").agg(F.sort_array(F.collect_list(F.struct("first", "words"))).alias("parts"))
     # Adjacent parts make one passage, from a part that continues none to one that none continues.
     opening = F.filter("parts", lambda p, i: (i == 0) | (_end(F.get("parts", i - 1)) != p["first"]))
