@@ -174,7 +174,8 @@ def read_archives(archives: DataFrame, chunk: int = CHUNK) -> DataFrame:
                 if rows:
                     yield pd.DataFrame(rows, columns=columns)
 
-    return archives.select("path").repartition("path").mapInPandas(read, CHUNKS)
+    # A given number of partitions: adaptive execution would put the short list of paths into one task.
+    return archives.select("path").repartition(max(archives.count(), 1)).mapInPandas(read, CHUNKS)
 
 
 def round_trip(pages: DataFrame, id_column: str = "page_id", url: str = "url", payload: str = "html",
