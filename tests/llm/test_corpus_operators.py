@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 
 from tidelog.llm import (
-    bpe, components, exact_dedup, language_id, line_dedup, mixing, ngram_join, permutation_index, queries,
+    bpe, components, exact_dedup, language_id, line_dedup, main_text, mixing, ngram_join, permutation_index, queries,
     repeated_passages, sharding, warc,
 )
 
@@ -55,6 +55,20 @@ def test_bpe_equals_the_tokenizer_library(docs, texts):
         assert r.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_bpe_equals_the_tokenizer_library_on_runs_of_white_space(spark):
+    from tokenizers import Tokenizer
+
+    path, rnd = queries.vocabulary_file(), random.Random(11)
+    parts = [" ", " ", " ", "\u00a0", "\t", "\n", "\r\n", "\u2003", "a", "b's", "12", "é", ".", "word", "日本", "\x1f"]
+    texts = ["a \u00a0 \u00a0 b", *["".join(rnd.choice(parts) for _ in range(rnd.randrange(1, 30))) for _ in range(3000)]]
+    library = Tokenizer.from_file(path)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in bpe.encode_and_decode(df, "text", path).collect():
+        ids = library.encode(texts[r.doc_id], add_special_tokens=False).ids
+        assert np.frombuffer(r.ids, "<u4").tolist() == ids, repr(texts[r.doc_id])
+        assert r.decoded == library.decode(ids, skip_special_tokens=False)
+
+
 def test_lexicon_shares_states_and_gives_ids_back(tmp_path):
     entries = {w: w.upper().encode() for w in ("walking", "talking", "walked", "talked", "walk", "é", "")}
     path = tmp_path / "words.fst"
@@ -201,6 +215,22 @@ def test_mix_comes_near_its_targets(spark, sf_medium):
     assert all(abs(taken - target) <= 0.02 * target + 64 for (_, target), taken in by_target.items())
 
 
+def test_mix_does_not_depend_on_file_splits(spark, sf_medium):
+    docs = spark.read.parquet(f"{sf_medium}/documents.parquet")
+    one, nine = (sorted(mixing.words_taken(docs.repartition(n)).collect()) for n in (1, 9))
+    assert one == nine
+
+
+def test_draws_are_made_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD", 64)
+    rows = spark.range(40000).selectExpr("id as row", "hash(id) as place", "'s' as source", "5L as size")
+    _, taken = mixing.mix(rows)
+    table = mixing._sources(rows)
+    draws = mixing._draws(rows, table, 17)
+    assert draws.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert taken.selectExpr("sum(words)").first()[0] == pytest.approx(300000, abs=mixing.BLOCK)
+
+
 def test_mixed_documents_hold_the_words_taken(docs, texts):
     named = docs.selectExpr("doc_id", "text", "if(doc_id % 3 = 0, null, 's' || doc_id % 3) as source")
     taken = {r.doc_id: r.taken for r in mixing.words_taken(named).collect()}
@@ -235,6 +265,13 @@ def test_warc_round_trip(spark):
     assert max(len(r.data) for r in rows) <= warc.CHUNK
 
 
+def test_archives_are_read_by_several_tasks(spark):
+    df = spark.range(64).selectExpr("id as page_id", "'u' as url", "'text ' || id as html").repartition(8)
+    archives = warc.write_archives(warc.record_table(df), spark.conf.get("spark.checkpoint.dir") + "/archives")
+    tasks = warc.read_archives(archives).selectExpr("spark_partition_id() as task").distinct().count()
+    assert archives.count() == 8 and tasks > 2
+
+
 def test_neighbours(spark, sf_medium):
     vectors = spark.read.parquet(f"{sf_medium}/embeddings.parquet")
     table = {r.vec_id: np.array(r.embedding, float) for r in vectors.collect()}
@@ -253,6 +290,21 @@ def test_neighbours(spark, sf_medium):
     assert hits / len(rows) > 0.9
 
 
+NAMES = ["id", "version", "cell", "row", "n", "place", "part", "hash", "line", "bucket", "first", "words"]
+
+
+@pytest.mark.parametrize("operator", [
+    exact_dedup.exact_duplicates, line_dedup.remove_repeated_lines, repeated_passages.remove_repeated_passages,
+    ngram_join.ngram_links, sharding.assign_shards, mixing.words_taken, mixing.mixed_documents,
+    lambda d: bpe.encode_and_decode(d, "text", queries.vocabulary_file()),
+    lambda d: language_id.identify(d, language_id.learn(d.selectExpr("text", "'aa' as lang"))),
+    lambda d: main_text.main_text(d, "text"), lambda d: warc.round_trip(d, "doc_id", "source", "text").where("last")])
+def test_extra_columns_with_clashing_names(spark, operator):
+    rows = [(i, f"line {i % 7}\n" * 9, "s", *[i] * len(NAMES)) for i in range(20)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} int" for n in NAMES))
+    assert len(operator(df).collect()) >= 20
+
+
 @pytest.mark.parametrize("operator", [
     exact_dedup.exact_duplicates, line_dedup.remove_repeated_lines, repeated_passages.remove_repeated_passages,
     ngram_join.ngram_links, sharding.assign_shards, lambda d: mixing.words_taken(d.withColumnRenamed("keep_id", "source")),

@@ -95,10 +95,10 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str
     version = F.xxhash64(text_of(text))
     runs = repeated_line_runs(
         docs.select(F.col(f"`{id_column}`").alias("id"), version.alias("version"), text_of(text).alias("text")), min_words)
-    by_document = runs.groupBy("id", "version").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("__runs"))
+    by_document = runs.groupBy(F.col("id").alias("__run_id"), F.col("version").alias("__run_version")).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("__runs"))
     rows = docs.drop(*taken).withColumn("__version", version).withColumn("__lines", F.split(F.col(f"`{text}`"), "\n"))
     joined = rows.drop(text).join(
-        by_document, same(F.col(f"`{id_column}`"), F.col("id")) & (F.col("__version") == F.col("version")), "left")
+        by_document, same(F.col(f"`{id_column}`"), F.col("__run_id")) & (F.col("__version") == F.col("__run_version")), "left")
     n, cuts = F.size("__lines"), F.size("__runs")
     kept = F.flatten(F.transform(F.sequence(F.lit(0), cuts), lambda i: F.slice(
         "__lines",

@@ -46,7 +46,8 @@ def assign_shards(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
         directory = written(
             levels.withColumn("bucket", F.expr("left(cell, depth)")).join(fitting.select("bucket", "shard_bytes"), "bucket")
             .groupBy("cell").agg(F.min_by(F.struct("bucket", "shard_bytes"), "depth").alias("__found")), "directory")
-        joined = pending.withColumn("cell", _prefix(depth + _STEP)).join(directory, "cell", "left").drop("cell")
+        joined = pending.withColumn("__cell", _prefix(depth + _STEP)).join(
+            directory.withColumnRenamed("cell", "__cell"), "__cell", "left").drop("__cell")
         found = joined.where("__found is not null").select(
             *[F.col(f"`{c}`") for c in kept], "bytes", F.col("__found.bucket").alias("shard"), "__found.shard_bytes")
         done = found if done is None else done.unionByName(found)
