@@ -21,6 +21,18 @@ ORDER_CASES = [
     ('{"orderId":12,"eventType":"RAISED","customerId":true}', None, ("12", "RAISED", "true"), False),
     ('{"orderId":"\\u00e9t\\u00e9 ","eventType":"RAISED","customerId":" C1"}', None,
      ("été ", "RAISED", " C1"), False),
+    ('{"orderId":12.50,"eventType":"UPDATED","customerId":1.0}', None, ("12.50", "UPDATED", "1.0"), False),
+    ('{"orderId":1e5 , "customerId":-0.10E+2}', None, ("1e5", None, "-0.10E+2"), False),
+    ('{"orderId":123456789012345678901234567890123456789012,"x":[1,-2,{"y":3}]}', None,
+     ("123456789012345678901234567890123456789012", None, None), False),
+    ('{"customerId":"a","x":1,"x":2}', None, (None, None, "a"), False),
+    ('{"customerId":"a","customerId":7}', None, (None, None, "7"), False),
+    ('{"x":"say \\"customerId\\":5, 6","customerId":"5: 6","orderId":1}', None, ("1", None, "5: 6"), False),
+    ('{"orderId":01}', "not_json", None, False),
+    ('{"orderId":1.}', "not_json", None, False),
+    ('{"x":1,2:3}', "not_json", None, False),
+    ('{"x":1,"y":-}', "not_json", None, False),
+    ('{"x":' + "[1," * 40 + "2" + "]" * 40 + ',"y":"' + "a1 \\n" * 3000 + '","orderId":4}', None, ("4", None, None), False),
     (None, None, (None, None, None), True),
     ("null", None, (None, None, None), True),
     ("  null\n", None, (None, None, None), True),

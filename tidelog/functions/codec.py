@@ -9,9 +9,9 @@ Rules:
 - a NULL value, or the JSON text ``null`` (white space around it allowed), is a
   tombstone; its fields are NULL;
 - otherwise the value must be a UTF-8 JSON object; a field that is absent or
-  JSON null gives NULL; a number or boolean gives its JSON text; text is kept
-  verbatim (no trimming, case change or normalisation); unknown fields are
-  ignored;
+  JSON null gives NULL; a number or boolean gives its JSON text as it stands
+  (``12.50``, ``1e5``); text is kept verbatim (no trimming, case change or
+  normalisation); unknown fields are ignored; of a repeated field the last counts;
 - reasons, first match wins: ``invalid_utf8``, ``blank`` (empty or white
   space only), ``not_json``, ``not_object`` (array, string, number or
   boolean), ``bad_field`` (an object or array in a declared field) and
@@ -32,6 +32,18 @@ REASONS = ("invalid_utf8", "blank", "not_json", "not_object", "bad_field", "bad_
 # first element of an array that must end with this mark right behind it.
 _PARSED, _END = "_json", "#end#"
 
+# A JSON number that is a value, behind everything since the number before it.  Parsing
+# would turn 12.50 into 12.5, so numbers are quoted first.  What isn't a valid number
+# stays as it is, and fails to parse.
+_NUMBER = (r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+           r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+(?:[,\]}]|$))")
+_ALLOW_REPEATED = "spark.sql.variant.allowDuplicateKeys"
+
+
+def _numbers_quoted(text: Column) -> Column:
+    """JSON text with its numbers as strings; most payloads have none and are left alone."""
+    return F.when(text.rlike(r":\s*-?[0-9]"), F.regexp_replace(text, _NUMBER, '$1"$2"')).otherwise(text)
+
 
 def _field_type(name: str) -> Column:
     return F.schema_of_variant(F.variant_get(F.col(_PARSED), f"$[0].{name}", "variant"))
@@ -41,23 +53,24 @@ def _field_text(name: str) -> Column:
     return F.try_variant_get(F.col(_PARSED), f"$[0].{name}", "string")
 
 
-def decode(raw: DataFrame, spec: RecordSpec) -> DataFrame:
-    """Decode envelope rows into typed rows with a `reason` column (NULL when valid).
-
-    Output columns: topic, partition, offset, timestamp, key (UTF-8 text), value
-    (raw bytes, kept for the rejected set), tombstone, the spec's fields, reason.
-    """
+def _parsed(raw: DataFrame) -> DataFrame:
+    """Envelope rows with their value's text and parsed JSON."""
+    raw.sparkSession.conf.set(_ALLOW_REPEATED, "true")
     text = F.col("value").cast("string")
     # The parse runs inside a one-row generator: filters on the decoded columns
     # then cannot be pushed below it, which would inline (and repeat) the parse
     # in every condition that reads it.  Each value is parsed exactly once.
-    parsed = raw.select(
+    return raw.select(
         "topic", "partition", "offset", "timestamp",
         F.col("key").cast("string").alias("key"),
         "value",
         F.inline(F.array(F.struct(text.alias("_text"), F.try_parse_json(
-            F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))).alias(_PARSED)))),
+            F.concat(F.lit("["), _numbers_quoted(text), F.lit(f',"{_END}"]'))).alias(_PARSED)))),
     )
+
+
+def _judged(spec: RecordSpec) -> tuple[Column, Column]:
+    """Of a parsed row, whether it is a tombstone, and the reason to reject it as a record of `spec`."""
     is_null_value = F.col("value").isNull()
     complete = F.coalesce(
         (F.try_variant_get(F.col(_PARSED), "$[1]", "string") == _END)
@@ -84,8 +97,18 @@ def decode(raw: DataFrame, spec: RecordSpec) -> DataFrame:
         .when(bad_field, "bad_field")
         .when(bad_enum, "bad_enum")
     )
+    return tombstone, reason
+
+
+def decode(raw: DataFrame, spec: RecordSpec) -> DataFrame:
+    """Decode envelope rows into typed rows with a `reason` column (NULL when valid).
+
+    Output columns: topic, partition, offset, timestamp, key (UTF-8 text), value
+    (raw bytes, kept for the rejected set), tombstone, the spec's fields, reason.
+    """
+    tombstone, reason = _judged(spec)
     fields = [F.when(~tombstone, _field_text(f)).alias(f) for f in spec.fields]
-    return parsed.select(
+    return _parsed(raw).select(
         "topic", "partition", "offset", "timestamp", "key", "value",
         tombstone.alias("tombstone"), *fields, reason.alias("reason"),
     )
@@ -113,3 +136,14 @@ def encode_json(*fields: str) -> Column:
     Strings are escaped as JSON requires; other characters stay raw UTF-8.
     """
     return F.to_json(F.struct(*[F.col(f) for f in fields]), {"ignoreNullFields": "false"})
+
+
+def inspect(raw: DataFrame, specs: dict[str, RecordSpec]) -> DataFrame:
+    """Envelope rows of several topics, unchanged, with the reason to reject each (NULL when
+    valid) and whether it is an order raised.  Each value is parsed once, by its topic's spec."""
+    reason = F.lit(None).cast("string")
+    for topic, spec in specs.items():
+        reason = F.when(F.col("topic") == topic, _judged(spec)[1]).otherwise(reason)
+    raised = F.coalesce(_field_text("eventType") == "RAISED", F.lit(False))
+    return _parsed(raw).select("topic", "partition", "offset", "timestamp", "key", "value", reason.alias("reason"),
+                               raised.alias("raised"))
