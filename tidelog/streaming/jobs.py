@@ -15,11 +15,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions import codec
 from tidelog.operators import processor
+from tidelog.plans import inputs
+from tidelog.plans.customer_jobs import customer_versions_of
+from tidelog.plans.order_jobs import SEED_CUT
 from tidelog.schemas import CUSTOMER, LOGIN, ORDER, TABLES, CUSTOMER_TOPIC, LOGIN_TOPIC, ORDER_TOPIC, RecordSpec
 from tidelog.session import new_work_path
 from tidelog.sources import logs
@@ -36,12 +39,13 @@ def _source(data_dir: str, topic: str) -> str:
     return logs.table_path(data_dir, TABLES[topic])
 
 
-def _log(spark: SparkSession, source: str | DataFrame, max_files: int | None) -> DataFrame:
+def log_stream(spark: SparkSession, source: str | DataFrame, max_files: int | None) -> DataFrame:
+    """A source of the streaming jobs: a stream as it is, or a log folder read as one."""
     return source if isinstance(source, DataFrame) else logs.read_log_stream(spark, source, max_files)
 
 
 def _stream(spark, source, spec, max_files):
-    return codec.decoded(_log(spark, source, max_files), spec)
+    return codec.decoded(log_stream(spark, source, max_files), spec)
 
 
 def _folders(spark, name):
@@ -69,7 +73,7 @@ def run_log_scan(spark: SparkSession, sources: list[str | DataFrame], output: st
                  max_files: int | None = None) -> None:
     """The logs read as streams from their earliest record, each record once: the
     stream form of the log scan (topic, partition, offset, key text, value, timestamp)."""
-    scan = reduce(DataFrame.unionByName, [_log(spark, source, max_files) for source in sources])
+    scan = reduce(DataFrame.unionByName, [log_stream(spark, source, max_files) for source in sources])
     stateful.run_to_end(first_deliveries(scan), output, checkpoint)
 
 
@@ -78,7 +82,7 @@ def run_quarantine(spark: SparkSession, source: str | DataFrame, spec: RecordSpe
     """Append the malformed records of a log to `output`, unchanged, with their reason.
 
     The other jobs skip these records; this one runs beside them."""
-    stateful.run_to_end(codec.rejected(_log(spark, source, max_files), spec), output, checkpoint)
+    stateful.run_to_end(codec.rejected(log_stream(spark, source, max_files), spec), output, checkpoint)
 
 
 # -- Logins -----------------------------------------------------------------
@@ -109,7 +113,7 @@ def run_hot_login_users(spark: SparkSession, source: str | DataFrame, summary_di
     """
     from tidelog.operators import sketch
 
-    first = first_deliveries(_log(spark, source, max_files))
+    first = first_deliveries(log_stream(spark, source, max_files))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         counted = codec.decoded(batch, LOGIN).filter(F.col("key").isNotNull() & ~F.col("tombstone"))
@@ -133,17 +137,19 @@ def run_hot_login_users(spark: SparkSession, source: str | DataFrame, summary_di
 
 
 def run_login_count_events(spark: SparkSession, source: str | DataFrame, output: str | stateful.Sink, checkpoint: str,
-                           max_files: int | None = None, seed: DataFrame | None = None) -> None:
+                           max_files: int | None = None, seed: DataFrame | None = None, each_once: bool = False) -> None:
     """One row per counted login with the user's running total and latest time, as
     login-count records: userId, partition, offset, count, timestamp, and the output
     topic's key and JSON value.
 
-    `seed` (key, count) starts users from saved totals."""
+    `seed` (key, count) starts users from saved totals.  A source that delivers
+    `each_once` spares the state that tells re-deliveries."""
     init = None
     if seed is not None:
         init = seed.select("key", F.col("count").cast("long").alias("count"),
                            F.lit(None).cast("long").alias("max_ts_us"))
-    counted = stateful.process_stream(_once(counted_login_stream(spark, source, max_files)),
+    logins = counted_login_stream(spark, source, max_files)
+    counted = stateful.process_stream(logins if each_once else _once(logins),
                                       processor.RunningCountProcessor("each"), initial_state=init)
     out = counted.select(F.col("key").alias("userId"), "partition", "offset", "count",
                          F.timestamp_micros("ts_us").alias("timestamp"))
@@ -281,7 +287,8 @@ def customer_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_stream(spark: SparkSession, customer_source: str | DataFrame, order_source: str | DataFrame,
-                  raised_only: bool, max_files: int | None = None, seed: DataFrame | None = None) -> DataFrame:
+                  raised_only: bool, max_files: int | None = None, seed: DataFrame | None = None,
+                  each_once: bool = False) -> DataFrame:
     if not isinstance(customer_source, DataFrame):
         # All customer records there are come with the first orders, so that no order misses a version from before its
         # time.  A customer's versions are held in memory anyway, as state.
@@ -291,8 +298,9 @@ def lookup_stream(spark: SparkSession, customer_source: str | DataFrame, order_s
         ~F.col("tombstone") & F.col("customerId").isNotNull())
     if raised_only:
         orders = orders.filter((F.col("eventType") == "RAISED") & F.col("orderId").isNotNull())
-    # Orders may arrive in any order, so a re-delivery is known only by its own position, kept in state.
-    orders = orders.dropDuplicates(["partition", "offset"])
+    if not each_once:
+        # Orders may arrive in any order, so a re-delivery is known only by its own position, kept in state.
+        orders = orders.dropDuplicates(["partition", "offset"])
     unioned = lookup.lookup_input(customers, orders, F.col("customerId"))
     return stateful.process_stream(unioned, lookup.CustomerLookupProcessor(),
                                    initial_state=None if seed is None else lookup.seed_state(seed))
@@ -300,13 +308,14 @@ def lookup_stream(spark: SparkSession, customer_source: str | DataFrame, order_s
 
 def run_display_orders(spark: SparkSession, customer_source: str | DataFrame, order_source: str | DataFrame,
                        output: str | stateful.Sink, checkpoint: str, max_files: int | None = None,
-                       seed: DataFrame | None = None) -> None:
+                       seed: DataFrame | None = None, each_once: bool = False) -> None:
     """The display-order job as a stream: display rows appended to `output`, with the
     output topic's key and JSON value.
 
     `seed` (key, customerId, customerName) is the customer table that a new
-    checkpoint starts from, such as one exported from an earlier run."""
-    rows = lookup_stream(spark, customer_source, order_source, True, max_files, seed)
+    checkpoint starts from, such as one exported from an earlier run.  A source that
+    delivers `each_once` spares the state that tells re-deliveries."""
+    rows = lookup_stream(spark, customer_source, order_source, True, max_files, seed, each_once)
     keyed = rows.withColumn("key", F.col("orderId")).withColumn("value", codec.encode_json("orderId", "customerName"))
     stateful.run_to_end(keyed, output, checkpoint)
 
@@ -340,3 +349,30 @@ def customer_state_export(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_path(spark, "customer-state")
     state.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def display_orders_seeded_stream(spark: SparkSession, data_dir: str, cut: str = SEED_CUT) -> DataFrame:
+    """Move the streaming display job to a new checkpoint at `cut` without losing a row.
+
+    A first run handles the orders before the cut and the customer records in effect
+    by then.  Its customer state is exported as a table, from which a second run
+    with a checkpoint of its own starts; it reads only what is left of both logs.
+    Returns the rows of the second run."""
+    at, positions = F.lit(cut).cast("timestamp"), new_work_path(spark, "customer-records-before-cut")
+    (customer_versions_of(inputs.customers(spark, data_dir)).where(F.col("valid_from") < at)
+        .select("partition", "offset").write.parquet(positions))
+    earlier = spark.read.parquet(positions)
+
+    def run(customers: str, orders: Column, seed: DataFrame | None) -> tuple[str, str]:
+        out, ck = _folders(spark, "display-orders-moved")
+        run_display_orders(
+            spark, logs.read_log_stream(spark, _source(data_dir, CUSTOMER_TOPIC), max_bytes_per_trigger=None).join(
+                earlier, ["partition", "offset"], customers),
+            logs.read_log_stream(spark, _source(data_dir, ORDER_TOPIC)).where(orders), out, ck, seed=seed)
+        return out, ck
+
+    _, checkpoint = run("left_semi", F.col("timestamp") < at, None)
+    table = new_work_path(spark, "customer-state-at-cut")
+    lookup.customer_state_columns(stateful.read_state(spark, checkpoint)).write.parquet(table)
+    out, _ = run("left_anti", F.col("timestamp") >= at, spark.read.parquet(table))
+    return spark.read.parquet(out).select("order_partition", "order_offset", "orderId", "customerName", "timestamp")
