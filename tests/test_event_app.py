@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same, make_log, spark_rows, write_tables
 from test_worked_examples import CUSTOMERS, LOGINS, ORDERS
-from tidelog.plans import log_jobs, login_jobs, order_jobs
+from tidelog import session
+from tidelog.plans import log_jobs, login_jobs, order_jobs, topic_jobs
 from tidelog.plans import reference_sql as R
 from tidelog.schemas import CUSTOMER_TOPIC, LOGIN_TOPIC, ORDER_TOPIC
+from tidelog.sources import logs
 from tidelog.sources.topic_log import TopicLog
 from tidelog.streaming import app, jobs
 
@@ -93,6 +95,26 @@ def test_malformed_records_stream_equals_the_batch_jobs(spark, request, data):
         assert spark_rows(found.where(F.col("topic") == topic).select(rows.columns)) == spark_rows(rows)
 
 
+@pytest.mark.parametrize("data", ["sf_small", "odd_dir"])
+@pytest.mark.parametrize(("job", "sql", "topic"), [
+    (topic_jobs.write_display_orders, R.DISPLAY_ORDERS_SQL, "display-order-events-v1"),
+    (topic_jobs.write_login_count_events, R.LOGIN_COUNT_EVENTS_SQL, "login-count-events-v1"),
+    (topic_jobs.write_login_count_events_processor, R.LOGIN_COUNT_EVENTS_PROCESSOR_SQL, "login-count-events-v1")])
+def test_batch_jobs_write_their_topic(spark, request, monkeypatch, data, job, sql, topic):
+    folder, paths = request.getfixturevalue(data), {}
+    monkeypatch.setattr(topic_jobs, "new_work_path", lambda s, name: paths.setdefault(name, session.new_work_path(s, name)))
+    rows = job(spark, folder)
+    assert_same(rows, folder, sql)
+    records = logs.read_log(spark, paths[topic]).collect()
+    assert len({(r.partition, r.offset) for r in records}) == len(records) == rows.count()
+    last: dict[bytes, int] = {}
+    for r in sorted(records, key=lambda r: r.offset) if topic.startswith("login") else []:
+        count = json.loads(r.value)["count"]
+        assert count == last.get(bytes(r.key), 0) + 1
+        last[bytes(r.key)] = count
+    assert spark.read.parquet(paths["malformed-records"]).where("reason is null").count() == 0
+
+
 def test_display_orders_from_a_moved_checkpoint(spark, sf_small):
     assert_same(jobs.display_orders_seeded_stream(spark, sf_small), sf_small, R.DISPLAY_ORDERS_SEEDED_SQL)
 

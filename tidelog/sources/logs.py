@@ -130,13 +130,14 @@ def next_offset(spark: SparkSession, path: str) -> int:
 
 
 def to_envelope(df: DataFrame, topic: str, key: str = "key", value: str = "value", timestamp: str = "timestamp",
-                num_partitions: int | None = None, ties: tuple[str, ...] = (), first_offset: int = 0) -> DataFrame:
+                num_partitions: int | None = None, ties: tuple[str, ...] = (), first_offset: int = 0,
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """Shape keyed rows as log records of `topic`.
 
     Records go to one of `num_partitions` log partitions by a hash of the key
     (partition 0 when not given).  Offsets start at `first_offset` and rise with
     time within a key, then with the columns in `ties`, so a table built from the
-    log keeps each key's newest record.
+    log keeps each key's newest record.  Columns in `keep` stay beside the envelope's.
     """
     part = (F.pmod(F.xxhash64(F.col(key)), F.lit(num_partitions)).cast("int") if num_partitions
             else F.lit(0))
@@ -148,6 +149,7 @@ def to_envelope(df: DataFrame, topic: str, key: str = "key", value: str = "value
         (F.monotonically_increasing_id() + F.lit(first_offset).cast("long")).alias("offset"),
         F.col(timestamp).cast("timestamp").alias("timestamp"),
         F.lit(0).alias("timestampType"),
+        *keep,
     )
 
 
