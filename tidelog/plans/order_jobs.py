@@ -181,13 +181,10 @@ def lost_display_orders(spark: SparkSession, data_dir: str, lost_at: str = STATE
 def seeded_versions(vers: DataFrame, seed: DataFrame, cut) -> DataFrame:
     """Versions of a job started at `cut` from a saved table: the seed rows, in force
     from the start, followed by the log's versions taking effect from `cut` on."""
-    after = vers.filter(F.col("valid_from") >= cut)
-    first_after = after.groupBy("key").agg(F.min("valid_from").alias("_next"))
-    seeded = seed.join(first_after, "key", "left").select(
-        "key", F.lit(False).alias("deleted"), *VALUES,
-        F.lit(None).cast("timestamp").alias("valid_from"), F.col("_next").alias("valid_to"))
-    return after.select("key", "deleted", *VALUES, "valid_from", "valid_to").unionByName(
-        seeded.withColumn("valid_from", F.lit("0001-01-01T00:00:00Z").cast("timestamp")))
+    after = vers.filter(F.col("valid_from") >= cut).select("key", "version", "deleted", *VALUES, "valid_from")
+    return after.unionByName(seed.select(
+        "key", F.lit(0).alias("version"), F.lit(False).alias("deleted"), *VALUES,
+        F.lit("0001-01-01T00:00:00Z").cast("timestamp").alias("valid_from")))
 
 
 def display_orders_seeded(spark: SparkSession, data_dir: str, cut: str = SEED_CUT) -> DataFrame:
