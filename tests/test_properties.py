@@ -80,6 +80,40 @@ def test_display_orders_match_model(spark, customers, orders):
     assert got == _model(cust_rows, orders)
 
 
+def _revisions_model(customers, orders):
+    """Per order, what it shows at its own time and after each later record of its customer."""
+    by_key = {}
+    for part, off, t, key, kind, name in sorted(customers, key=lambda r: (r[0], r[1])):
+        if key is not None and kind != "malformed":
+            recs = by_key.setdefault(key, [])
+            recs.append((max(t, recs[-1][0]) if recs else t, None if kind == "tombstone" else (None if kind == "null_name" else name,)))
+    out = []
+    for off, (t, cust, raised) in enumerate(orders):
+        recs = by_key.get(cust, []) if raised else []
+        before = [shown for since, shown in recs if since <= t]
+        now, n = None, 0
+        for since, shown in [(t, before[-1] if before else None), *[r for r in recs if r[0] > t]]:
+            if shown != now:
+                n, now = n + 1, shown
+                out.append((off, n, shown[0] if shown else None, shown is None, since))
+    return sorted(out, key=repr)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(customer_record, min_size=1, max_size=40), st.lists(order_record, min_size=1, max_size=20))
+def test_display_order_revisions_match_model(spark, customers, orders):
+    cust_rows = [(p, n, *rest) for n, (p, *rest) in enumerate(customers)]
+    frames = [make_log(spark, [(off, t, key, _value(kind, name)) for p, off, t, key, kind, name in cust_rows if p == part],
+                       "customer-events-v1", partition=part) for part in (0, 1)]
+    order_df = make_log(spark, [
+        (i, t, f"o{i}", json.dumps({"orderId": f"o{i}", "customerId": c, "eventType": "RAISED" if raised else "UPDATED"}))
+        for i, (t, c, raised) in enumerate(orders)], "order-events-v1")
+    folder = write_tables(tempfile.mkdtemp(prefix="tidelog-prop-"), customer_events=frames[0].union(frames[1]), order_events=order_df)
+    got = order_jobs.display_order_revisions(spark, folder).selectExpr(
+        "order_offset", "revision", "customerName", "removed", "unix_seconds(shown_from) as since")
+    assert sorted(map(tuple, got.collect()), key=repr) == _revisions_model(cust_rows, orders)
+
+
 login_record = st.tuples(
     st.sampled_from([0, 1]),                        # log partition
     st.integers(0, 50),                             # timestamp (seconds)

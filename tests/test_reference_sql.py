@@ -45,6 +45,7 @@ PAIRS = {
     "encode_display_orders": (order_jobs.encode_display_orders, R.ENCODE_DISPLAY_ORDERS_SQL),
     "log_roundtrip": (order_jobs.log_roundtrip, R.LOG_ROUNDTRIP_SQL),
     "display_order_table": (order_jobs.display_order_table, R.DISPLAY_ORDER_TABLE_SQL),
+    "display_order_revisions": (order_jobs.display_order_revisions, R.DISPLAY_ORDER_REVISIONS_SQL),
     "tap_metrics": (order_jobs.tap_metrics, R.TAP_METRICS_SQL),
     "stale_display_orders": (order_jobs.stale_display_orders, R.STALE_DISPLAY_ORDERS_SQL),
     "unmatched_orders": (order_jobs.unmatched_orders, R.UNMATCHED_ORDERS_SQL),

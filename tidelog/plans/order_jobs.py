@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions import codec
-from tidelog.operators import asof, offsets, records, tables
+from tidelog.operators import asof, offsets, records, revisions, tables
 from tidelog.plans import inputs
 from tidelog.plans.customer_jobs import VALUES, customer_versions_of
 from tidelog.schemas import DISPLAY_GROUP, DISPLAY_ORDER_TOPIC, ORDER, ORDER_TOPIC
@@ -150,6 +150,18 @@ def stale_display_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         "current_name", "status")
 
 
+def display_order_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display rows kept right: a new row whenever what a raised order shows changes, be it
+    by a rename, a delete, or a customer that comes only after the order."""
+    history = new_work_path(spark, "customer-versions")
+    customer_versions_of(inputs.customers(spark, data_dir)).write.parquet(history)
+    raised = distinct_orders(spark, data_dir).filter(
+        is_raised() & F.col("orderId").isNotNull() & F.col("customerId").isNotNull()).select(
+        F.col("partition").alias("order_partition"), F.col("offset").alias("order_offset"), "orderId", "customerId", "timestamp")
+    return revisions.revised(raised, spark.read.parquet(history), "customerId", "timestamp", "customerName").select(
+        "order_partition", "order_offset", "revision", "orderId", "customerName", "removed", "shown_from")
+
+
 def display_order_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The display output as a table: the latest display row per order id."""
     last = F.max_by(F.struct("customerName", "timestamp"),

@@ -316,6 +316,25 @@ SELECT d.order_partition, d.order_offset, d.orderId, d.customerId, d.customerNam
 FROM display d JOIN cust_table t ON t."key" = d.customerId
 WHERE t.tombstone OR d.customerName IS DISTINCT FROM t.customerName"""
 
+DISPLAY_ORDER_REVISIONS_SQL = _with(ORDER_MATCH) + """,
+raised AS (SELECT * FROM ord_match WHERE eventType = 'RAISED' AND orderId IS NOT NULL),
+shown AS (
+  SELECT order_partition, order_offset, orderId, -1 AS cp, -1 AS co, c_seen > 0 AND NOT c_tombstone AS up,
+         c_name AS name, "timestamp" AS shown_from
+  FROM raised
+  UNION ALL
+  SELECT o.order_partition, o.order_offset, o.orderId, c."partition", c."offset", NOT c.tombstone, c.customerName, c.eff
+  FROM raised o JOIN cust_eff c ON c."key" = o.customerId AND c.eff > o."timestamp"
+),
+steps AS (
+  SELECT *, lag(up, 1, false) OVER w AS was_up, lag(name) OVER w AS was
+  FROM shown WINDOW w AS (PARTITION BY order_partition, order_offset ORDER BY cp, co)
+)
+SELECT order_partition, order_offset,
+       CAST(row_number() OVER (PARTITION BY order_partition, order_offset ORDER BY cp, co) AS INTEGER) AS revision,
+       orderId, CASE WHEN up THEN name END AS customerName, NOT up AS removed, shown_from
+FROM steps WHERE up <> was_up OR (up AND name IS DISTINCT FROM was)"""
+
 UNMATCHED_ORDERS_SQL = _with(ORDER_MATCH) + """
 SELECT order_partition, order_offset, orderId, customerId,
        CASE WHEN c_seen = 0 THEN 'not_yet_seen' ELSE 'deleted' END AS reason
