@@ -16,7 +16,7 @@ from tidelog.plans import reference_sql as R
 from tidelog.schemas import CUSTOMER_TOPIC, LOGIN_TOPIC, ORDER_TOPIC
 from tidelog.sources import logs
 from tidelog.sources.topic_log import TopicLog
-from tidelog.streaming import app, jobs
+from tidelog.streaming import app, jobs, stateful
 
 
 def check_topics(records, display, logins):
@@ -145,3 +145,26 @@ def test_a_batch_written_twice_leaves_one_copy(spark, monkeypatch):
         assert sorted(r.offset for r in found if r.partition == p) == list(range(sum(r.partition == p for r in found)))
     first = sorted((r for r in found if r.n < 40 and r.key == "k1"), key=lambda r: r.offset)
     assert [r.n for r in first] == sorted((r.n for r in first), reverse=True)
+
+
+def test_fold_with_small_state(spark):
+    base = tempfile.mkdtemp(prefix="tidelog-fold-")
+    # Two log partitions in order, interleaved over three micro-batches.
+    batches = [[(0, 0), (0, 3), (1, 5)], [(1, 6), (1, 9), (0, 4)], [(0, 7), (1, 11)]]
+    for i, batch in enumerate(batches):
+        frames = [make_log(spark, [(o, o, "a", '{"userId":"a"}') for q, o in batch if q == p], "login-events-v1", p) for p in (0, 1)]
+        frames[0].union(frames[1]).coalesce(1).write.parquet(f"{base}/log/slice-{i}")
+    jobs.run_login_fold(spark, f"{base}/log", f"{base}/out", f"{base}/ck", max_files=1, each_once=True)
+    acc = 0
+    for _, offset in sorted(x for batch in batches for x in batch):
+        acc = (acc * 31 + offset) % 1000003
+    assert [r.folded for r in jobs.latest_per_key(spark.read.parquet(f"{base}/out"), "folded").collect()] == [acc]
+    state = stateful.read_state(spark, f"{base}/ck").collect()
+    assert {p: (last, n) for p, (last, _, _, n) in json.loads(state[0].partitions).items()} == {"0": (7, 4), "1": (11, 4)}
+    make_log(spark, [(8, 8, "a", '{"userId":"a"}')], "login-events-v1", 1).write.parquet(f"{base}/log/slice-3")
+    with pytest.raises(Exception, match="arrived after offset 11"):
+        jobs.run_login_fold(spark, f"{base}/log", f"{base}/out", f"{base}/ck", max_files=1, each_once=True)
+
+
+def test_fold_stream_equals_the_batch_job(spark, sf_small):
+    assert_same(app.login_fold_stream(spark, sf_small), sf_small, R.LOGIN_FOLD_SQL)

@@ -324,6 +324,35 @@ class AffineFoldProcessor(KeyedProcessor):
         return (json.dumps(both.tolist()),), pd.DataFrame({"key": [key], "folded": [acc], "records": [len(first)]})
 
 
+class OrderedFoldProcessor(AffineFoldProcessor):
+    """The same fold in a state that doesn't grow with the records: for each log partition
+    the last offset, and the records so far as one map acc -> acc * m + v.
+
+    Needs each record once, and every log partition in order of its offsets; the
+    partitions may interleave.  A record that comes too late can't take its place any
+    more, so it stops the job instead of giving a wrong value.
+    """
+
+    state_schema = "partitions string"
+
+    def process(self, key, rows, state):
+        held = {int(p): f for p, f in json.loads(state[0]).items()} if state else {}
+        partition, offset = rows["partition"].to_numpy(), rows["offset"].to_numpy()
+        value = rows[self.value].to_numpy().astype("int64") % self.p
+        for part in np.unique(partition).tolist():
+            own = partition == part
+            last, m, v, n = held.get(part, (-1, 1, 0, 0))
+            if offset[own][0] <= last:
+                raise ValueError(f"offset {offset[own][0]} of log partition {part} arrived after offset {last}")
+            powers = self._powers(int(own.sum()) + 1)[::-1]
+            held[part] = (int(offset[own][-1]), m * int(powers[0]) % self.p,
+                          int((v * int(powers[0]) + (value[own] * powers[1:] % self.p).sum()) % self.p), n + int(own.sum()))
+        acc = self.initial
+        for part in sorted(held):
+            acc = (acc * held[part][1] + held[part][2]) % self.p
+        return (json.dumps(held),), pd.DataFrame({"key": [key], "folded": [acc], "records": [sum(f[3] for f in held.values())]})
+
+
 def _plain(v):
     return v.item() if hasattr(v, "item") else v
 

@@ -166,9 +166,13 @@ def run_login_processor(spark: SparkSession, source: str | DataFrame, output: st
 
 
 def run_login_fold(spark: SparkSession, source: str | DataFrame, output: str | stateful.Sink, checkpoint: str,
-                   max_files: int | None = None) -> None:
-    """Per user and micro-batch, the fold value so far and how many logins it covers."""
-    proc = processor.AffineFoldProcessor("offset", FOLD_MULTIPLIER, FOLD_MODULUS, FOLD_INITIAL)
+                   max_files: int | None = None, each_once: bool = False) -> None:
+    """Per user and micro-batch, the fold value so far and how many logins it covers.
+
+    A source that delivers `each_once`, and each log partition in order, needs only a
+    small state per user; any other has all logins of a user as state."""
+    fold = processor.OrderedFoldProcessor if each_once else processor.AffineFoldProcessor
+    proc = fold("offset", FOLD_MULTIPLIER, FOLD_MODULUS, FOLD_INITIAL)
     stateful.run_to_end(stateful.process_stream(counted_login_stream(spark, source, max_files), proc),
                         output, checkpoint)
 
@@ -216,13 +220,6 @@ def login_count_events_processor_stream(spark: SparkSession, data_dir: str) -> D
     return rows.withColumn("value", codec.encode_json("userId", "count"))
 
 
-def login_fold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ordered per-user fold kept as streaming state; the latest value per user."""
-    out, ck = _folders(spark, "login-fold")
-    run_login_fold(spark, _source(data_dir, LOGIN_TOPIC), out, ck)
-    return latest_per_key(spark.read.parquet(out), "folded").withColumnRenamed("key", "userId")
-
-
 def login_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user totals kept current as a stream; the latest total per user."""
     out, ck = _folders(spark, "login-counts")
