@@ -64,9 +64,8 @@ def test_sizing_scales_with_input():
     assert large["spark.sql.files.maxPartitionBytes"] == str(512 << 20)
 
 
-def test_resumed_jobs_filter_the_log_before_shuffling_it(spark, sf_small):
-    for job in (order_jobs.display_orders_from_commits, login_jobs.login_counts_at_commits):
-        plan = job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
-        lines = plan.splitlines()
-        parsed = min(i for i, line in enumerate(lines) if "Generate" in line and "inline" in line)
-        assert any("committed_offset" in line and line.lstrip(" :+-").startswith("Filter") for line in lines[parsed:])
+def test_resumed_jobs_read_only_their_part_of_the_log(spark, sf_small):
+    for job, bound in ((order_jobs.display_orders_from_commits, "GreaterThanOrEqual(offset,"),
+                       (login_jobs.login_counts_at_commits, "LessThan(offset,")):
+        plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+        assert any("PushedFilters" in line and bound in line for line in plan.splitlines())

@@ -56,3 +56,17 @@ def test_appended_records_have_offsets_of_their_own_that_follow_time(spark, sf_s
         F.max_by(F.get_json_object(F.col("value").cast("string"), "$.customerName"), "offset").alias("name"))
     table = order_jobs.display_order_table(spark, sf_small).select("orderId", "customerName")
     assert sorted(map(tuple, newest.collect()), key=str) == sorted(map(tuple, table.collect()), key=str)
+
+
+def test_tables_are_compared_by_buckets_first(spark):
+    from tidelog.operators import recovery
+
+    rows = [(f"k{i}", None if i % 3 == 0 else "a", None if i % 3 == 1 else "a") for i in range(2000)]
+    schema = "key string, x string, y string"
+    table = spark.createDataFrame(rows, schema)
+    assert recovery.differing_buckets(table, table.repartition(5), ["x", "y"]).count() == 0
+    # A value that moves between columns, a missing key and an additional one.
+    other = spark.createDataFrame([("k0", "a", None), *rows[2:], ("new", "b", "b")], schema)
+    assert 0 < recovery.differing_buckets(table, other, ["x", "y"]).count() <= 3
+    assert {(r.key, r.status) for r in recovery.diff_tables(table, other, ["x", "y"], "x").collect()} == {
+        ("k0", "stale"), ("k1", "missing"), ("new", "extra")}

@@ -2,14 +2,14 @@
 
 A consumer group commits, per topic partition, the next offset it would read.
 Commits can repeat and can move backwards (a rewind); the effective one is the
-latest by commit time (larger offset on a tie).  The effective-commit table has
-one row per (group, topic, partition), so its size is bounded by the number of
-topic partitions, which is why it is broadcast to the log scans below.
+latest by commit time (larger offset on a tie).  There is one for each partition of
+a topic at most, so a resumed job states them as conditions on partition and offset:
+files and row groups that hold only other records are then never read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,21 +32,31 @@ def group_positions(commits: DataFrame, group_id: str, topic: str) -> DataFrame:
         (F.col("group_id") == group_id) & (F.col("topic") == topic)).select("partition", "committed_offset")
 
 
+def _any_of(conditions: list[Column]) -> Column:
+    """Whether any condition holds, as a balanced tree that stays flat for many partitions."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:])
+
+
 def before_commits(log: DataFrame, positions: DataFrame) -> DataFrame:
     """Records the group had already consumed: offset below its partition's commit.
     Partitions without a commit contribute nothing."""
-    return (log.join(F.broadcast(positions), "partition")
-               .filter(F.col("offset") < F.col("committed_offset")).drop("committed_offset"))
+    return log.filter(_any_of([(F.col("partition") == r.partition) & (F.col("offset") < r.committed_offset)
+                               for r in positions.collect()]))
 
 
 def from_commits(log: DataFrame, positions: DataFrame, offset_col: str = "offset",
                  partition_col: str = "partition") -> DataFrame:
     """Records a restart would read: offset at or after its partition's commit, and
     every record of a partition without a commit."""
-    pos = positions.withColumnRenamed("partition", "_cp")
-    return (log.join(F.broadcast(pos), F.col(partition_col) == F.col("_cp"), "left")
-               .filter(F.col("committed_offset").isNull() | (F.col(offset_col) >= F.col("committed_offset")))
-               .drop("_cp", "committed_offset"))
+    commits = positions.collect()
+    if not commits:
+        return log
+    partition = F.col(partition_col)
+    return log.filter(_any_of([~partition.isin([r.partition for r in commits]), *[
+        (partition == r.partition) & (F.col(offset_col) >= r.committed_offset) for r in commits]]))
 
 
 def consumer_lag(logs: DataFrame, commits: DataFrame) -> DataFrame:

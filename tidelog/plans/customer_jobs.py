@@ -50,13 +50,15 @@ def customer_table_at_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table the display app held when it stopped: the log up to its
     committed offsets."""
     pos = offsets.group_positions(inputs.offset_commits(spark, data_dir), DISPLAY_GROUP, CUSTOMER_TOPIC)
-    consumed = offsets.before_commits(inputs.customers(spark, data_dir), pos)
+    consumed = inputs.decoded(spark, data_dir, CUSTOMER_TOPIC, lambda log: offsets.before_commits(log, pos))
     return customer_table_of(consumed)
 
 
 def customer_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys where the saved customer table and the table rebuilt from the log disagree."""
-    rebuilt = customer_table(spark, data_dir)
+    path = new_work_path(spark, "customer-table")
+    customer_table(spark, data_dir).write.parquet(path)
+    rebuilt = spark.read.parquet(path)
     stored = inputs.customer_store(spark, data_dir)
     return recovery.diff_tables(rebuilt, stored, VALUES, "customerName")
 
