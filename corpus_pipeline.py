@@ -21,14 +21,14 @@ def _with_text_of(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Label every document with its language; those without one (no text, no letters) go.
+    """Label the documents that have no language yet; those without one (no text, no letters) go.
 
     If no document has a label to learn from, the others keep theirs as they are."""
     known = language_id.learn(docs)
     if not known:
         return docs.where(text_of("text").rlike(r"\p{L}"))
     found = language_id.identify(docs, known)
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    return found.where(F.col("lang_pred") != language_id.UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
