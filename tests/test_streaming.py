@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import tempfile
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from conftest import make_log
@@ -232,3 +234,59 @@ def test_any_stream_and_sink(spark):
     assert sorted((r["key"], r["count"]) for r in spark.read.json(out).collect()) == [("a", 1), ("a", 2)]
     jobs.run_quarantine(spark, src, LOGIN, out2, ck2)
     assert [(r["offset"], r["reason"]) for r in spark.read.parquet(out2).collect()] == [(2, "not_json")]
+
+
+class _Parts(dict):
+    """The parts of one key, with what was asked of them."""
+
+    written = read = 0
+
+    def updateValue(self, name, content):
+        self.written += 1
+        self[name] = content
+
+    def iterator(self):
+        self.read += 1
+        return iter(self.items())
+
+
+def _lookup_rows(rows):
+    columns = ["side", "partition", "offset", "ts_us", "tombstone", "customerId", "customerName", "orderId"]
+    pdf = pd.DataFrame(rows, columns=columns).sort_values(["side", "partition", "offset"], ignore_index=True)
+    return pdf.assign(timestamp=pd.to_datetime(pdf["ts_us"], unit="us"))
+
+
+def test_a_change_writes_one_version_and_a_late_order_reads_none():
+    processor, parts, state = lookup.CustomerLookupProcessor(), _Parts(), None
+    for i in range(200):
+        rows = _lookup_rows([(0, 0, i, i * 10, False, "c", f"name {i}", None), (1, 0, i, i * 10 + 5, False, None, None, f"o{i}")])
+        state, out = processor.process("c", rows, state, parts)
+        assert out["customerName"].tolist() == [f"name {i}"]
+    assert (parts.written, parts.read) == (200, 0)
+    _, out = processor.process("c", _lookup_rows([(1, 0, 999, 42, False, None, None, "early")]), state, parts)
+    assert out["customerName"].tolist() == ["name 4"] and parts.read == 1
+
+
+def test_lookup_state_in_any_order_of_arrival():
+    rng = np.random.default_rng(5)
+    for _ in range(100):
+        n = int(rng.integers(1, 9))
+        versions = [(0, p, o, int(rng.integers(0, 20)), bool(rng.random() < 0.3), "c", f"{p}/{o}", None)
+                    for p, o in {(int(rng.integers(0, 2)), int(rng.integers(0, 9))) for _ in range(n)}]
+        processor, parts, state = lookup.CustomerLookupProcessor(), _Parts(), None
+        for at in np.array_split(rng.permutation(len(versions)), 3):
+            again = [versions[i] for i in at] + [versions[i] for i in at[:1]]
+            if again:
+                state, _ = processor.process("c", _lookup_rows(again), state, parts)
+        orders = [(1, 0, t, t, False, None, None, f"o{t}") for t in range(-1, 22)]
+        _, out = processor.process("c", _lookup_rows(orders), state, parts)
+        expected = []
+        for order in orders:
+            since, current = -1, None
+            for version in sorted(versions, key=lambda v: v[1:3]):
+                since = max(since, version[3])
+                if since <= order[3]:
+                    current = version
+            if current and not current[4]:
+                expected.append((order[7], current[6]))
+        assert list(zip(out.get("orderId", []), out.get("customerName", []), strict=True)) == expected

@@ -18,12 +18,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import MapState, StatefulProcessor, StatefulProcessorHandle
 
 from tidelog.operators.processor import KeyedProcessor
 from tidelog.session import ship_to_executors
 
-STATE_VAR = "state"
+STATE_VAR, PARTS_VAR = "state", "parts"
 Sink = Callable[[DataStreamWriter], StreamingQuery]
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -36,12 +36,36 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
+class PartedProcessor(KeyedProcessor):
+    """A streaming processor whose state has many parts per key besides its one value.
+
+    Each part is stored by itself, so writing one costs the same however many the key
+    has.  Parts are read only when `process` asks for them.
+
+    part_key, part_value: DDL of a part's name and content, unique within a key.
+    """
+
+    part_key: str = ""
+    part_value: str = ""
+
+    def process(self, key, rows: pd.DataFrame, state: tuple | None, parts: MapState) -> tuple[tuple | None, pd.DataFrame]:
+        """As for any processor; `parts` is the key's map of parts (tuples to tuples)."""
+        raise NotImplementedError
+
+    def initial_parts(self, state: tuple) -> dict[tuple, tuple]:
+        """The parts of a key that starts from the initial state `state`."""
+        return {}
+
+
 class _Adapter(StatefulProcessor):
     def __init__(self, processor: KeyedProcessor):
         self.processor = processor
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState(STATE_VAR, self.processor.state_schema)
+        self.parts = ()
+        if isinstance(self.processor, PartedProcessor):
+            self.parts = (handle.getMapState(PARTS_VAR, self.processor.part_key, self.processor.part_value),)
 
     def handleInputRows(self, key, rows, timerValues):
         frames = [f for f in rows if len(f)]
@@ -51,10 +75,10 @@ class _Adapter(StatefulProcessor):
         pdf = _in_order(pdf, self.processor.order_by)
         stored = self.state.get()
         state = tuple(stored) if stored is not None else None
-        new_state, out = self.processor.process(key[0], pdf, state)
+        new_state, out = self.processor.process(key[0], pdf, state, *self.parts)
         if new_state is None:
             self.state.clear()
-        else:
+        elif new_state != state:
             self.state.update(new_state)
         if len(out):
             yield out
@@ -62,7 +86,11 @@ class _Adapter(StatefulProcessor):
     def handleInitialState(self, key, initialState, timerValues) -> None:
         row = initialState.iloc[0]
         names = [c.strip().split()[0] for c in self.processor.state_schema.split(",")]
-        self.state.update(tuple(_py(row[n]) for n in names))
+        state = tuple(_py(row[n]) for n in names)
+        self.state.update(state)
+        for parts in self.parts:
+            for name, content in self.processor.initial_parts(state).items():
+                parts.updateValue(name, content)
 
     def close(self) -> None:
         pass
@@ -114,18 +142,19 @@ def process_stream(stream: DataFrame, processor: KeyedProcessor, key: str = "key
     Without `initial_state` the processor runs under `applyInPandasWithState`,
     which hands each key's state over together with its rows.  With
     `initial_state` (columns: key, then the state schema's fields), used to
-    seed keys from a saved table or an exported state, it runs under
-    `transformWithStateInPandas`, which accepts an initial state.  Either way
+    seed keys from a saved table or an exported state, or with a
+    `PartedProcessor`, it runs under `transformWithStateInPandas`.  Either way
     the state lives in the RocksDB state store under the query checkpoint.
     """
     ship_to_executors(stream.sparkSession)
     use_rocksdb_state(stream.sparkSession)
     src = stream.filter(stream[key].isNotNull())
-    if initial_state is None:
+    if initial_state is None and not isinstance(processor, PartedProcessor):
         return src.groupBy(key).applyInPandasWithState(
             _group_function(processor), processor.output_schema, processor.state_schema, "append", "NoTimeout")
     return src.groupBy(key).transformWithStateInPandas(
-        _Adapter(processor), processor.output_schema, "Append", "None", initialState=initial_state.groupBy(key))
+        _Adapter(processor), processor.output_schema, "Append", "None",
+        initialState=None if initial_state is None else initial_state.groupBy(key))
 
 
 def run_to_end(stream: DataFrame, output: str | Sink, checkpoint: str) -> None:
@@ -150,11 +179,9 @@ def read_state(spark: SparkSession, checkpoint: str, key: str = "key") -> DataFr
     Columns: the key, then the fields of the processor's state schema.  Works
     for checkpoints of either state API.
     """
-    try:
-        st = spark.read.format("statestore").load(checkpoint)
-        if "groupState" in st.schema["value"].dataType.fieldNames():
-            return st.select(st["key"][key].alias(key), "value.groupState.*")
-    except Exception:  # a transformWithState checkpoint needs the state variable name
-        pass
-    st = spark.read.format("statestore").option("stateVarName", STATE_VAR).load(checkpoint)
-    return st.select(st["key"][key].alias(key), "value.*")
+    operator = spark.read.format("state-metadata").load(checkpoint).where("operatorId = 0").first()["operatorName"]
+    if operator.startswith("transformWithState"):
+        st = spark.read.format("statestore").option("stateVarName", STATE_VAR).load(checkpoint)
+        return st.select(st["key"][key].alias(key), "value.*")
+    st = spark.read.format("statestore").load(checkpoint)
+    return st.select(st["key"][key].alias(key), "value.groupState.*")
