@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same
-from tidelog.plans import customer_jobs, log_jobs, login_jobs, order_jobs
+from tidelog.plans import customer_jobs, log_jobs, login_jobs, order_jobs, upkeep_jobs
 from tidelog.plans import reference_sql as R
 
 PAIRS = {
@@ -65,6 +65,10 @@ PAIRS = {
     "login_counts_at_commits": (login_jobs.login_counts_at_commits, R.LOGIN_COUNTS_AT_COMMITS_SQL),
     "login_count_events_from_commits": (login_jobs.login_count_events_from_commits,
                                         R.LOGIN_COUNT_EVENTS_FROM_COMMITS_SQL),
+    "payload_fields": (log_jobs.payload_fields, R.PAYLOAD_FIELDS_SQL),
+    "split_keys": (log_jobs.split_keys, R.SPLIT_KEYS_SQL),
+    "order_lead_times": (order_jobs.order_lead_times, R.ORDER_LEAD_TIMES_SQL),
+    "erase_deleted_customers": (upkeep_jobs.erase_deleted_customers, R.ERASE_DELETED_CUSTOMERS_SQL),
 }
 
 

@@ -40,9 +40,12 @@ _NUMBER = (r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
 _ALLOW_REPEATED = "spark.sql.variant.allowDuplicateKeys"
 
 
-def _numbers_quoted(text: Column) -> Column:
-    """JSON text with its numbers as strings; most payloads have none and are left alone."""
-    return F.when(text.rlike(r":\s*-?[0-9]"), F.regexp_replace(text, _NUMBER, '$1"$2"')).otherwise(text)
+_QUOTED, _ZERO = '$1"$2"', "$1 0"
+
+
+def _with_numbers(text: Column, form: str) -> Column:
+    """JSON text with its numbers in another form; most payloads have none and are left alone."""
+    return F.when(text.rlike(r":\s*-?[0-9]"), F.regexp_replace(text, _NUMBER, form)).otherwise(text)
 
 
 def _field_type(name: str) -> Column:
@@ -53,7 +56,7 @@ def _field_text(name: str) -> Column:
     return F.try_variant_get(F.col(_PARSED), f"$[0].{name}", "string")
 
 
-def _parsed(raw: DataFrame) -> DataFrame:
+def _parsed(raw: DataFrame, keep: tuple[str, ...] = (), numbers: str = _QUOTED) -> DataFrame:
     """Envelope rows with their value's text and parsed JSON."""
     raw.sparkSession.conf.set(_ALLOW_REPEATED, "true")
     text = F.col("value").cast("string")
@@ -63,22 +66,30 @@ def _parsed(raw: DataFrame) -> DataFrame:
     return raw.select(
         "topic", "partition", "offset", "timestamp",
         F.col("key").cast("string").alias("key"),
-        "value",
+        "value", *keep,
         F.inline(F.array(F.struct(text.alias("_text"), F.try_parse_json(
-            F.concat(F.lit("["), _numbers_quoted(text), F.lit(f',"{_END}"]'))).alias(_PARSED)))),
+            F.concat(F.lit("["), _with_numbers(text, numbers), F.lit(f',"{_END}"]'))).alias(_PARSED)))),
     )
 
 
+def _complete() -> Column:
+    """Whether the whole value was parsed."""
+    return F.coalesce(
+        (F.try_variant_get(F.col(_PARSED), "$[1]", "string") == _END)
+        & F.variant_get(F.col(_PARSED), "$[2]", "variant").isNull(), F.lit(False))
+
+
+def _is_object() -> Column:
+    # Once the text parses, it is an object exactly when it opens with a brace.
+    return F.ltrim(F.col("_text"), F.lit(" \t\n\r")).startswith("{")
+
+
 def _judged(spec: RecordSpec) -> tuple[Column, Column]:
     """Of a parsed row, whether it is a tombstone, and the reason to reject it as a record of `spec`."""
     is_null_value = F.col("value").isNull()
-    complete = F.coalesce(
-        (F.try_variant_get(F.col(_PARSED), "$[1]", "string") == _END)
-        & F.variant_get(F.col(_PARSED), "$[2]", "variant").isNull(), F.lit(False))
+    complete = _complete()
     is_null_text = complete & F.coalesce(F.is_variant_null(F.variant_get(F.col(_PARSED), "$[0]", "variant")), F.lit(False))
     tombstone = is_null_value | is_null_text
-    # Once the text parses, it is an object exactly when it opens with a brace.
-    is_object = F.ltrim(F.col("_text"), F.lit(" \t\n\r")).startswith("{")
     bad_field = F.lit(False)
     for f in spec.fields:
         t = _field_type(f)
@@ -93,23 +104,24 @@ def _judged(spec: RecordSpec) -> tuple[Column, Column]:
         .when(~F.is_valid_utf8(F.col("_text")), "invalid_utf8")
         .when(F.col("_text").rlike(r"^\s*$"), "blank")
         .when(~complete, "not_json")
-        .when(~is_object, "not_object")
+        .when(~_is_object(), "not_object")
         .when(bad_field, "bad_field")
         .when(bad_enum, "bad_enum")
     )
     return tombstone, reason
 
 
-def decode(raw: DataFrame, spec: RecordSpec) -> DataFrame:
+def decode(raw: DataFrame, spec: RecordSpec, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode envelope rows into typed rows with a `reason` column (NULL when valid).
 
     Output columns: topic, partition, offset, timestamp, key (UTF-8 text), value
-    (raw bytes, kept for the rejected set), tombstone, the spec's fields, reason.
+    (raw bytes, kept for the rejected set), the columns `keep`, tombstone, the spec's
+    fields, reason.
     """
     tombstone, reason = _judged(spec)
     fields = [F.when(~tombstone, _field_text(f)).alias(f) for f in spec.fields]
-    return _parsed(raw).select(
-        "topic", "partition", "offset", "timestamp", "key", "value",
+    return _parsed(raw, keep).select(
+        "topic", "partition", "offset", "timestamp", "key", "value", *keep,
         tombstone.alias("tombstone"), *fields, reason.alias("reason"),
     )
 
@@ -147,3 +159,23 @@ def inspect(raw: DataFrame, specs: dict[str, RecordSpec]) -> DataFrame:
     raised = F.coalesce(_field_text("eventType") == "RAISED", F.lit(False))
     return _parsed(raw).select("topic", "partition", "offset", "timestamp", "key", "value", reason.alias("reason"),
                                raised.alias("raised"))
+
+
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+
+
+def members(raw: DataFrame) -> DataFrame:
+    """The records whose value is a JSON object, with the name and JSON type of each member.
+
+    Columns: topic, partition, offset, timestamp and `members`, an array of (field,
+    json_type) sorted by field.  Of a repeated name the last counts."""
+    # The size and form of a number don't matter here, so each is read as 0.
+    rows = _parsed(raw, numbers=_ZERO).where(F.is_valid_utf8("_text") & _complete() & _is_object())
+    names = F.map_entries(F.variant_get(F.col(_PARSED), "$[0]", "map<string,variant>"))
+    kind = F.create_map(*[F.lit(x) for pair in _JSON_TYPES.items() for x in pair])
+
+    def member(entry: Column) -> Column:
+        variant_type = F.regexp_extract(F.schema_of_variant(entry["value"]), "^[A-Z]+", 0)
+        return F.struct(entry["key"].alias("field"), F.coalesce(kind[variant_type], F.lit("number")).alias("json_type"))
+
+    return rows.select("topic", "partition", "offset", "timestamp", F.array_sort(F.transform(names, member)).alias("members"))

@@ -3,6 +3,7 @@ key/payload disagreements and hot keys."""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,3 +97,45 @@ def hot_keys(records: DataFrame, top: int = 10, buckets: int = 64) -> DataFrame:
                   .join(F.broadcast(totals), "topic")
                   .select("topic", F.col("rank").cast("int").alias("rank"), F.col("key").cast("string").alias("key"),
                           "records", (F.col("records") / F.col("_total")).alias("share")))
+
+
+def payload_fields(objects: DataFrame, declared: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Which fields and JSON types the payloads of each topic hold, and how often.
+
+    `objects` are the distinct rows of `codec.members`; `declared` lists each topic's known
+    fields.  A payload without one of them counts for it under the type ``missing``.
+    Fields are counted before the shuffle.
+    """
+    known = F.create_map(*[x for topic, fields in declared.items() for x in (F.lit(topic), F.array(*map(F.lit, fields)))])
+    absent = F.array_except(known[F.col("topic")], F.col("members.field"))
+    missing = F.transform(absent, lambda f: F.struct(f.alias("field"), F.lit("missing").alias("json_type")))
+    return (objects.select("topic", "timestamp", F.inline(F.concat("members", missing)))
+            .groupBy("topic", "field", "json_type")
+            .agg(F.count("*").alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+            .select("topic", "field", "json_type", F.array_contains(known[F.col("topic")], F.col("field")).alias("declared"),
+                    "records", "first_seen", "last_seen"))
+
+
+# Unicode's white space.
+_SPACE = r"[\u0009-\u000D\u0020\u0085\u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"
+
+
+def split_keys(records: DataFrame) -> DataFrame:
+    """Keys of a topic that differ only in case, outer white space or Unicode form.
+
+    `records` holds distinct records with their key as text.  Columns: topic, key,
+    plain_key (what such keys have in common), records, and main, true for the key with
+    the most records (on ties the first in byte order).  Only distinct keys are compared.
+    """
+    @F.pandas_udf("string")
+    def composed(text: pd.Series) -> pd.Series:
+        return text.str.normalize("NFC")
+
+    keys = records.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.count("*").alias("records"))
+    trimmed = F.regexp_replace("key", f"^{_SPACE}|{_SPACE}$", "")
+    plain = keys.withColumn("plain_key", composed(F.lower(trimmed)))
+    alike = (plain.groupBy("topic", "plain_key")
+             .agg(F.count("*").alias("_keys"), F.min_by("key", F.struct(-F.col("records"), F.col("key"))).alias("_main"))
+             .where("_keys > 1"))
+    return plain.join(alike, ["topic", "plain_key"]).select(
+        "topic", "key", "plain_key", "records", (F.col("key") == F.col("_main")).alias("main"))

@@ -139,3 +139,17 @@ def compacted_customer_log(spark: SparkSession, data_dir: str) -> DataFrame:
                    "partition", "offset", "timestamp", F.lit(0).alias("timestampType")), path, mode="errorifexists")
     back = logs.read_log(spark, path)
     return back.select("partition", "offset", logs.key_text().alias("key"), "value", "timestamp")
+
+
+def payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and JSON types that the payloads of each topic really hold, against the
+    declared ones: what to look at before a schema is registered or changed."""
+    objects = codec.members(logs.spread(inputs.all_raw(spark, data_dir)))
+    return audit.payload_fields(logs.log_records(objects), {topic: spec.fields for topic, spec in inputs.SPECS.items()})
+
+
+def split_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and users split over several keys that look alike, which splits their
+    counts and hides their changes from orders."""
+    both = inputs.raw(spark, data_dir, CUSTOMER_TOPIC).unionByName(inputs.raw(spark, data_dir, LOGIN_TOPIC))
+    return audit.split_keys(logs.log_records(both.select("topic", "partition", "offset", logs.key_text().alias("key"))))

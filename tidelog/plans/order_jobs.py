@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions import codec
-from tidelog.operators import asof, offsets, records, revisions, tables
+from tidelog.operators import asof, offsets, quantiles, records, revisions, tables
 from tidelog.plans import inputs
 from tidelog.plans.customer_jobs import VALUES, customer_versions_of
 from tidelog.schemas import DISPLAY_GROUP, DISPLAY_ORDER_TOPIC, ORDER, ORDER_TOPIC
@@ -80,6 +80,23 @@ def order_table(spark: SparkSession, data_dir: str) -> DataFrame:
                     "raised", "records", F.col("_l.timestamp").alias("last_timestamp")))
 
 
+def order_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, the orders created, how many were ever raised, how many were edited after
+    that, and the median and 90% lead time from created to raised in microseconds."""
+    raised, edited = F.when(is_raised(), F.col("timestamp")), F.when(F.col("eventType") == "UPDATED", F.col("timestamp"))
+    per_order = (distinct_orders(spark, data_dir).filter(F.col("orderId").isNotNull()).groupBy("orderId")
+                 .agg(F.min("timestamp").alias("_created"), F.min(raised).alias("_raised"), F.max(edited).alias("_edited"))
+                 .select(F.to_date("_created").alias("day"), (F.unix_micros("_raised") - F.unix_micros("_created")).alias("lead"),
+                         F.coalesce(F.col("_edited") > F.col("_raised"), F.lit(False)).alias("edited")))
+    path = new_work_path(spark, "orders-by-day")
+    per_order.write.parquet(path)
+    orders = spark.read.parquet(path)
+    days = orders.groupBy("day").agg(F.count("*").alias("orders"), F.count("lead").alias("raised"),
+                                     F.count_if("edited").alias("edited_after"))
+    leads = quantiles.at_ranks(orders, "day", "lead", {"median_lead_us": (1, 2), "p90_lead_us": (9, 10)})
+    return days.join(leads, "day", "left")
+
+
 def lookup_orders(orders: DataFrame, vers: DataFrame, how: str = "inner") -> DataFrame:
     """Attach to each order the customer version in force at the order's time."""
     ords = orders.filter(F.col("customerId").isNotNull()).select(

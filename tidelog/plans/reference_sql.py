@@ -452,3 +452,76 @@ per_chunk AS (
 )
 SELECT topic, "key", chunk_bits, CAST(sum(n) AS BIGINT) AS records, count(*) AS chunks, max(n) AS largest_chunk
 FROM per_chunk GROUP BY topic, "key", chunk_bits"""
+
+
+# -- Payloads, keys, lead times and upkeep ----------------------------------
+
+PAYLOAD_FIELDS_SQL = _with(CUSTOMERS, ORDERS, LOGINS) + """,
+known AS (
+  SELECT * FROM (VALUES ('customer-events-v1', 'customerId'), ('customer-events-v1', 'customerName'),
+    ('order-events-v1', 'orderId'), ('order-events-v1', 'eventType'), ('order-events-v1', 'customerId'),
+    ('login-events-v1', 'userId')) AS k(topic, field)
+),
+objects AS (
+  SELECT topic, "partition", "offset", "timestamp", s::JSON AS s
+  FROM (SELECT * FROM cust_all_cls UNION ALL SELECT * FROM ord_all_cls UNION ALL SELECT * FROM login_all_cls)
+  WHERE CASE WHEN json_valid(s) THEN json_type(s) = 'OBJECT' ELSE false END
+),
+found AS (
+  SELECT o.topic, o."partition", o."offset", o."timestamp", e."key" AS field, e."type" AS t
+  FROM objects o, json_each(o.s) e
+),
+rows_of AS (
+  SELECT topic, field, "timestamp",
+         CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type
+  FROM found
+  UNION ALL
+  SELECT o.topic, k.field, o."timestamp", 'missing'
+  FROM objects o JOIN known k USING (topic)
+  WHERE NOT list_contains(json_keys(o.s), k.field)
+)
+SELECT topic, field, json_type, (topic, field) IN (SELECT (topic, field) FROM known) AS declared,
+       count(*) AS records, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM rows_of GROUP BY topic, field, json_type"""
+
+SPLIT_KEYS_SQL = _with(ALL_LOGS) + """,
+keys AS (
+  SELECT topic, decode("key") AS "key", count(*) AS records FROM all_records
+  WHERE "key" IS NOT NULL AND topic <> 'order-events-v1' GROUP BY ALL
+),
+plain AS (
+  SELECT *, nfc_normalize(lower(regexp_replace("key", '^[\\s\\x{0B}\\x{85}\\p{Z}]+|[\\s\\x{0B}\\x{85}\\p{Z}]+$', '', 'g'))) AS plain_key
+  FROM keys
+)
+SELECT topic, "key", plain_key, records,
+       row_number() OVER (PARTITION BY topic, plain_key ORDER BY records DESC, "key") = 1 AS main
+FROM plain QUALIFY count(*) OVER (PARTITION BY topic, plain_key) > 1"""
+
+ORDER_LEAD_TIMES_SQL = _with(ORDERS) + """,
+per_order AS (
+  SELECT min("timestamp") AS created, min("timestamp") FILTER (eventType = 'RAISED') AS raised,
+         max("timestamp") FILTER (eventType = 'UPDATED') AS edited
+  FROM ord_all WHERE reason IS NULL AND NOT tombstone AND orderId IS NOT NULL GROUP BY orderId
+),
+leads AS (
+  SELECT CAST(created AS DATE) AS "day", edited > raised AS edited_after, epoch_us(raised) - epoch_us(created) AS lead FROM per_order
+),
+days AS (
+  SELECT "day", count(*) AS orders, count(lead) AS raised, count(*) FILTER (edited_after) AS edited_after,
+         list_sort(list(lead) FILTER (lead IS NOT NULL)) AS sorted
+  FROM leads GROUP BY "day"
+)
+SELECT "day", orders, raised, edited_after, sorted[(raised + 1) // 2] AS median_lead_us,
+       sorted[(9 * raised + 9) // 10] AS p90_lead_us
+FROM days"""
+
+ERASE_DELETED_CUSTOMERS_SQL = _with(ORDER_MATCH) + """,
+gone AS (SELECT "key" FROM cust_table WHERE tombstone),
+told AS (
+  SELECT coalesce("key", CASE WHEN reason IS NULL THEN customerId END) AS "key" FROM cust_all WHERE NOT tombstone
+)
+SELECT "key", (SELECT count(*) FROM told t WHERE t."key" = g."key") AS log_records,
+       "key" IN (SELECT "key" FROM customer_store) AS stored,
+       (SELECT count(*) FROM display d WHERE d.customerId = g."key") AS display_rows
+FROM gone g"""
