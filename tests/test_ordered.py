@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import make_log
-from tidelog.operators import audit, ordered
+from tidelog.operators import audit, ordered, processor, sessions
 
 P = 1000003
 
@@ -173,3 +173,18 @@ def test_long_logs_get_few_chunks(spark):
 
 def test_chunk_size_of_an_empty_log(spark):
     assert ordered.fitting_chunk_bits(spark.createDataFrame([], "partition int, offset long")) == ordered.CHUNK_BITS
+
+
+def test_chunk_summaries_are_never_broadcast(spark):
+    """They may be as long as the log, whatever size Spark expects."""
+    records = _frame(spark, _rows())
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "1g")
+    try:
+        chunks = ordered.chunked(records, ["key", "partition"])
+        for df in (sessions.time_gaps(records), ordered.running_totals(chunks, ["key", "partition"], ["key"]),
+                   processor.process_by_key(records, processor.CountingProcessor())):
+            assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)

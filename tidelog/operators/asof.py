@@ -55,7 +55,8 @@ def lookup(
     in_order = Window.partitionBy("_key", "_stretch").orderBy("_time", F.asc_nulls_last("_no")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     hit = F.coalesce(F.last("_found", ignorenulls=True).over(in_order), F.col("_carried"))
-    out = (merged.join(carried, (F.col("_key") == F.col("_ck")) & (F.col("_stretch") == F.col("_cs")), "left")
+    # There may be as many stretches as records, which Spark's estimate for decoded logs hides: no broadcast.
+    out = (merged.join(carried.hint("merge"), (F.col("_key") == F.col("_ck")) & (F.col("_stretch") == F.col("_cs")), "left")
            .withColumn("_hit", hit).filter(F.col("_event").isNotNull()))
     if how == "inner":
         out = out.filter(F.col("_hit").isNotNull())

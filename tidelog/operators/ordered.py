@@ -70,6 +70,14 @@ def chunked(df: DataFrame, group: list[str], order: str = "offset", chunk_bits:
     )
 
 
+def join_per_chunk(chunks: DataFrame, per_chunk: DataFrame, group: list[str]) -> DataFrame:
+    """`chunks` with what `per_chunk` holds of their chunk, by merging.
+
+    There may be nearly as many chunks as records, yet Spark's estimate for decoded
+    logs is far too small, so that it would send them all through the driver."""
+    return chunks.join(per_chunk.hint("merge"), [*group, CHUNK])
+
+
 def _before(carry: list[str], group: list[str]) -> Window:
     rest = [c for c in group if c not in carry]
     return (Window.partitionBy(*carry).orderBy(*rest, CHUNK)
@@ -96,7 +104,7 @@ def running_totals(chunks: DataFrame, group: list[str], carry: list[str], order:
         carried.append(F.max("_mts").over(before).alias("_base_ts"))
     base = summary.select(*group, CHUNK, *carried)
     w = Window.partitionBy(*group, CHUNK).orderBy(order)
-    out = chunks.join(base, [*group, CHUNK]).withColumn(
+    out = join_per_chunk(chunks, base, group).withColumn(
         "ordinal", F.col("_base_n") + F.row_number().over(w))
     if ts:
         upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)

@@ -416,7 +416,7 @@ def _process_split(df: DataFrame, processor: KeyedProcessor, key: str, chunk_bit
     names = [c.strip().split()[0] for c in processor.state_schema.split(",")]
     state_cols = [c.alias(f"{_STATE_IN}{n}") for c, n in zip(carry.state_in(before), names)]
     base = summary.select(*group, ordered.CHUNK, *state_cols)
-    laid_out = (chunks.join(base, [*group, ordered.CHUNK])
+    laid_out = (ordered.join_per_chunk(chunks, base, group)
                 .sortWithinPartitions(key, "partition", ordered.CHUNK, "offset"))
     in_cols = [f"{_STATE_IN}{n}" for n in names]
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidelog.operators.ordered import CHUNK, chunked
+from tidelog.operators.ordered import CHUNK, chunked, join_per_chunk
 
 STRETCH_BITS = 32  # 2**32 microseconds, about 72 minutes
 
@@ -55,7 +55,7 @@ def time_gaps(records: DataFrame, key: str = "key") -> DataFrame:
     carried = last.select(key, CHUNK, F.lag("_last").over(Window.partitionBy(key).orderBy(CHUNK)).alias("_carried"))
     within = Window.partitionBy(key, CHUNK).orderBy("us", "partition", "offset")
     return (
-        rows.join(carried, [key, CHUNK])
+        join_per_chunk(rows, carried, [key])
         .withColumn("_previous", F.coalesce(F.lag("us").over(within), "_carried"))
         .where(F.col("_previous").isNotNull())
         .select(key, "partition", "offset", "timestamp", F.timestamp_micros("_previous").alias("previous_timestamp"),

@@ -68,7 +68,7 @@ def versions(decoded: DataFrame, value_cols: list[str], key: str = "key",
     )
     w = Window.partitionBy(*group, ordered.CHUNK).orderBy("offset")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    eff = (chunks.join(base, [*group, ordered.CHUNK])
+    eff = (ordered.join_per_chunk(chunks, base, group)
            .withColumn("valid_from", F.greatest(F.col("_base_ts"), F.max("timestamp").over(running))))
     return eff.select(
         key,
