@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import make_log
 from tidelog.operators import audit, ordered, processor, sessions
+from tidelog.plans import login_jobs
 
 P = 1000003
 
@@ -188,3 +190,15 @@ def test_chunk_summaries_are_never_broadcast(spark):
             assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_session_gaps_are_found_for_all_users_of_a_frame_at_once(monkeypatch):
+    """One call for each user would take hours on a long log of many users."""
+    calls = []
+    plain = login_jobs.SessionGapProcessor.process_runs
+    monkeypatch.setattr(login_jobs.SessionGapProcessor, "process_runs", lambda self, *a: calls.append(1) or plain(self, *a))
+    rows = pd.DataFrame({"key": ["a", "a", "b", "c", "c"], "partition": 0, "offset": range(5), "ts_us": [5, 9, 7, 20, 10],
+                         "timestamp": pd.Timestamp(0)})
+    last, state, outs = login_jobs.SessionGapProcessor().process_sorted("key", rows, "a", (2,))
+    assert (last, state, len(calls)) == ("c", (10,), 1)
+    assert [None if pd.isna(g) else g for g in pd.concat(outs)["gap_us"]] == [3, 4, None, None, -10]

@@ -27,6 +27,10 @@ from tidelog.operators import ordered
 from tidelog.session import ship_to_executors
 
 
+# Before any event time.
+NEVER = np.iinfo("int64").min
+
+
 @dataclass(frozen=True)
 class StateCarry:
     """How a processor's state carries across offset chunks, in SQL.
@@ -62,26 +66,36 @@ class KeyedProcessor:
         """
         raise NotImplementedError
 
+    def process_runs(self, keys, starts: np.ndarray, rows: pd.DataFrame, states: list[tuple | None]
+                     ) -> tuple[list[tuple | None], list[pd.DataFrame]]:
+        """Handle many runs at once: run i has the key `keys[i]`, starts at row `starts[i]`
+        and finds the state `states[i]`.  Returns the new states and the output frames.
+
+        The default calls `process` once per run; where most keys have few records, a
+        processor that overrides it to handle all rows together is many times faster."""
+        after, outs = [], []
+        for key, start, end, state in zip(keys, starts, np.append(starts[1:], len(rows)), states, strict=True):
+            state, out = self.process(key, rows.iloc[start:end], state)
+            after.append(state)
+            if len(out):
+                outs.append(out)
+        return after, outs
+
     def process_sorted(self, key_col: str, pdf: pd.DataFrame, carried_key, carried_state
                        ) -> tuple[object, tuple | None, list[pd.DataFrame]]:
         """Handle a frame holding runs of several keys, sorted by key and order.
 
         `carried_state` belongs to `carried_key`, the last key of the previous
         frame, whose run may continue here.  Returns the last key, its state and
-        the output frames.  The default calls `process` once per key run;
-        processors whose step is vectorisable override it to handle all runs
-        at once.
+        the output frames.
         """
-        outs = []
-        key, state = carried_key, carried_state
-        for k, rows in _key_runs(pdf, key_col):
-            if k != key:
-                key, state = k, None
-            state, out = self.process(k, rows, state)
-            if len(out):
-                outs.append(out)
-        return key, state, outs
-
+        keys = pdf[key_col].to_numpy()
+        if not len(keys):
+            return carried_key, carried_state, []
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        states = [carried_state if keys[0] == carried_key else None] + [None] * (len(starts) - 1)
+        after, outs = self.process_runs(keys[starts], starts, pdf, states)
+        return keys[-1], after[-1], outs
 
     def process_chunks(self, key_col: str, pdf: pd.DataFrame, state_cols: list[str], carried_run, carried_state
                        ) -> tuple[object, tuple | None, list[pd.DataFrame]]:
@@ -92,20 +106,15 @@ class KeyedProcessor:
         the same task and its state, for a run that continues here.  Returns the
         last run, its state and the output frames.
         """
-        run_id, starts, ends = _chunk_runs(key_col, pdf)
-        carried_in = [pdf[c].to_numpy() for c in state_cols]
-        outs = []
-        last_run, state = carried_run, carried_state
-        for s0, e0 in zip(starts, ends):
-            rid = run_id(s0)
-            if rid != last_run:
-                first = [col[s0] for col in carried_in]
-                state = None if pd.isna(first[0]) else tuple(_plain(v) for v in first)
-            state, out = self.process(rid[0], pdf.iloc[s0:e0], state)
-            last_run = rid
-            if len(out):
-                outs.append(out)
-        return last_run, state, outs
+        if not len(pdf):
+            return carried_run, carried_state, []
+        run_id, starts, _ = _chunk_runs(key_col, pdf)
+        first = [pdf[c].to_numpy()[starts] for c in state_cols]
+        states = [None if pd.isna(s[0]) else tuple(_plain(v) for v in s) for s in zip(*first, strict=True)]
+        if run_id(0) == carried_run:
+            states[0] = carried_state
+        after, outs = self.process_runs(pdf[key_col].to_numpy()[starts], starts, pdf, states)
+        return run_id(len(pdf) - 1), after[-1], outs
 
 
 def timestamps_us(col: pd.Series) -> np.ndarray:
@@ -194,6 +203,15 @@ class CountingProcessor(KeyedProcessor):
                             "count": counts, "timestamp": rows["timestamp"].to_numpy()}, copy=False)
         return (int(counts[-1]),), out
 
+    def process_runs(self, keys, starts, rows, states):
+        sizes = np.diff(starts, append=len(rows))
+        before = np.array([state[0] if state else 0 for state in states], "int64")
+        counts = np.arange(1, len(rows) + 1) + np.repeat(before - starts, sizes)
+        out = pd.DataFrame({"key": np.repeat(np.asarray(keys, object), sizes), "partition": rows["partition"].to_numpy(),
+                            "offset": rows["offset"].to_numpy(), "count": counts,
+                            "timestamp": rows["timestamp"].to_numpy()}, copy=False)
+        return [(n,) for n in (before + sizes).tolist()], [out]
+
     def process_sorted(self, key_col, pdf, carried_key, carried_state):
         # Count every run of the frame at once.  Copies are removed by the
         # shuffle in `process_by_key`; any left inside the frame are dropped here.
@@ -287,6 +305,21 @@ class RunningCountProcessor(KeyedProcessor):
             out = pd.DataFrame({"key": [key], "count": counts[-1:], "ts_us": us[-1:]})
         return new_state, out
 
+    def process_runs(self, keys, starts, rows, states):
+        sizes = np.diff(starts, append=len(rows))
+        before = np.array([state[0] if state else 0 for state in states], "int64")
+        latest = np.array([NEVER if state is None or state[1] is None else state[1] for state in states], "int64")
+        counts = np.arange(1, len(rows) + 1) + np.repeat(before - starts, sizes)
+        us = pd.Series(event_us(rows)).groupby(np.repeat(np.arange(len(starts)), sizes)).cummax().to_numpy()
+        us = np.maximum(us, np.repeat(latest, sizes))
+        keys, ends = np.asarray(keys, object), starts + sizes - 1
+        if self.emit == "each":
+            out = pd.DataFrame({"key": np.repeat(keys, sizes), "partition": rows["partition"].to_numpy(),
+                                "offset": rows["offset"].to_numpy(), "count": counts, "ts_us": us}, copy=False)
+        else:
+            out = pd.DataFrame({"key": keys, "count": counts[ends], "ts_us": us[ends]})
+        return list(zip(counts[ends].tolist(), us[ends].tolist(), strict=True)), [out]
+
 
 class AffineFoldProcessor(KeyedProcessor):
     """Ordered fold acc = (acc * multiplier + value) mod modulus per key; forwards
@@ -357,18 +390,6 @@ def _plain(v):
     return v.item() if hasattr(v, "item") else v
 
 
-def _key_runs(pdf: pd.DataFrame, key: str) -> Iterator[tuple[object, pd.DataFrame]]:
-    """Split a key-sorted pandas frame into (key, rows) runs, in order."""
-    keys = pdf[key].to_numpy()
-    if len(keys) == 0:
-        return
-    change = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-    starts = np.concatenate(([0], change))
-    ends = np.concatenate((change, [len(keys)]))
-    for s, e in zip(starts, ends):
-        yield keys[s], pdf.iloc[s:e]
-
-
 def process_by_key(df: DataFrame, processor: KeyedProcessor, key: str = "key", drop_copies: bool = True,
                    chunk_bits: int | None = ordered.CHUNK_BITS) -> DataFrame:
     """Run `processor` over a batch DataFrame, key by key, records in order.

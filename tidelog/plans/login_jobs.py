@@ -10,6 +10,8 @@ logins or more) is split into offset chunks by `tidelog.operators.ordered`.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,17 +141,18 @@ class SessionGapProcessor(KeyedProcessor):
     )
 
     def process(self, key, rows, state):
-        import numpy as np
-        import pandas as pd
+        (state,), (out,) = self.process_runs([key], np.array([0]), rows, [state])
+        return state, out
 
-        last_us = state[0] if state else None
+    def process_runs(self, keys, starts, rows, states):
         us = event_us(rows)
-        prev = np.concatenate([[last_us if last_us is not None else np.nan], us[:-1]]).astype("float64")
-        gap = pd.array(us - prev, dtype="Int64") if len(us) else pd.array([], dtype="Int64")
-        out = pd.DataFrame({"key": key, "partition": rows["partition"].to_numpy(),
+        previous = np.append(np.nan, us[:-1])
+        previous[starts] = [np.nan if state is None else state[0] for state in states]
+        sizes = np.diff(starts, append=len(rows))
+        out = pd.DataFrame({"key": np.repeat(np.asarray(keys, object), sizes), "partition": rows["partition"].to_numpy(),
                             "offset": rows["offset"].to_numpy(), "timestamp": rows["timestamp"].to_numpy(),
-                            "gap_us": gap})
-        return (int(us[-1]),), out
+                            "gap_us": pd.array(us - previous, dtype="Int64")})
+        return [(last,) for last in us[starts + sizes - 1].tolist()], [out]
 
 
 def login_counts_resumed(spark: SparkSession, data_dir: str) -> DataFrame:
