@@ -3,6 +3,7 @@ and resume from their checkpoints without losing or repeating output."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import make_log
 from test_worked_examples import CUSTOMERS, LOGINS, ORDERS
+from tidelog.operators import processor
 from tidelog.schemas import LOGIN
 from tidelog.sources import logs
 from tidelog.streaming import jobs, lookup, stateful
@@ -290,3 +292,29 @@ def test_lookup_state_in_any_order_of_arrival():
             if current and not current[4]:
                 expected.append((order[7], current[6]))
         assert list(zip(out.get("orderId", []), out.get("customerName", []), strict=True)) == expected
+
+
+def test_keys_are_handled_in_groups_with_states_of_their_own():
+    group = stateful.KeyGroupProcessor(processor.RunningCountProcessor("each"), "key")
+    rows = pd.DataFrame({"key": ["b", "a", "b", "c", "a"], "partition": [0, 0, 0, 1, 0], "offset": [5, 4, 2, 1, 3],
+                         "ts_us": [50, 40, 70, 10, 30]})
+    state, out = group.process(7, rows, None)
+    assert sorted(out.itertuples(index=False, name=None)) == [
+        ("a", 0, 3, 1, 30), ("a", 0, 4, 2, 40), ("b", 0, 2, 1, 70), ("b", 0, 5, 2, 70), ("c", 1, 1, 1, 10)]
+    later = pd.DataFrame({"key": ["d", "b"], "partition": [0, 0], "offset": [8, 7], "ts_us": [80, 60]})
+    state, out = group.process(7, later, state)
+    assert sorted(out.itertuples(index=False, name=None)) == [("b", 0, 7, 3, 70), ("d", 0, 8, 1, 80)]
+    assert sorted(zip(*state, strict=True)) == [("a", 2, 40), ("b", 3, 70), ("c", 1, 10), ("d", 1, 80)]
+
+
+def test_state_partitions_follow_the_task_slots(spark):
+    src, _, out, ck = _dirs()
+    _stage(spark, LOGINS, "login-events-v1", src, 0)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        jobs.run_login_count_events(spark, src, out, ck)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([f for f in os.listdir(f"{ck}/state/0") if f.isdigit()]) == 2 * spark.sparkContext.defaultParallelism
