@@ -294,6 +294,22 @@ def test_lookup_state_in_any_order_of_arrival():
         assert list(zip(out.get("orderId", []), out.get("customerName", []), strict=True)) == expected
 
 
+def test_customers_of_a_group_are_looked_up_together():
+    group, parts = stateful.PartedGroupProcessor(lookup.CustomerLookupProcessor(), "key"), _Parts()
+    versions = [(0, 0, i, 10 * (i // 50 + 1), i == 3, "c", f"name {i}", None) for i in range(100)]
+    orders = [(1, 0, i, 15 if i < 50 else 25, False, None, None, f"o{i}") for i in range(100)]
+    keys = [f"c{i % 50}" for i in range(100)] * 2
+    columns = ["side", "partition", "offset", "ts_us", "tombstone", "customerId", "customerName", "orderId"]
+    rows = pd.DataFrame(versions + orders, columns=columns).assign(key=keys, timestamp=pd.Timestamp(0))
+    state, out = group.process(7, rows, None, parts)
+    assert (parts.written, parts.read) == (1, 1)
+    expected = {(f"o{i}", f"c{i % 50}", f"name {i}") for i in range(100) if i != 3}
+    assert set(zip(out["orderId"], out["key"], out["customerName"], strict=True)) == expected and len(out) == 99
+    late = rows[rows["orderId"] == "o60"].assign(offset=200, ts_us=30, key="c9")
+    _, out = group.process(7, late, state, parts)
+    assert out["customerName"].tolist() == ["name 59"] and (parts.written, parts.read) == (1, 1)
+
+
 def test_keys_are_handled_in_groups_with_states_of_their_own():
     group = stateful.KeyGroupProcessor(processor.RunningCountProcessor("each"), "key")
     rows = pd.DataFrame({"key": ["b", "a", "b", "c", "a"], "partition": [0, 0, 0, 1, 0], "offset": [5, 4, 2, 1, 3],
