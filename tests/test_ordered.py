@@ -202,3 +202,16 @@ def test_session_gaps_are_found_for_all_users_of_a_frame_at_once(monkeypatch):
     last, state, outs = login_jobs.SessionGapProcessor().process_sorted("key", rows, "a", (2,))
     assert (last, state, len(calls)) == ("c", (10,), 1)
     assert [None if pd.isna(g) else g for g in pd.concat(outs)["gap_us"]] == [3, 4, None, None, -10]
+
+
+def test_tasks_of_a_long_log_hold_no_more_than_those_of_a_short_one(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "TASK_RECORDS", 50)
+    for n in (1000, 2000):
+        log = spark.range(n).selectExpr("concat('k', id % 300) as key", "int(id % 2) as partition", "id as offset",
+                                        "timestamp_seconds(id) as timestamp")
+        tasks = ordered.fitting_tasks(log)
+        chunks = ordered.chunked(log, ["key", "partition"], tasks=tasks)
+        assert tasks == n // 50 == chunks.rdd.getNumPartitions()
+        totals = ordered.running_totals(chunks, ["key", "partition"], ["key"], tasks=tasks)
+        assert totals.where("ordinal = offset div 300 + 1 and running_ts = timestamp").count() == n
+    assert ordered.fitting_tasks(log.limit(50)) is None

@@ -37,6 +37,9 @@ CHUNK_BITS = 20
 CHUNKS_PER_PARTITION = 10
 MAX_CHUNK_BITS = 26
 
+# Records that one task lays out and sorts, besides those of a busy key's chunk.
+TASK_RECORDS = 1 << 20
+
 CHUNK = "_chunk"
 
 
@@ -47,11 +50,25 @@ def fitting_chunk_bits(log: DataFrame) -> int:
     return min(max(CHUNK_BITS, (widest // CHUNKS_PER_PARTITION).bit_length()), MAX_CHUNK_BITS)
 
 
-def chunked(df: DataFrame, group: list[str], order: str = "offset", chunk_bits: int = CHUNK_BITS) -> DataFrame:
+def fitting_tasks(log: DataFrame) -> int | None:
+    """The number of tasks that leaves each about `TASK_RECORDS` of a log's records; None where
+    one would do, as the session's own number serves a short log."""
+    tasks = -(-log.count() // TASK_RECORDS)
+    return max(tasks, log.sparkSession.sparkContext.defaultParallelism) if tasks > 1 else None
+
+
+def laid_out(df: DataFrame, tasks: int | None, *by: str) -> DataFrame:
+    """`df` shuffled by the columns `by`, to `tasks` tasks where given."""
+    return df.repartition(tasks, *by) if tasks else df.repartition(*by)
+
+
+def chunked(df: DataFrame, group: list[str], order: str = "offset", chunk_bits: int = CHUNK_BITS,
+            tasks: int | None = None) -> DataFrame:
     """Distinct records (per group and `order` value) laid out by (group, chunk).
 
     The result is hash-partitioned by (group, chunk); operators grouping or
-    windowing by those columns (or a superset) reuse that layout.
+    windowing by those columns (or a superset) reuse that layout.  With the number of
+    `tasks` that fits the log, what one task holds doesn't grow with the log.
     """
     present = F.col(order).isNotNull()
     for c in group:
@@ -63,11 +80,7 @@ def chunked(df: DataFrame, group: list[str], order: str = "offset", chunk_bits:
     with_chunk = df.filter(present).withColumn(CHUNK, F.shiftright(F.col(order), chunk_bits))
     # Re-delivered copies repeat every column, so a DISTINCT (a hash aggregate,
     # clustered like the layout, hence without another shuffle) keeps one.
-    return (
-        with_chunk.filter(F.col(CHUNK).isNotNull())
-        .repartition(*group, CHUNK)
-        .distinct()
-    )
+    return laid_out(with_chunk.filter(F.col(CHUNK).isNotNull()), tasks, *group, CHUNK).distinct()
 
 
 def join_per_chunk(chunks: DataFrame, per_chunk: DataFrame, group: list[str]) -> DataFrame:
@@ -85,19 +98,20 @@ def _before(carry: list[str], group: list[str]) -> Window:
 
 
 def running_totals(chunks: DataFrame, group: list[str], carry: list[str], order: str = "offset",
-                   ts: str | None = "timestamp", inclusive: bool = True) -> DataFrame:
+                   ts: str | None = "timestamp", inclusive: bool = True, tasks: int | None = None) -> DataFrame:
     """Add `ordinal` (1-based position within `carry`, ordered by the remaining group
     columns, then `order`) and, when `ts` is given, `running_ts`: the largest `ts`
     up to and including the row (or strictly before it with ``inclusive=False``).
 
     `group` are the layout columns of `chunked`; `carry` is the prefix of them
     over which totals run (e.g. group (key, partition), carry (key): a key's
-    count runs on across its log partitions in partition order).
+    count runs on across its log partitions in partition order).  `tasks` is as for `chunked`.
     """
     aggs = [F.count(F.lit(1)).alias("_n")]
     if ts:
         aggs.append(F.max(ts).alias("_mts"))
     summary = chunks.groupBy(*group, CHUNK).agg(*aggs)
+    summary = laid_out(summary, tasks, *carry) if tasks else summary
     before = _before(carry, group)
     carried = [F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base_n")]
     if ts:

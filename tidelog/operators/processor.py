@@ -391,7 +391,7 @@ def _plain(v):
 
 
 def process_by_key(df: DataFrame, processor: KeyedProcessor, key: str = "key", drop_copies: bool = True,
-                   chunk_bits: int | None = ordered.CHUNK_BITS) -> DataFrame:
+                   chunk_bits: int | None = ordered.CHUNK_BITS, tasks: int | None = None) -> DataFrame:
     """Run `processor` over a batch DataFrame, key by key, records in order.
 
     When the processor declares a `carry` (and orders by (partition, offset)),
@@ -403,13 +403,14 @@ def process_by_key(df: DataFrame, processor: KeyedProcessor, key: str = "key", d
     current key's state across batch boundaries, so memory stays bounded by one
     batch however large a key is.  NULL keys are dropped.  With `drop_copies`,
     records re-delivered with the same key and order columns are seen once.
+    `tasks` is the number of tasks for a long log (see `ordered.fitting_tasks`).
     """
     ship_to_executors(df.sparkSession)
     order = list(processor.order_by)
     keyed = df.filter(df[key].isNotNull())
     if processor.carry is not None and order == ["partition", "offset"] and chunk_bits is not None:
-        return _process_split(keyed, processor, key, chunk_bits)
-    laid_out = keyed.repartition(key)
+        return _process_split(keyed, processor, key, chunk_bits, tasks)
+    laid_out = ordered.laid_out(keyed, tasks, key)
     if drop_copies:
         laid_out = laid_out.dropDuplicates([key, *order])
     laid_out = laid_out.sortWithinPartitions(key, *order)
@@ -427,11 +428,12 @@ _STATE_IN = "_state_in_"
 CHUNK = ordered.CHUNK
 
 
-def _process_split(df: DataFrame, processor: KeyedProcessor, key: str, chunk_bits: int) -> DataFrame:
+def _process_split(df: DataFrame, processor: KeyedProcessor, key: str, chunk_bits: int, tasks: int | None) -> DataFrame:
     group = [key, "partition"]
-    chunks = ordered.chunked(df, group, "offset", chunk_bits)
+    chunks = ordered.chunked(df, group, "offset", chunk_bits, tasks)
     carry = processor.carry
     summary = chunks.groupBy(*group, ordered.CHUNK).agg(*[f().alias(n) for n, f in carry.summary.items()])
+    summary = ordered.laid_out(summary, tasks, key) if tasks else summary
     before = (Window.partitionBy(key).orderBy("partition", ordered.CHUNK)
               .rowsBetween(Window.unboundedPreceding, -1))
     names = [c.strip().split()[0] for c in processor.state_schema.split(",")]

@@ -40,23 +40,25 @@ QUANTILES = [0.5, 0.9, 0.99]
 SESSION_GAP_US = 30 * 60 * 1_000_000
 
 
-def login_chunks(logins: DataFrame, chunk_bits: int = ordered.CHUNK_BITS) -> DataFrame:
+def login_chunks(logins: DataFrame, chunk_bits: int = ordered.CHUNK_BITS, tasks: int | None = None) -> DataFrame:
     return ordered.chunked(logins.select("key", "partition", "offset", "timestamp"), USER_ORDER,
-                           "offset", chunk_bits)
+                           "offset", chunk_bits, tasks)
 
 
-def running_counts(logins: DataFrame, chunk_bits: int = ordered.CHUNK_BITS) -> DataFrame:
+def running_counts(logins: DataFrame, chunk_bits: int = ordered.CHUNK_BITS, tasks: int | None = None) -> DataFrame:
     """key, partition, offset, timestamp, ordinal, running_ts for every distinct login."""
-    return ordered.running_totals(login_chunks(logins, chunk_bits), USER_ORDER, ["key"], "offset", "timestamp")
+    return ordered.running_totals(login_chunks(logins, chunk_bits, tasks), USER_ORDER, ["key"], "offset", "timestamp", tasks=tasks)
 
 
 def all_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running counts over the whole login log, in chunks that fit its length."""
-    return running_counts(inputs.counted_logins(spark, data_dir), login_chunk_bits(spark, data_dir))
+    """Running counts over the whole login log, in chunks and tasks that fit its length."""
+    return running_counts(inputs.counted_logins(spark, data_dir), **login_layout(spark, data_dir))
 
 
-def login_chunk_bits(spark: SparkSession, data_dir: str) -> int:
-    return ordered.fitting_chunk_bits(inputs.raw(spark, data_dir, LOGIN_TOPIC))
+def login_layout(spark: SparkSession, data_dir: str) -> dict[str, int | None]:
+    """The chunk size and the number of tasks for the whole login log."""
+    log = inputs.raw(spark, data_dir, LOGIN_TOPIC)
+    return {"chunk_bits": ordered.fitting_chunk_bits(log), "tasks": ordered.fitting_tasks(log)}
 
 
 def count_events(rows: DataFrame) -> DataFrame:
@@ -106,7 +108,7 @@ def processor_input(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_processor(spark: SparkSession, data_dir: str) -> DataFrame:
     """A hand-written per-key processor over the login log that counts records."""
     return processor.process_by_key(processor_input(spark, data_dir), processor.CountingProcessor(),
-                                    chunk_bits=login_chunk_bits(spark, data_dir))
+                                    **login_layout(spark, data_dir))
 
 
 def login_count_events_processor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +124,7 @@ def custom_keyed_processor(spark: SparkSession, data_dir: str,
     """Run any per-key processor over the login log; by default one that forwards, for
     each login, the gap since the user's previous record."""
     return processor.process_by_key(processor_input(spark, data_dir), proc or SessionGapProcessor(),
-                                    chunk_bits=login_chunk_bits(spark, data_dir))
+                                    **login_layout(spark, data_dir))
 
 
 class SessionGapProcessor(KeyedProcessor):
