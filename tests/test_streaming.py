@@ -334,3 +334,22 @@ def test_state_partitions_follow_the_task_slots(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len([f for f in os.listdir(f"{ck}/state/0") if f.isdigit()]) == 2 * spark.sparkContext.defaultParallelism
+
+
+def test_a_busy_key_is_handled_in_slices(monkeypatch):
+    monkeypatch.setattr(stateful, "SLICE_ROWS", 4)
+    sizes = []
+
+    class Counter(processor.RunningCountProcessor):
+        def process_runs(self, keys, starts, rows, states):
+            sizes.append(len(rows))
+            return super().process_runs(keys, starts, rows, states)
+
+    group, stored = stateful.KeyGroupProcessor(Counter("each"), "key"), []
+    rows = pd.DataFrame({"key": ["busy"] * 10 + ["b"], "partition": 0, "offset": [*range(9, -1, -1), 20], "ts_us": range(11)})
+    frames = [rows[i:i + 3] for i in range(0, 11, 3)]
+    out = pd.concat(group.process_frames(frames, (["busy", "other"], [5, 1], [7, 7]), stored.append))
+    assert sorted(out[["key", "offset", "count"]].itertuples(index=False, name=None)) == [
+        ("b", 20, 1), *(("busy", i, i + 6) for i in range(10))]
+    assert sizes == [4, 4, 3]
+    assert sorted(zip(*stored[0], strict=True)) == [("b", 1, 10), ("busy", 15, 9), ("other", 1, 7)]

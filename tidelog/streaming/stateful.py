@@ -12,8 +12,9 @@ the state of a finished query can be read back as a table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,8 @@ STATE_VAR, PARTS_VAR = "state", "parts"
 KEY_GROUPS, GROUP, KEYS = 4096, "_key_group", "_keys"
 # Fewer where the state has parts, as each group then asks the state store several times.
 PARTED_KEY_GROUPS = 1024
+# Records of a group that a processor gets at once; a busy key may have millions in one micro-batch.
+SLICE_ROWS = 1 << 17
 Sink = Callable[[DataStreamWriter], StreamingQuery]
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -109,13 +112,48 @@ class KeyGroupProcessor(KeyedProcessor):
         order = np.lexsort([*(rows[c].to_numpy() for c in reversed(self.processor.order_by)), run])
         if (order[1:] < order[:-1]).any():
             rows, run = rows.take(order), run[order]
-        held = dict(zip(state[0], zip(*state[1:], strict=True), strict=True)) if state else {}
+        held = self._held(state)
         starts = np.flatnonzero(np.append(True, run[1:] != run[:-1]))
         after, outs = self.processor.process_runs(keys, starts, rows, [held.get(k) for k in keys], *parts)
         held.update(zip(keys, after, strict=True))
-        kept = {k: fields for k, fields in held.items() if fields is not None}
         out = pd.DataFrame() if not outs else outs[0] if len(outs) == 1 else pd.concat(outs, ignore_index=True)
-        return ((list(kept), *map(list, zip(*kept.values(), strict=True))) if kept else None), out
+        return self._stored(held), out
+
+    def process_frames(self, frames: Iterable[pd.DataFrame], state: tuple | None, store: Callable[[tuple | None], None]
+                       ) -> Iterator[pd.DataFrame]:
+        """Handle the group's records, given in frames of any order, and `store` the new state at the end.
+
+        Until their turn, the records are held without the texts of their keys; the processor
+        gets them in order, `SLICE_ROWS` at a time, so a key with more is handled in several calls."""
+        number, runs, rest = {}, [], []
+        for frame in frames:
+            run, keys = pd.factorize(frame[self.key].to_numpy())
+            runs.append(np.array([number.setdefault(k, len(number)) for k in keys], "int32")[run])
+            rest.append(frame.drop(columns=[c for c in (self.key, GROUP) if c in frame.columns]))
+        run, rows, keys = np.concatenate(runs), pd.concat(rest, ignore_index=True, copy=False), np.array(list(number), object)
+        runs.clear()
+        rest.clear()
+        order = np.lexsort([*(rows[c].to_numpy() for c in reversed(self.processor.order_by)), run])
+        held = self._held(state)
+        for at in range(0, len(order), SLICE_ROWS):
+            part = order[at:at + SLICE_ROWS]
+            own = run[part]
+            starts = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+            present = keys[own[starts]]
+            after, outs = self.processor.process_runs(
+                present, starts, rows.take(part).assign(**{self.key: keys[own]}), [held.get(k) for k in present])
+            held.update(zip(present, after, strict=True))
+            yield from outs
+        store(self._stored(held))
+
+    @staticmethod
+    def _held(state: tuple | None) -> dict:
+        return dict(zip(state[0], zip(*state[1:], strict=True), strict=True)) if state else {}
+
+    @staticmethod
+    def _stored(held: dict) -> tuple | None:
+        kept = {k: fields for k, fields in held.items() if fields is not None}
+        return (list(kept), *map(list, zip(*kept.values(), strict=True))) if kept else None
 
 
 class PartedGroupProcessor(KeyGroupProcessor, PartedProcessor):
@@ -196,7 +234,16 @@ def _py_list(values, kind: str) -> list:
 def _group_function(processor: KeyedProcessor):
     """The processor as an `applyInPandasWithState` function (state travels with the rows)."""
 
+    def store(state, new_state):
+        if new_state is None:
+            state.remove()
+        else:
+            state.update(new_state)
+
     def run(key, frames, state):
+        if isinstance(processor, KeyGroupProcessor):
+            yield from processor.process_frames(frames, state.get if state.exists else None, partial(store, state))
+            return
         parts = [f for f in frames if len(f)]
         if not parts:
             return
@@ -204,10 +251,7 @@ def _group_function(processor: KeyedProcessor):
         pdf = _in_order(pdf, processor.order_by)
         stored = state.get if state.exists else None
         new_state, out = processor.process(key[0], pdf, stored)
-        if new_state is None:
-            state.remove()
-        else:
-            state.update(new_state)
+        store(state, new_state)
         if len(out):
             yield out
 
