@@ -179,7 +179,8 @@ def run_login_fold(spark: SparkSession, source: str | DataFrame, output: str | s
 
 def run_login_totals(spark: SparkSession, source: str | DataFrame, output: str | stateful.Sink, checkpoint: str,
                      max_files: int | None = None) -> None:
-    """Per user and micro-batch, the updated total (update-style output, appended)."""
+    """Per user and micro-batch, the updated total (update-style output, appended); a user with
+    very many logins in one micro-batch gets several, of which the largest is the latest."""
     proc = processor.RunningCountProcessor("latest")
     stateful.run_to_end(stateful.process_stream(_once(counted_login_stream(spark, source, max_files)), proc),
                         output, checkpoint)
