@@ -105,3 +105,17 @@ def test_encode_json_escapes_and_nulls(spark):
         assert json.loads(r["v"]) == {"orderId": r["orderId"], "customerName": r["customerName"]}
         assert "\\u00c9" not in r["v"]
     assert [r["v"] for r in out if r["customerName"] is None] == ['{"orderId":"o4","customerName":null}']
+
+
+def test_plain_objects_are_read_without_the_parser(spark):
+    values = ['{"userId":"u1"}', '{ "x" : "userId" ,\n"userId":"é: 1"}', '{"userId":"a","userId":""}', '{"other":"u"}',
+              '{"userId":"a\\nb"}', '{"userId":7}', '{"userId":"tab\there"}', '{"userId":"u1"}\n', '{"userId":"u1",}',
+              '{"userId":"' + "long" * 1000 + '"}']
+    raw = make_log(spark, [(i, i, "u", v) for i, v in enumerate(values)], "login-events-v1")
+    parsed = codec._parsed(raw, LOGIN.fields).where(F.col("_json").isNotNull())
+    assert {r.offset for r in parsed.select("offset").collect()} == {4, 5, 7, 9}
+    got = {r.offset: (r.userId, r.reason) for r in codec.decode(raw, LOGIN).collect()}
+    assert [got[i] for i in range(9)] == [
+        ("u1", None), ("é: 1", None), ("", None), (None, None), ("a\nb", None), ("7", None),
+        (None, "not_json"), ("u1", None), (None, "not_json")]
+    assert got[9] == ("long" * 1000, None)

@@ -1,7 +1,9 @@
 """JSON record codec: decode log values into typed rows and encode rows as JSON.
 
 Decoding is all JVM-side: the value is checked as UTF-8, parsed once into a
-VARIANT with `try_parse_json`, and each declared field is read from it.  A
+VARIANT with `try_parse_json`, and each declared field is read from it.  Short
+objects of plain strings are read with patterns instead, which costs a fraction and
+gives the same there.  A
 record that fails is not dropped silently: it keeps a `reason`, so the caller
 can split the log into a decoded and a rejected DataFrame and go on.
 
@@ -20,6 +22,8 @@ Rules:
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +46,13 @@ _ALLOW_REPEATED = "spark.sql.variant.allowDuplicateKeys"
 
 _QUOTED, _ZERO = '$1"$2"', "$1 0"
 
+# An object whose members are all strings without escapes.  In one, a quoted name before a
+# colon is always a member's.  Longer texts would need a deep stack to match.
+_PLAIN, _PLAIN_FIELD, _PLAIN_BYTES = "_plain", "_plain_", 2048
+_SPACE, _STRING = r"[ \t\n\r]*+", r'"[^"\\\x00-\x1f]*+"'
+_MEMBER = f"{_SPACE}{_STRING}{_SPACE}:{_SPACE}{_STRING}{_SPACE}"
+_PLAIN_OBJECT = rf"\A\{{{_MEMBER}(?:,{_MEMBER})*+\}}\z"
+
 
 def _with_numbers(text: Column, form: str) -> Column:
     """JSON text with its numbers in another form; most payloads have none and are left alone."""
@@ -52,24 +63,36 @@ def _field_type(name: str) -> Column:
     return F.schema_of_variant(F.variant_get(F.col(_PARSED), f"$[0].{name}", "variant"))
 
 
+def _plain_member(text: Column, name: str) -> Column:
+    """The last member called `name` of a plain object; NULL where there is none."""
+    found = F.regexp_extract_all(text, F.lit(f'"{name}"{_SPACE}:{_SPACE}"([^"]*+)"'), F.lit(1))
+    return F.try_element_at(found, F.lit(-1))
+
+
 def _field_text(name: str) -> Column:
-    return F.try_variant_get(F.col(_PARSED), f"$[0].{name}", "string")
+    return F.when(F.col(_PLAIN), F.col(_PLAIN_FIELD + name)).otherwise(
+        F.try_variant_get(F.col(_PARSED), f"$[0].{name}", "string"))
+
 
+def _parsed(raw: DataFrame, fields: Iterable[str] = (), keep: tuple[str, ...] = (), numbers: str = _QUOTED) -> DataFrame:
+    """Envelope rows with their value's text and parsed JSON.
 
-def _parsed(raw: DataFrame, keep: tuple[str, ...] = (), numbers: str = _QUOTED) -> DataFrame:
-    """Envelope rows with their value's text and parsed JSON."""
+    Given the `fields` that will be read, plain objects get those instead of their JSON."""
     raw.sparkSession.conf.set(_ALLOW_REPEATED, "true")
     text = F.col("value").cast("string")
+    fields = list(dict.fromkeys(fields))
+    plain = F.coalesce((F.octet_length(text) <= _PLAIN_BYTES) & F.is_valid_utf8(text) & text.rlike(_PLAIN_OBJECT),
+                       F.lit(False)) if fields else F.lit(False)
+    read = [F.when(F.col(_PLAIN), _plain_member(text, name)).alias(_PLAIN_FIELD + name) for name in fields]
     # The parse runs inside a one-row generator: filters on the decoded columns
     # then cannot be pushed below it, which would inline (and repeat) the parse
     # in every condition that reads it.  Each value is parsed exactly once.
     return raw.select(
         "topic", "partition", "offset", "timestamp",
         F.col("key").cast("string").alias("key"),
-        "value", *keep,
-        F.inline(F.array(F.struct(text.alias("_text"), F.try_parse_json(
-            F.concat(F.lit("["), _with_numbers(text, numbers), F.lit(f',"{_END}"]'))).alias(_PARSED)))),
-    )
+        "value", *keep, plain.alias(_PLAIN),
+    ).select("*", F.inline(F.array(F.struct(text.alias("_text"), *read, F.when(~F.col(_PLAIN), F.try_parse_json(
+        F.concat(F.lit("["), _with_numbers(text, numbers), F.lit(f',"{_END}"]')))).alias(_PARSED)))))
 
 
 def _complete() -> Column:
@@ -89,7 +112,7 @@ def _judged(spec: RecordSpec) -> tuple[Column, Column]:
     is_null_value = F.col("value").isNull()
     complete = _complete()
     is_null_text = complete & F.coalesce(F.is_variant_null(F.variant_get(F.col(_PARSED), "$[0]", "variant")), F.lit(False))
-    tombstone = is_null_value | is_null_text
+    tombstone = ~F.col(_PLAIN) & (is_null_value | is_null_text)
     bad_field = F.lit(False)
     for f in spec.fields:
         t = _field_type(f)
@@ -100,7 +123,8 @@ def _judged(spec: RecordSpec) -> tuple[Column, Column]:
         v = _field_text(f)
         bad_enum = bad_enum | F.coalesce(~v.isin(*names), F.lit(False))
     reason = (
-        F.when(tombstone, F.lit(None).cast("string"))
+        F.when(F.col(_PLAIN), F.when(bad_enum, "bad_enum"))
+        .when(tombstone, F.lit(None).cast("string"))
         .when(~F.is_valid_utf8(F.col("_text")), "invalid_utf8")
         .when(F.col("_text").rlike(r"^\s*$"), "blank")
         .when(~complete, "not_json")
@@ -120,7 +144,7 @@ def decode(raw: DataFrame, spec: RecordSpec, keep: tuple[str, ...] = ()) -> Data
     """
     tombstone, reason = _judged(spec)
     fields = [F.when(~tombstone, _field_text(f)).alias(f) for f in spec.fields]
-    return _parsed(raw, keep).select(
+    return _parsed(raw, spec.fields, keep).select(
         "topic", "partition", "offset", "timestamp", "key", "value", *keep,
         tombstone.alias("tombstone"), *fields, reason.alias("reason"),
     )
@@ -157,7 +181,8 @@ def inspect(raw: DataFrame, specs: dict[str, RecordSpec]) -> DataFrame:
     for topic, spec in specs.items():
         reason = F.when(F.col("topic") == topic, _judged(spec)[1]).otherwise(reason)
     raised = F.coalesce(_field_text("eventType") == "RAISED", F.lit(False))
-    return _parsed(raw).select("topic", "partition", "offset", "timestamp", "key", "value", reason.alias("reason"),
+    fields = [name for spec in specs.values() for name in spec.fields]
+    return _parsed(raw, fields).select("topic", "partition", "offset", "timestamp", "key", "value", reason.alias("reason"),
                                raised.alias("raised"))
 
 
